@@ -193,3 +193,28 @@ def flagged_claims(cases: DataFrame, flag: str) -> DataFrame:
     if flag == "high_risk":
         return cases.filter(F.col("risk_score") > 0.6).select("claim_no", "claim_type", "state", "assessor", "risk_score")
     raise ValueError(f"unknown flag {flag!r}")
+
+
+def merge_claim_snapshots(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Fold a batch of raw claim snapshots into a stored conformed claim table.
+
+    Keeps, per claim, the row conforming would choose among the stored row and the batch
+    rows (the preference is a total order, so merging in any grouping gives the same
+    table).  `action` is 'inserted' for a claim not stored before, 'updated' when its kept
+    row changed, else 'unchanged'.  Only claims in the batch are re-ranked; the others
+    pass through.
+    """
+    cols = _cols("claim")
+    incoming = _typed(batch, "claim").filter(F.col("claim_no").isNotNull())
+    touched = stored.join(incoming.select("claim_no").distinct(), "claim_no", "left_semi")
+    untouched = stored.join(incoming.select("claim_no").distinct(), "claim_no", "left_anti")
+    best = keep_one(touched.select(*cols).unionByName(incoming), ["claim_no"], claim_preference())
+    prior = touched.select("claim_no", F.struct(*[F.col(c) for c in cols]).alias("_prior"))
+    j = best.join(prior, "claim_no", "left")
+    action = (
+        F.when(F.col("_prior").isNull(), "inserted")
+        .when(F.col("_prior") == F.struct(*[F.col(c) for c in cols]), "unchanged")
+        .otherwise("updated")
+    )
+    changed = j.select(*cols, action.alias("action"))
+    return untouched.select(*cols, F.lit("unchanged").alias("action")).unionByName(changed)

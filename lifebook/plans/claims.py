@@ -302,3 +302,13 @@ def approx_median_cycle_time(spark: SparkSession, path: str, accuracy: int = 10_
         F.count(F.lit(1)).alias("n_decided"),
         F.percentile_approx("days_lodge_to_decision", 0.5, accuracy).cast("double").alias("approx_median_days"),
     )
+
+
+def claim_synopsis(spark: SparkSession, path: str) -> DataFrame:
+    """Template advisory summary for every claim, with similar claims from the document index."""
+    from lifebook.operators import retrieval as V
+    from lifebook.operators import synopsis as N
+
+    b = _book(spark, path)
+    similar = V.similar_claims(b.cases, V.embed_chunks(V.document_chunks(b.document)))
+    return N.claim_synopsis(b.cases, b.triage, similar)

@@ -165,3 +165,11 @@ def uw_case_pack(spark: SparkSession, path: str) -> DataFrame:
         .select("policy_no", "journey_type", "sar_band", "underwriter", "ntu_propensity", "tier", "flags",
                 "recommendation")
     )
+
+
+def uw_synopsis(spark: SparkSession, path: str) -> DataFrame:
+    """Template advisory summary for every underwriting case."""
+    from lifebook.operators import synopsis as N
+
+    b = _book(spark, path)
+    return N.uw_synopsis(b.cases, b.triage)
