@@ -62,14 +62,22 @@ def embed_partitions(text_col: str, out_col: str = "embedding", dim: int = DIM):
         tf = HashedTF(dim)
         for pdf in batches:
             vecs = [tf.vector(t) for t in pdf[text_col]]
-            keep = np.array([v is not None for v in vecs], dtype=bool)
-            out = pdf[keep].copy()
-            out[out_col] = [v for v in vecs if v is not None]
-            yield out
+            yield _with_vectors(pdf, vecs, out_col)
 
     return run
 
 
+def _with_vectors(pdf: pd.DataFrame, vecs: list, out_col: str) -> pd.DataFrame:
+    """Rows that got a vector, with the vectors as a column of plain lists."""
+    keep = np.array([v is not None for v in vecs], dtype=bool)
+    out = pdf[keep].copy()
+    col = pd.Series([None] * len(out), index=out.index, dtype=object)
+    for i, v in enumerate(v for v in vecs if v is not None):
+        col.iat[i] = v.tolist()
+    out[out_col] = col
+    return out
+
+
 def model_partitions(text_col: str, encoder_factory, out_col: str = "embedding"):
     """mapInPandas function applying a caller's encoder; one encoder is built per partition.
 
@@ -89,10 +97,7 @@ def model_partitions(text_col: str, encoder_factory, out_col: str = "embedding")
                 a = np.asarray(v, dtype=np.float64)
                 n = np.sqrt(np.dot(a, a))
                 norm.append((a / n).astype(np.float32) if n > 0 else None)
-            keep = np.array([v is not None for v in norm], dtype=bool)
-            out = pdf[keep].copy()
-            out[out_col] = [v for v in norm if v is not None]
-            yield out
+            yield _with_vectors(pdf, norm, out_col)
 
     return run
 

@@ -31,10 +31,15 @@ from lifebook.sources.raw import table_path
 CLAIM_COLUMNS = [f.name for f in RAW["claim"].fields]
 
 
-def read_raw_stream(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """Stream the files of a raw table (a folder of files, or a single file) with its declared schema."""
+def read_raw_stream(spark: SparkSession, base: str, table: str, max_files: int | None = None) -> DataFrame:
+    """Stream the files of a raw table (a folder of files, or a single file) with its declared schema.
+
+    `max_files` caps the files taken per micro-batch.
+    """
     path = table_path(base, table)
     reader = spark.readStream.schema(RAW[table])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
@@ -130,9 +135,10 @@ def _history_rows(batch: DataFrame) -> DataFrame:
     )
 
 
-def start_claim_event_history(spark: SparkSession, source: str, root: str, checkpoint: str) -> StreamingQuery:
+def start_claim_event_history(spark: SparkSession, source: str, root: str, checkpoint: str,
+                              max_files: int | None = None) -> StreamingQuery:
     """Keep the conformed event history under `root` current from the raw claim_event stream."""
-    changes = event_history_changes(read_raw_stream(spark, source, "claim_event"))
+    changes = event_history_changes(read_raw_stream(spark, source, "claim_event", max_files))
     return _start(changes, upsert_sink(root, HISTORY, ["claim_no", "event"], _history_rows), checkpoint, HISTORY)
 
 
@@ -175,9 +181,11 @@ def _sla_rows(batch: DataFrame) -> DataFrame:
     return sla_from_times(times)
 
 
-def start_claim_sla(spark: SparkSession, source: str, root: str, checkpoint: str) -> StreamingQuery:
+def start_claim_sla(spark: SparkSession, source: str, root: str, checkpoint: str,
+                    max_files: int | None = None) -> StreamingQuery:
     """Keep the claims service-level table under `root` current from the claim and claim_event streams."""
-    changes = sla_changes(read_raw_stream(spark, source, "claim"), read_raw_stream(spark, source, "claim_event"))
+    changes = sla_changes(read_raw_stream(spark, source, "claim", max_files),
+                          read_raw_stream(spark, source, "claim_event", max_files))
     return _start(changes, upsert_sink(root, SLA, ["claim_no"], _sla_rows), checkpoint, SLA)
 
 
@@ -229,9 +237,10 @@ def funnel_sink(root: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def start_claim_funnel(spark: SparkSession, source: str, root: str, checkpoint: str) -> StreamingQuery:
+def start_claim_funnel(spark: SparkSession, source: str, root: str, checkpoint: str,
+                       max_files: int | None = None) -> StreamingQuery:
     """Keep the claims funnel under `root` current from the raw claim snapshot stream."""
-    changes = current_claim_changes(read_raw_stream(spark, source, "claim"))
+    changes = current_claim_changes(read_raw_stream(spark, source, "claim", max_files))
     return _start(changes, funnel_sink(root), checkpoint, FUNNEL)
 
 
