@@ -9,23 +9,24 @@ a per-batch memo of token buckets since vocabularies repeat heavily.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DIM = 256
-_SPLIT = regex.compile(r"[^\p{L}\p{N}]+")
+# Runs of Unicode letters and digits (a word character that is not an underscore).
+_TOKEN = re.compile(r"[^\W_]+")
 
 
 def tokens(text: str | None) -> list[str]:
     """Lower-cased pieces between characters that are not Unicode letters or digits."""
     if not text:
         return []
-    return [t for t in _SPLIT.split(text.lower()) if t]
+    return _TOKEN.findall(text.lower())
 
 
 def bucket(token: str, dim: int = DIM) -> int:
@@ -40,6 +41,30 @@ class HashedTF:
         self.dim = dim
         self._memo: dict[str, int] = {}
 
+    def vectors(self, texts) -> list[np.ndarray | None]:
+        """Vectors of a batch of texts: tokens are factorised once, MD5 runs only for unseen ones."""
+        toks = [tokens(t) for t in texts]
+        lens = np.fromiter((len(t) for t in toks), dtype=np.int64, count=len(toks))
+        flat = [w for t in toks for w in t]
+        if not flat:
+            return [None] * len(toks)
+        codes, uniques = pd.factorize(pd.Series(flat, dtype=object), sort=False)
+        memo = self._memo
+        ubuckets = np.empty(len(uniques), dtype=np.int64)
+        for i, w in enumerate(uniques):
+            b = memo.get(w)
+            if b is None:
+                b = memo[w] = bucket(w, self.dim)
+            ubuckets[i] = b
+        rows = np.repeat(np.arange(len(toks)), lens)
+        counts = np.bincount(rows * self.dim + ubuckets[codes], minlength=len(toks) * self.dim)
+        counts = counts.reshape(len(toks), self.dim).astype(np.float64)
+        norms = np.sqrt((counts * counts).sum(axis=1))
+        out: list[np.ndarray | None] = []
+        for i in range(len(toks)):
+            out.append(None if lens[i] == 0 else (counts[i] / norms[i]).astype(np.float32))
+        return out
+
     def vector(self, text: str | None) -> np.ndarray | None:
         toks = tokens(text)
         if not toks:
@@ -61,8 +86,7 @@ def embed_partitions(text_col: str, out_col: str = "embedding", dim: int = DIM):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tf = HashedTF(dim)
         for pdf in batches:
-            vecs = [tf.vector(t) for t in pdf[text_col]]
-            yield _with_vectors(pdf, vecs, out_col)
+            yield _with_vectors(pdf, tf.vectors(pdf[text_col]), out_col)
 
     return run
 

@@ -124,26 +124,24 @@ def _blocked_topk_fn(k: int, qkey: str, dkey: str, meta: list[str], exclude: tup
         scores = qm @ dm.T
         rounded = np.round(scores, 6)
         if exclude is not None:
-            qg = q[exclude[0]].to_numpy().astype(object)
-            dg = d[exclude[1]].to_numpy().astype(object)
-            banned = (qg[:, None] == dg[None, :]) | pd.isna(dg)[None, :]
+            codes, _ = pd.factorize(pd.concat([q[exclude[0]], d[exclude[1]]], ignore_index=True))
+            qg, dg = codes[: len(q)], codes[len(q):]
+            banned = (qg[:, None] == dg[None, :]) | (dg < 0)[None, :]
             rounded[banned] = -np.inf
         ids = d[dkey].to_numpy().astype(str)
-        kk = min(k, dm.shape[0])
-        out_q, out_i, out_s = [], [], []
-        for r in range(qm.shape[0]):
-            row = rounded[r]
-            if kk < row.shape[0]:
-                t = np.partition(row, row.shape[0] - kk)[row.shape[0] - kk]
-                cand = np.nonzero(row >= t)[0]
-            else:
-                cand = np.arange(row.shape[0])
-            order = np.lexsort((ids[cand], -row[cand]))[:kk]
-            chosen = cand[order]
-            chosen = chosen[np.isfinite(row[chosen])]
-            out_q.extend([q[qkey].iat[r]] * len(chosen))
-            out_i.extend(chosen.tolist())
-            out_s.extend(scores[r, chosen].tolist())
+        n = dm.shape[0]
+        kk = min(k, n)
+        # k-th best rounded score per query; every index row reaching it is a candidate (ties kept).
+        kth = np.partition(rounded, n - kk, axis=1)[:, n - kk]
+        rows, cols = np.nonzero((rounded >= kth[:, None]) & np.isfinite(rounded))
+        order = np.lexsort((ids[cols], -rounded[rows, cols], rows))
+        rows, cols = rows[order], cols[order]
+        starts = np.searchsorted(rows, rows, side="left")
+        keep = (np.arange(rows.shape[0]) - starts) < kk
+        rows, cols = rows[keep], cols[keep]
+        out_q = q[qkey].to_numpy()[rows].tolist()
+        out_i = cols.tolist()
+        out_s = scores[rows, cols].tolist()
         sel = d.iloc[out_i]
         return _frame({qkey: out_q, dkey: list(sel[dkey]), **{m: list(sel[m]) for m in meta}}, out_s)
 

@@ -81,49 +81,65 @@ def rule_predicates() -> dict[str, Column]:
     }
 
 
-def rule_results(cases: DataFrame, rules: DataFrame, requirement: DataFrame,
-                 predicates: Callable[[], dict[str, Column]] = rule_predicates) -> DataFrame:
-    """One row per claim and applicable rule (its own type, or 'all'), with `passed`.
-
-    Unknown rule keys always pass.  A NULL `passed` is not a failure.
-    """
+def _rule_rows(cases: DataFrame, rules: DataFrame, requirement: DataFrame,
+               predicates: Callable[[], dict[str, Column]], how: str) -> DataFrame:
     facts = cases.select(
         "claim_no", "claim_type", "policy_status", "benefit_status", "occupation_mismatch",
         "days_since_inception_at_event", "reqs_total",
     ).join(evidence_flags(requirement), "claim_no", "left")
     keyed = facts.withColumn("_rule_type", F.explode(F.array_distinct(F.array(F.col("claim_type"), F.lit("all")))))
-    joined = keyed.join(rules.withColumnRenamed("claim_type", "_rule_type"), "_rule_type")
+    joined = keyed.join(rules.withColumnRenamed("claim_type", "_rule_type"), "_rule_type", how)
     passed = F.lit(True)
     for key, pred in reversed(list(predicates().items())):
         passed = F.when(F.col("rule_key") == key, pred).otherwise(passed)
     return joined.select("claim_no", "rule_id", "rule_key", "severity", passed.alias("passed"))
 
 
-def claimability(cases: DataFrame, results: DataFrame) -> DataFrame:
-    """Per claim: claimable, failed hard rules, soft warnings and missing evidence (sorted lists)."""
-    failed = F.coalesce(~F.col("passed"), F.lit(False))
+def rule_results(cases: DataFrame, rules: DataFrame, requirement: DataFrame,
+                 predicates: Callable[[], dict[str, Column]] = rule_predicates) -> DataFrame:
+    """One row per claim and applicable rule (its own type, or 'all'), with `passed`.
+
+    Unknown rule keys always pass.  A NULL `passed` is not a failure.
+    """
+    return _rule_rows(cases, rules, requirement, predicates, "inner")
+
+
+def _verdicts(results: DataFrame) -> DataFrame:
+    failed = F.coalesce(~F.col("passed"), F.lit(False)) & F.col("rule_id").isNotNull()
     sev = F.col("severity")
 
     def ids(cond: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(cond, F.col("rule_id"))))
 
-    per_claim = results.groupBy("claim_no").agg(
-        ids(failed & (sev == "hard")).alias("failed_hard_rules"),
+    hard = ids(failed & (sev == "hard"))
+    return results.groupBy("claim_no").agg(
+        (F.size(hard) == 0).alias("claimable"),
+        hard.alias("failed_hard_rules"),
         ids(failed & (sev == "soft")).alias("soft_warnings"),
         ids(failed & F.col("rule_key").isin(*EVIDENCE_RULE_KEYS)).alias("missing_docs"),
     )
+
+
+def claimability(cases: DataFrame, results: DataFrame) -> DataFrame:
+    """Per claim: claimable, failed hard rules, soft warnings and missing evidence (sorted lists).
+
+    A claim with no applicable rule is claimable with empty lists.
+    """
     empty = string_list([])
-    j = cases.select("claim_no").join(per_claim, "claim_no", "left")
-    hard = F.coalesce(F.col("failed_hard_rules"), empty)
+    j = cases.select("claim_no").join(_verdicts(results), "claim_no", "left")
     return j.select(
-        "claim_no",
-        (F.size(hard) == 0).alias("claimable"),
-        hard.alias("failed_hard_rules"),
-        F.coalesce(F.col("soft_warnings"), empty).alias("soft_warnings"),
-        F.coalesce(F.col("missing_docs"), empty).alias("missing_docs"),
+        "claim_no", F.coalesce(F.col("claimable"), F.lit(True)).alias("claimable"),
+        *[F.coalesce(F.col(c), empty).alias(c) for c in ("failed_hard_rules", "soft_warnings", "missing_docs")],
     )
 
 
+def claimability_of(cases: DataFrame, rules: DataFrame, requirement: DataFrame,
+                     predicates: Callable[[], dict[str, Column]] = rule_predicates) -> DataFrame:
+    """Claimability straight from the case view in one pass: every claim keeps a row even
+    without an applicable rule, so the case view is read once."""
+    return _verdicts(_rule_rows(cases, rules, requirement, predicates, "left"))
+
+
 def claims_at_risk(claim: DataFrame, requirement: DataFrame, as_of, min_days: int = 7) -> DataFrame:
     """Pre-lodge claims older than `min_days` with their drop-off propensity, highest first.
 

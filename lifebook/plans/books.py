@@ -14,46 +14,62 @@ from pyspark.sql import DataFrame, SparkSession
 from lifebook.operators import cases as C
 from lifebook.operators import conform as K
 from lifebook.operators import rules as R
+from lifebook.sources import tables
 from lifebook.sources.raw import RawTables
 
 DEFAULT_AS_OF = "2026-07-20"
 
 
-class ClaimsBook:
-    """Conformed claims tables and claims case views over raw tables under `base`."""
+class _Book:
+    """Conformed tables either computed from raw tables or read from a stored silver layer."""
 
-    def __init__(self, spark: SparkSession, base: str, as_of=DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, silver: str | None = None):
         self.spark = spark
         self.raw = RawTables(spark, base)
         self.as_of = as_of
+        self.silver = silver
+
+    def _conformed(self, name: str, conform) -> DataFrame:
+        if self.silver is not None:
+            return tables.read_table(self.spark, self.silver, name)
+        return conform(self.raw.get(name))
+
+
+class ClaimsBook(_Book):
+    """Conformed claims tables and claims case views.
+
+    By default each job conforms the raw tables under `base`.  Given `silver`, the folder
+    where `publish_claim_layers` stored the conformed tables, jobs read those instead, so a
+    book is conformed once and every report scans only the columns it needs.
+    """
 
     @cached_property
     def policy(self) -> DataFrame:
-        return K.conform_policy(self.raw.policy)
+        return self._conformed("policy", K.conform_policy)
 
     @cached_property
     def life(self) -> DataFrame:
-        return K.conform_life(self.raw.life)
+        return self._conformed("life", K.conform_life)
 
     @cached_property
     def benefit(self) -> DataFrame:
-        return K.conform_benefit(self.raw.benefit)
+        return self._conformed("benefit", K.conform_benefit)
 
     @cached_property
     def claim(self) -> DataFrame:
-        return K.conform_claim(self.raw.claim)
+        return self._conformed("claim", K.conform_claim)
 
     @cached_property
     def claim_event(self) -> DataFrame:
-        return K.conform_claim_event(self.raw.claim_event)
+        return self._conformed("claim_event", K.conform_claim_event)
 
     @cached_property
     def requirement(self) -> DataFrame:
-        return K.conform_requirement(self.raw.requirement)
+        return self._conformed("requirement", K.conform_requirement)
 
     @cached_property
     def document(self) -> DataFrame:
-        return K.conform_document(self.raw.document)
+        return self._conformed("document", K.conform_document)
 
     @cached_property
     def cases(self) -> DataFrame:
@@ -73,7 +89,7 @@ class ClaimsBook:
 
     @cached_property
     def claimability(self) -> DataFrame:
-        return R.claimability(self.cases, self.rule_results)
+        return R.claimability_of(self.cases, R.rulebook(self.spark), self.requirement)
 
     @cached_property
     def triage(self) -> DataFrame:
@@ -84,33 +100,28 @@ class ClaimsBook:
         return R.claim_queue_tiers(self.cases, self.at_risk, self.as_of)
 
 
-class UnderwritingBook:
-    """Conformed underwriting tables and case views over raw tables under `base`."""
-
-    def __init__(self, spark: SparkSession, base: str, as_of=DEFAULT_AS_OF):
-        self.spark = spark
-        self.raw = RawTables(spark, base)
-        self.as_of = as_of
+class UnderwritingBook(_Book):
+    """Conformed underwriting tables and case views (from raw tables, or from stored silver)."""
 
     @cached_property
     def application(self) -> DataFrame:
-        return K.conform_application(self.raw.application)
+        return self._conformed("application", K.conform_application)
 
     @cached_property
     def uw_life(self) -> DataFrame:
-        return K.conform_uw_life(self.raw.uw_life)
+        return self._conformed("uw_life", K.conform_uw_life)
 
     @cached_property
     def uw_requirement(self) -> DataFrame:
-        return K.conform_uw_passthrough(self.raw.uw_requirement, "uw_requirement")
+        return self._conformed("uw_requirement", lambda d: K.conform_uw_passthrough(d, "uw_requirement"))
 
     @cached_property
     def bpm_task(self) -> DataFrame:
-        return K.conform_uw_passthrough(self.raw.bpm_task, "bpm_task")
+        return self._conformed("bpm_task", lambda d: K.conform_uw_passthrough(d, "bpm_task"))
 
     @cached_property
     def ntu(self) -> DataFrame:
-        return K.conform_uw_passthrough(self.raw.ntu, "ntu")
+        return self._conformed("ntu", lambda d: K.conform_uw_passthrough(d, "ntu"))
 
     @cached_property
     def cases(self) -> DataFrame:

@@ -137,3 +137,12 @@ def test_uw_triage_and_tiers(spark):
     tiers = {(r.policy_no, r.action_no): (r.tier, r.action) for r in R.uw_interventions(cases).collect()}
     assert tiers[("edge", 1)] == ("medium", "monitor")
     assert [tiers[("dup", i)] for i in range(1, 5)] == [("high", a) for a in R.HIGH_TIER_ACTIONS]
+
+
+def test_one_pass_claimability_equals_two_step(spark, odd_dir):
+    from lifebook.plans.books import ClaimsBook
+    from tests.frames import spark_rows
+
+    b = ClaimsBook(spark, odd_dir)
+    two_step = R.claimability(b.cases, R.rule_results(b.cases, R.rulebook(spark), b.requirement))
+    assert spark_rows(R.claimability_of(b.cases, R.rulebook(spark), b.requirement)) == spark_rows(two_step)

@@ -83,3 +83,15 @@ def test_quarantine_counts_match_report(spark, odd_dir):
     quarantined = PP.quarantine_claim_rows(spark, odd_dir).groupBy("table_name", "rule").count().collect()
     got = {(r.table_name, r.rule): r["count"] for r in quarantined}
     assert {k: v for k, v in report.items() if v} == got
+
+
+def test_jobs_over_stored_silver_equal_jobs_over_raw(spark, sf0001, tmp_path):
+    from lifebook.plans.books import ClaimsBook
+    from lifebook.plans.pipelines import CLAIM_SILVER
+
+    silver = str(tmp_path / "silver")
+    for name, (raw_name, conform) in CLAIM_SILVER.items():
+        tables.publish(conform(read_raw(spark, sf0001, raw_name)), silver, name)
+    stored, raw = ClaimsBook(spark, sf0001, silver=silver), ClaimsBook(spark, sf0001)
+    assert spark_rows(stored.cases) == spark_rows(raw.cases)
+    assert spark_rows(stored.claimability) == spark_rows(raw.claimability)
