@@ -350,3 +350,129 @@ REFERENCE_SQL = {
     "metric_sla_attainment": METRIC_SLA_ATTAINMENT_SQL,
     "metric_throughput": METRIC_THROUGHPUT_SQL,
 }
+
+RULEBOOK_VALUES = """(VALUES ('RULE-DEATH-01', 'death', 'policy_in_force', 'hard'),
+  ('RULE-DEATH-02', 'death', 'death_cert_received', 'hard'),
+  ('RULE-DEATH-03', 'death', 'not_within_suicide_exclusion', 'hard'),
+  ('RULE-DISAB-01', 'disability', 'specialist_report_received', 'hard'),
+  ('RULE-DISAB-02', 'disability', 'occupation_consistent', 'soft'),
+  ('RULE-CI-01', 'critical_illness', 'diagnosis_confirmed', 'hard'),
+  ('RULE-INCOME-01', 'income', 'income_proof_received', 'hard'),
+  ('RULE-ALL-01', 'all', 'beneficiary_nominated', 'soft'),
+  ('RULE-ALL-02', 'all', 'benefit_in_force', 'hard')) AS rb(rule_id, claim_type, rule_key, severity)"""
+
+RULE_RESULTS_SQL = _with(f"""
+ev AS (
+  SELECT claim_no,
+    max(CASE WHEN status = 'received' AND code = 'REQ-DEATH-CERT' THEN 1 ELSE 0 END) AS dc,
+    max(CASE WHEN status = 'received' AND code = 'REQ-SPECIALIST' THEN 1 ELSE 0 END) AS sp,
+    max(CASE WHEN status = 'received' AND (contains(lower(code), 'income') OR contains(lower(description), 'income'))
+      THEN 1 ELSE 0 END) AS inc,
+    max(CASE WHEN status = 'received' AND (contains(lower(code), 'diag') OR contains(lower(description), 'diagnos'))
+      THEN 1 ELSE 0 END) AS dg
+  FROM requirement_c GROUP BY claim_no)
+SELECT c.claim_no, rb.rule_id, rb.rule_key, rb.severity,
+  CASE rb.rule_key
+    WHEN 'benefit_in_force' THEN c.benefit_status = 'in_force'
+    WHEN 'policy_in_force' THEN c.policy_status = 'in_force'
+    WHEN 'death_cert_received' THEN coalesce(ev.dc, 0) = 1
+    WHEN 'specialist_report_received' THEN coalesce(ev.sp, 0) = 1
+    WHEN 'income_proof_received' THEN coalesce(ev.inc, 0) = 1
+    WHEN 'diagnosis_confirmed' THEN coalesce(ev.dg, 0) = 1 OR c.reqs_total = 0
+    WHEN 'occupation_consistent' THEN NOT coalesce(c.occupation_mismatch, false)
+    WHEN 'not_within_suicide_exclusion' THEN c.days_since_inception_at_event >= 730 OR c.claim_type <> 'death'
+    ELSE true END AS passed
+FROM cases_c c LEFT JOIN ev ON ev.claim_no = c.claim_no
+JOIN {RULEBOOK_VALUES} ON rb.claim_type = c.claim_type OR rb.claim_type = 'all'""".replace(
+    "WITH ", "WITH ", 1)).replace("\nev AS (", ",\nev AS (", 1)
+
+CLAIMABILITY_SQL = RULE_RESULTS_SQL.replace("\nSELECT c.claim_no, rb.rule_id", ",\nrr AS (SELECT c.claim_no, rb.rule_id", 1) + """),
+v AS (SELECT claim_no,
+  coalesce(list_sort(list(rule_id) FILTER (WHERE passed = false AND severity = 'hard')), []) AS failed_hard_rules,
+  coalesce(list_sort(list(rule_id) FILTER (WHERE passed = false AND severity = 'soft')), []) AS soft_warnings,
+  coalesce(list_sort(list(rule_id) FILTER (WHERE passed = false AND rule_key IN ('death_cert_received',
+    'specialist_report_received', 'income_proof_received', 'diagnosis_confirmed'))), []) AS missing_docs
+  FROM rr GROUP BY claim_no)
+SELECT c.claim_no, len(coalesce(v.failed_hard_rules, [])) = 0 AS claimable,
+  coalesce(v.failed_hard_rules, []) AS failed_hard_rules, coalesce(v.soft_warnings, []) AS soft_warnings,
+  coalesce(v.missing_docs, []) AS missing_docs
+FROM cases_c c LEFT JOIN v ON v.claim_no = c.claim_no"""
+
+TOP_RISK_CLAIMS_SQL = _with("""
+SELECT CAST(row_number() OVER (ORDER BY coalesce(risk_score, 0) DESC, claim_no ASC) AS INTEGER) AS rank,
+  claim_no, claim_type, coalesce(risk_score, 0) AS risk_score,
+  list_filter([CASE WHEN early_claim_flag THEN 'early_claim' END,
+    CASE WHEN occupation_mismatch THEN 'occupation_mismatch' END,
+    CASE WHEN benefit_status IS NOT NULL AND benefit_status <> 'in_force' THEN 'benefit_not_in_force' END,
+    CASE WHEN coalesce(risk_score, 0) >= 0.6 THEN 'high_risk' END], lambda x: x IS NOT NULL) AS signals
+FROM cases_c ORDER BY rank LIMIT 25""")
+
+POLICY_BENEFITS_SQL = _with("""
+SELECT p.policy_no, coalesce((SELECT list({'benefit_id': b.benefit_id, 'benefit_type': b.benefit_type,
+    'sum_assured': b.sum_assured, 'benefit_status': b.status, 'loadings': b.loadings, 'exclusions': b.exclusions}
+    ORDER BY b.benefit_id) FROM benefit_c b WHERE b.policy_no = p.policy_no), []) AS benefits
+FROM policy_c p""")
+
+REQUIREMENT_CHECKLIST_SQL = _with("""
+SELECT c.claim_no,
+  (SELECT count(*) FROM requirement_c r WHERE r.claim_no = c.claim_no) AS reqs_total,
+  (SELECT count(*) FROM requirement_c r WHERE r.claim_no = c.claim_no AND r.status = 'received') AS reqs_received,
+  (SELECT count(*) FROM requirement_c r WHERE r.claim_no = c.claim_no AND r.status = 'outstanding') AS reqs_outstanding,
+  coalesce((SELECT list({'code': r.code, 'description': r.description} ORDER BY r.code, r.description NULLS FIRST)
+    FROM requirement_c r WHERE r.claim_no = c.claim_no AND r.status = 'outstanding'), []) AS outstanding,
+  coalesce((SELECT list({'code': r.code, 'description': r.description} ORDER BY r.code, r.description NULLS FIRST)
+    FROM requirement_c r WHERE r.claim_no = c.claim_no AND r.status = 'received'), []) AS received
+FROM claim_c c""")
+
+CLAIM_DETAIL_SQL = _with("""
+SELECT c.claim_no,
+  coalesce((SELECT list({'code': r.code, 'description': r.description, 'status': r.status,
+      'requested_ts': r.requested_ts, 'received_ts': r.received_ts}
+    ORDER BY r.status DESC, r.code, r.requested_ts NULLS FIRST) FROM requirement_c r WHERE r.claim_no = c.claim_no), [])
+    AS requirements,
+  coalesce((SELECT list({'doc_id': d.doc_id, 'doc_type': d.doc_type} ORDER BY d.doc_id)
+    FROM document_c d WHERE d.claim_no = c.claim_no), []) AS documents,
+  coalesce((SELECT list({'event': e.event, 'event_ts': e.event_ts} ORDER BY e.event_ts NULLS FIRST, e.event)
+    FROM event_c e WHERE e.claim_no = c.claim_no), []) AS timeline
+FROM cases_c c""")
+
+EXPECTATION_RULES = [
+    ("policy", "key_not_null", "policy_no IS NOT NULL"),
+    ("policy", "status_valid", "status IN ('in_force', 'lapsed', 'paid_up')"),
+    ("policy", "inception_after_signing", "inception_date >= signed_date"),
+    ("life", "key_not_null", "life_id IS NOT NULL"),
+    ("life", "policy_not_null", "policy_no IS NOT NULL"),
+    ("life", "sensitivity_valid", "sensitivity IN ('L1', 'L2')"),
+    ("benefit", "key_not_null", "benefit_id IS NOT NULL"),
+    ("benefit", "amount_not_negative", "sum_assured >= 0"),
+    ("benefit", "status_valid", "status IN ('in_force', 'lapsed', 'excluded')"),
+    ("claim", "key_not_null", "claim_no IS NOT NULL"),
+    ("claim", "event_date_not_null", "event_date IS NOT NULL"),
+    ("claim", "type_valid", "claim_type IN ('death', 'disability', 'critical_illness', 'income')"),
+    ("claim", "state_valid", "state IN ('initiated', 'lodged', 'in_assessment', 'decided', 'paid')"),
+    ("claim", "decision_valid", "decision IS NULL OR decision IN ('pay', 'decline', 'refer')"),
+    ("claim_event", "key_not_null", "claim_no IS NOT NULL"),
+    ("claim_event", "event_ts_not_null", "event_ts IS NOT NULL"),
+    ("claim_event", "event_valid", "event IN ('initiated', 'lodged', 'in_assessment', 'decided', 'paid')"),
+    ("requirement", "key_not_null", "claim_no IS NOT NULL AND code IS NOT NULL"),
+    ("requirement", "status_valid", "status IN ('received', 'outstanding')"),
+    ("requirement", "received_ts_matches", "(received_ts IS NOT NULL) = (status = 'received')"),
+    ("document", "key_not_null", "doc_id IS NOT NULL"),
+    ("document", "claim_not_null", "claim_no IS NOT NULL"),
+]
+
+CLAIM_EXPECTATION_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{r}' AS rule, count(*) AS n_checked, "
+    f"count(*) FILTER (WHERE NOT coalesce({cond}, false)) AS n_failed FROM {t}"
+    for t, r, cond in EXPECTATION_RULES
+)
+
+REFERENCE_SQL.update({
+    "rule_results": RULE_RESULTS_SQL,
+    "claimability": CLAIMABILITY_SQL,
+    "top_risk_claims": TOP_RISK_CLAIMS_SQL,
+    "policy_benefits": POLICY_BENEFITS_SQL,
+    "requirement_checklist": REQUIREMENT_CHECKLIST_SQL,
+    "claim_detail": CLAIM_DETAIL_SQL,
+})
+REFERENCE_SQL["claim_expectation_report"] = CLAIM_EXPECTATION_REPORT_SQL

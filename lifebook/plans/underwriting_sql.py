@@ -194,3 +194,52 @@ REFERENCE_SQL = {
     "metric_uw_ntu_rate": METRIC_UW_NTU_RATE_SQL,
     "uw_ntu_reason": UW_NTU_REASON_SQL,
 }
+
+UW_INTERVENTIONS_SQL = _with("""
+SELECT policy_no, CAST(a.action_no AS INTEGER) AS action_no, ntu_propensity,
+  CASE WHEN ntu_propensity >= 0.6 THEN 'high' WHEN ntu_propensity >= 0.35 THEN 'medium' ELSE 'low' END AS tier,
+  a.action
+FROM (SELECT DISTINCT policy_no, ntu_propensity FROM uw_cases_c) u
+JOIN (VALUES (1, 'contact_broker', true), (2, 'offer_nurse_visit', true), (3, 'simplify_requirements', true),
+             (4, 'call_client', true), (1, 'monitor', false)) AS a(action_no, action, high)
+  ON a.high = (u.ntu_propensity >= 0.6)""")
+
+UW_REQUIREMENT_LIST_SQL = _with("""
+SELECT a.policy_no, coalesce((SELECT list({'code': r.code, 'description': r.description, 'status': r.status,
+    'requested_ts': r.requested_ts, 'returned_ts': r.returned_ts}
+    ORDER BY r.code, r.requested_ts, r.status, r.description, r.returned_ts NULLS FIRST)
+  FROM uw_requirement r WHERE r.policy_no = a.policy_no), []) AS requirements
+FROM application_c a""")
+
+UW_CASE_DETAIL_SQL = _with("""
+SELECT p.policy_no, coalesce((SELECT list({'code': r.code, 'description': r.description, 'status': r.status,
+    'requested_ts': r.requested_ts, 'returned_ts': r.returned_ts}
+    ORDER BY r.status DESC, r.code, r.requested_ts, r.description, r.returned_ts NULLS FIRST)
+  FROM uw_requirement r WHERE r.policy_no = p.policy_no), []) AS requirements
+FROM (SELECT DISTINCT policy_no FROM uw_cases_c) p""")
+
+UW_EXPECTATION_RULES = [
+    ("application", "key_not_null", "policy_no IS NOT NULL"),
+    ("application", "journey_valid",
+     "journey_type IN ('auto_requirements', 'refer_underwriter', 'fast_track', 'tele_underwriting')"),
+    ("uw_life", "key_not_null", "policy_no IS NOT NULL"),
+    ("uw_requirement", "status_valid", "status IN ('returned', 'outstanding')"),
+    ("uw_requirement", "returned_ts_matches", "(returned_ts IS NOT NULL) = (status = 'returned')"),
+    ("bpm_task", "status_valid", "status IN ('open', 'closed')"),
+    ("ntu", "bucket_valid", "ntu_bucket IN ('requirements_never_returned', 'counteroffer_not_accepted', "
+                            "'withdrew_at_quote', 'postpone_lapsed')"),
+]
+
+UW_EXPECTATION_REPORT_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS table_name, '{r}' AS rule, count(*) AS n_checked, "
+     f"count(*) FILTER (WHERE NOT coalesce({cond}, false)) AS n_failed FROM {t}" for t, r, cond in UW_EXPECTATION_RULES]
+    + [f"SELECT '{t}', 'key_unique', (SELECT count(*) FROM {t}), coalesce((SELECT sum(n) FROM "
+       f"(SELECT count(*) AS n FROM {t} GROUP BY policy_no HAVING count(*) >= 2)), 0) " for t in ("bpm_task", "ntu")]
+)
+
+REFERENCE_SQL.update({
+    "uw_interventions": UW_INTERVENTIONS_SQL,
+    "uw_requirement_list": UW_REQUIREMENT_LIST_SQL,
+    "uw_case_detail": UW_CASE_DETAIL_SQL,
+    "uw_expectation_report": UW_EXPECTATION_REPORT_SQL,
+})
