@@ -76,12 +76,13 @@ def compact_list(*items: Column) -> Column:
     return F.filter(F.array(*items), lambda x: x.isNotNull())
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_no",
+                      total: str | None = None) -> DataFrame:
     """Number every row 1..n in `order` (a total order) without funnelling rows through one task.
 
     Rows are range-partitioned on the order, numbered within their range, and shifted by
-    the sizes of the ranges before them.  Only one count per range (a handful of rows)
-    is brought together.
+    the sizes of the ranges before them.  Only one count per range (a handful of rows) is
+    brought together and broadcast.  With `total`, the row count n is added as a column.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -91,7 +92,31 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     )
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
-        "_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_offset")
+        "_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_offset"),
+        F.sum("_size").over(Window.partitionBy()).alias("_total"),
     )
     out = local.join(F.broadcast(offsets), "_range")
-    return out.select((F.col("_offset") + F.col("_local")).cast("bigint").alias(name), *df.columns)
+    cols = [(F.col("_offset") + F.col("_local")).cast("bigint").alias(name), *df.columns]
+    if total:
+        cols.append(F.col("_total").cast("bigint").alias(total))
+    return out.select(*cols)
+
+
+def row_number_within(df: DataFrame, key: str, order: Sequence[Column], name: str = "row_no") -> DataFrame:
+    """Number rows 1.. within each `key` in `order`, even when one key holds most rows.
+
+    Like `global_row_number`, but ranges are cut on (key, order): a hot key may span many
+    ranges, each numbered locally and shifted by that key's rows in earlier ranges.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    full = [F.col(key).asc_nulls_first(), *order]
+    ranged = df.repartitionByRange(n, *full).withColumn("_range", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range", key).orderBy(*order)))
+    sizes = ranged.groupBy("_range", key).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_range", key,
+        (F.sum("_size").over(Window.partitionBy(key).orderBy("_range")) - F.col("_size")).alias("_offset"),
+    )
+    out = local.join(offsets, ["_range", key])
+    return out.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name))

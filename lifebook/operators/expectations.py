@@ -107,12 +107,12 @@ def table_report(name: str, df: DataFrame, rules: dict[str, Rule], unique_key: s
     )
     if unique_key:
         per_key = df.groupBy(unique_key).agg(F.count(F.lit(1)).alias("_n"))
-        dup = per_key.agg(F.coalesce(F.sum(F.when(F.col("_n") >= 2, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_failed"))
-        total = df.agg(F.count(F.lit(1)).alias("n_checked"))
+        dup = per_key.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_checked"),
+            F.coalesce(F.sum(F.when(F.col("_n") >= 2, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_failed"),
+        )
         out = out.unionByName(
-            total.join(dup, how="inner", on=F.lit(True)).select(
-                F.lit(name).alias("table_name"), F.lit(UNIQUE_KEY).alias("rule"), "n_checked", "n_failed"
-            )
+            dup.select(F.lit(name).alias("table_name"), F.lit(UNIQUE_KEY).alias("rule"), "n_checked", "n_failed")
         )
     return out
 

@@ -102,11 +102,17 @@ def sla_summary(sla: DataFrame) -> DataFrame:
 def drop_off_summary(funnel: DataFrame, at_risk: DataFrame) -> DataFrame:
     """One row: claims not taken up, claims at risk and their mean propensity.
 
-    Both sides are single-row global aggregates, so joining them is one row by one row.
+    Both inputs are tagged and unioned, then aggregated once.
     """
-    ntu = funnel.agg(F.coalesce(F.sum("n_ntu"), F.lit(0)).cast("bigint").alias("total_ntu"))
-    risk = at_risk.agg(F.count(F.lit(1)).alias("n_at_risk"), F.avg("drop_off_propensity").alias("avg_propensity"))
-    return ntu.join(risk, how="inner", on=F.lit(True))
+    rows = funnel.select(F.col("n_ntu").cast("bigint").alias("_ntu"), F.lit(None).cast("double").alias("_p"),
+                         F.lit(False).alias("_risk")).unionByName(
+        at_risk.select(F.lit(None).cast("bigint").alias("_ntu"), F.col("drop_off_propensity").alias("_p"),
+                       F.lit(True).alias("_risk")))
+    return rows.agg(
+        F.coalesce(F.sum("_ntu"), F.lit(0)).cast("bigint").alias("total_ntu"),
+        F.count_if(F.col("_risk")).alias("n_at_risk"),
+        F.avg("_p").alias("avg_propensity"),
+    )
 
 
 # Risk-score bins as half-open [lo, hi) ranges; bins from 0.6 are high risk.
@@ -220,8 +226,8 @@ def inbox_page(inbox: DataFrame, types: Sequence[str] | None = None, states: Seq
                page: int = 0, size: int = 25) -> DataFrame:
     """One filtered, sorted page of the queue; a page past the end gives the last page.
 
-    The number of matching rows is a global count (one small aggregate) joined to the
-    ranked rows, so no value comes back to the driver.
+    The number of matching rows comes from the per-range counts of the numbering, so no
+    value comes back to the driver.
     """
     df = inbox
     if types:
@@ -234,12 +240,10 @@ def inbox_page(inbox: DataFrame, types: Sequence[str] | None = None, states: Seq
         df = df.filter(F.coalesce(F.col("high_risk"), F.lit(False)) | F.coalesce(F.col("occupation_mismatch"), F.lit(False)))
     order = [*inbox_sort(sort_by), F.col("claim_no").asc()]
     cols = ["claim_no", "claim_type", "state", "risk_score", "occupation_mismatch", "days_in_stage", "event_date"]
-    numbered = global_row_number(df.select(*cols), order, "_pos")
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
+    numbered = global_row_number(df.select(*cols), order, "_pos", total="_n")
     last_page = F.greatest(F.ceil(F.col("_n") / F.lit(size)), F.lit(1)) - 1
     served = F.least(F.lit(page), last_page)
-    j = numbered.join(total, how="inner", on=F.lit(True))
-    page_rows = j.filter((F.col("_pos") > served * size) & (F.col("_pos") <= (served + 1) * size))
+    page_rows = numbered.filter((F.col("_pos") > served * size) & (F.col("_pos") <= (served + 1) * size))
     return page_rows.select(
         (F.col("_pos") - served * size).cast("int").alias("page_pos"), *cols
     ).orderBy("page_pos")
@@ -376,21 +380,31 @@ def uw_recoverable_value(ntu_funnel: DataFrame, ntu: DataFrame, at_risk: DataFra
                          save_rate: float = 0.25, bucket: str = "requirements_never_returned") -> DataFrame:
     """Cases and sum at risk recoverable by saving `save_rate` of one drop-off bucket.
 
-    Three one-row aggregates joined side by side.
+    The bucket's funnel row, the drop-off rows and the open cases at risk are tagged,
+    unioned and aggregated once.
     """
     rate = F.lit(str(save_rate)).cast("decimal(10,6)")
-    b = ntu_funnel.filter(F.col("ntu_bucket") == bucket).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_never_returned"),
-        F.coalesce(F.max("pct"), F.lit(0.0)).alias("pct_never_returned"),
-        F.coalesce(F.sum("total_sar"), F.lit(0.0)).alias("_sar"),
+    tag = F.col("_src")
+    rows = (
+        ntu_funnel.filter(F.col("ntu_bucket") == bucket).select(
+            F.lit("bucket").alias("_src"), F.col("n").cast("bigint").alias("_n"), F.col("pct").alias("_pct"),
+            F.col("total_sar").cast("double").alias("_sar"))
+        .unionByName(ntu.select(F.lit("ntu").alias("_src"), F.lit(None).cast("bigint").alias("_n"),
+                                F.lit(None).cast("double").alias("_pct"), F.lit(None).cast("double").alias("_sar")))
+        .unionByName(at_risk.select(F.lit("risk").alias("_src"), F.lit(None).cast("bigint").alias("_n"),
+                                    F.lit(None).cast("double").alias("_pct"), F.lit(None).cast("double").alias("_sar")))
+    )
+    agg = rows.agg(
+        F.coalesce(F.sum(F.when(tag == "bucket", F.col("_n"))), F.lit(0)).cast("bigint").alias("n_never_returned"),
+        F.coalesce(F.max(F.when(tag == "bucket", F.col("_pct"))), F.lit(0.0)).alias("pct_never_returned"),
+        F.coalesce(F.sum(F.when(tag == "bucket", F.col("_sar"))), F.lit(0.0)).alias("_bucket_sar"),
+        F.count_if(tag == "ntu").alias("total_ntu"),
+        F.count_if(tag == "risk").alias("n_open_at_risk"),
     )
-    totals = ntu.agg(F.count(F.lit(1)).alias("total_ntu"))
-    open_risk = at_risk.agg(F.count(F.lit(1)).alias("n_open_at_risk"))
-    j = b.join(totals, how="inner", on=F.lit(True)).join(open_risk, how="inner", on=F.lit(True))
-    return j.select(
+    return agg.select(
         "n_never_returned", "pct_never_returned",
         F.round(F.col("n_never_returned").cast("decimal(38,0)") * rate, 0).cast("bigint").alias("recoverable_cases"),
-        (F.col("_sar").cast("double") * F.lit(save_rate)).alias("recoverable_sar"),
+        (F.col("_bucket_sar") * F.lit(save_rate)).alias("recoverable_sar"),
         "total_ntu", "n_open_at_risk",
     )
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
+from lifebook.functions.columns import row_number_within
 from lifebook.functions.text import DIM, HashedTF, clean_query, embed_partitions, model_partitions
 
 CHUNK_COLUMNS = ["doc_id", "claim_no", "doc_type", "chunk_text"]
@@ -57,15 +58,16 @@ def email_chunks(email: DataFrame | None) -> DataFrame | None:
 
 
 def note_chunks(uw_case_note: DataFrame) -> DataFrame:
-    """Underwriter notes as chunks keyed by policy and note number (1.. in time order)."""
-    w = Window.partitionBy("policy_no").orderBy(
-        F.col("note_ts").asc_nulls_first(), F.col("author").asc_nulls_first(), F.col("note_text").asc_nulls_first()
-    )
-    notes = uw_case_note.filter(F.col("policy_no").isNotNull() & F.col("note_text").isNotNull())
-    return notes.select(
-        "policy_no", F.row_number().over(w).alias("_n"), F.col("note_text").alias("chunk_text")
-    ).select(F.concat(F.col("policy_no"), F.lit("-N"), F.col("_n").cast("string")).alias("chunk_id"), "policy_no",
-             "chunk_text")
+    """Underwriter notes as chunks keyed by policy and note number (1.. in time order).
+
+    Numbering is range-partitioned, so a policy with very many notes is spread over tasks.
+    """
+    order = [F.col("note_ts").asc_nulls_first(), F.col("author").asc_nulls_first(), F.col("note_text").asc_nulls_first()]
+    notes = uw_case_note.filter(F.col("policy_no").isNotNull() & F.col("note_text").isNotNull()).select(
+        "policy_no", "note_ts", "author", "note_text")
+    numbered = row_number_within(notes, "policy_no", order, "_n")
+    return numbered.select(F.concat(F.col("policy_no"), F.lit("-N"), F.col("_n").cast("string")).alias("chunk_id"),
+                           "policy_no", F.col("note_text").alias("chunk_text"))
 
 
 # --------------------------------------------------------------------- index
@@ -261,12 +263,21 @@ def similar_claims(cases: DataFrame, embedded: DataFrame, fetch: int = 5, keep:
     return kept.select("claim_no", F.col("_r").cast("int").alias("rank"), "doc_id", "similar_claim_no", "doc_type", "score")
 
 
+QUERY_CHARS = 200
+
+
 def similar_uw_cases(uw_case_note: DataFrame, embedded_notes: DataFrame, fetch: int = 5, keep: int = 3) -> DataFrame:
     """Per case: up to `keep` note chunks of other cases among the best `fetch` for its notes.
 
     The query is the case's notes joined in time order and cleaned; an empty query gives nothing.
+    Cleaning keeps the first `QUERY_CHARS` characters and every note adds at least one, so
+    only a case's first `QUERY_CHARS` notes can reach the query; a partial per-partition
+    limit keeps that bound before the shuffle however many notes one case has.
     """
     notes = uw_case_note.filter(F.col("policy_no").isNotNull() & F.col("note_text").isNotNull())
+    w = Window.partitionBy("policy_no").orderBy(
+        F.col("note_ts").asc_nulls_first(), F.col("author").asc_nulls_first(), F.col("note_text").asc_nulls_first())
+    notes = notes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= QUERY_CHARS).drop("_r")
     joined = notes.groupBy("policy_no").agg(
         F.concat_ws(" ", F.transform(
             F.sort_array(F.collect_list(F.struct("note_ts", "author", "note_text"))), lambda x: x["note_text"]
@@ -295,3 +306,22 @@ def approx_similar_documents(embedded: DataFrame, k: int = 3, min_score: float =
     return hits.filter(F.col("score") >= min_score).select(
         F.col("query_doc_id").alias("doc_id"), F.col("doc_id").alias("neighbour_doc_id"), "score"
     )
+
+
+def search_restricted(queries: DataFrame, embedded: DataFrame, on: str, k: int = 5, dkey: str = "doc_id",
+                      meta: list[str] | None = None) -> DataFrame:
+    """Best k chunks per query among chunks whose `on` value equals the query's (restriction first).
+
+    `queries` has (query_id, query_text, on).  Queries and chunks meet on an equi-join of
+    `on`, each pair is scored in place, and ranking is per query with a partial limit.
+    """
+    meta = meta if meta is not None else ["doc_type"]
+    qv = embed_texts(queries.select("query_id", "query_text"), "query_id", "query_text").withColumnRenamed(
+        "embedding", "_qvec").join(queries.select("query_id", on), "query_id")
+    pairs = qv.join(embedded.select(on, dkey, *meta, "embedding"), on)
+    score = F.aggregate(F.zip_with(F.col("embedding"), F.col("_qvec"), lambda a, b: a.cast("double") * b.cast("double")),
+                        F.lit(0.0), lambda acc, x: acc + x)
+    scored = pairs.select("query_id", on, dkey, *meta, score.alias("score"))
+    w = Window.partitionBy("query_id").orderBy(*rank_order("score", dkey))
+    return scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
+        "query_id", on, "rank", dkey, *meta, "score")

@@ -146,3 +146,30 @@ def test_one_pass_claimability_equals_two_step(spark, odd_dir):
     b = ClaimsBook(spark, odd_dir)
     two_step = R.claimability(b.cases, R.rule_results(b.cases, R.rulebook(spark), b.requirement))
     assert spark_rows(R.claimability_of(b.cases, R.rulebook(spark), b.requirement)) == spark_rows(two_step)
+
+
+def test_numbering_within_a_hot_key(spark):
+    from lifebook.functions.columns import global_row_number, row_number_within
+
+    rows = [("hot", i) for i in range(3000)] + [("cold", i) for i in range(5)] + [(None, 1)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(7)
+    got = row_number_within(df, "k", [F.col("v").desc()], "n").collect()
+    assert sorted((r.v, r.n) for r in got if r.k == "hot") == sorted((v, 3000 - v) for v in range(3000))
+    assert sorted((r.v, r.n) for r in got if r.k == "cold") == [(v, 5 - v) for v in range(5)]
+    numbered = global_row_number(df, [F.col("k").asc_nulls_first(), F.col("v").asc()], "n", total="t").collect()
+    assert sorted(r.n for r in numbered) == list(range(1, 3007))
+    assert {r.t for r in numbered} == {3006}
+
+
+def test_restricted_search_equals_within_case(spark, sf001):
+    from lifebook.operators import retrieval as V
+    from lifebook.plans.books import ClaimsBook
+
+    index = V.embed_chunks(V.document_chunks(ClaimsBook(spark, sf001).document)).cache()
+    question = "specialist medical report diagnosis"
+    within = {(r.claim_no, r.rank): r.doc_id for r in V.search_within_case(question, index).collect()}
+    claims = index.select("claim_no").filter(F.col("claim_no").isNotNull()).distinct()
+    queries = claims.select(F.col("claim_no").alias("query_id"), F.lit(question).alias("query_text"), "claim_no")
+    restricted = {(r.claim_no, r.rank): r.doc_id for r in V.search_restricted(queries, index, "claim_no").collect()}
+    index.unpersist()
+    assert restricted == within
