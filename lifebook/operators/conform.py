@@ -22,8 +22,12 @@ def _cols(table: str) -> list[str]:
 
 
 def _typed(df: DataFrame, table: str, **casts: str) -> DataFrame:
-    """Project to the declared columns of `table`, casting where asked."""
-    return df.select(*[(F.col(c).cast(casts[c]) if c in casts else F.col(c)).alias(c) for c in _cols(table)])
+    """Project to the declared columns of `table`, casting where asked.
+
+    Casts are `try_cast`: a value that does not fit the declared type becomes NULL (and is
+    counted by the data rules) instead of failing the job.
+    """
+    return df.select(*[(F.col(c).try_cast(casts[c]) if c in casts else F.col(c)).alias(c) for c in _cols(table)])
 
 
 def state_rank(state: Column) -> Column:

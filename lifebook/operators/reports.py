@@ -208,7 +208,8 @@ def claims_inbox(cases: DataFrame, as_of, high_risk: float = 0.6) -> DataFrame:
         (F.col("risk_score") >= high_risk).alias("high_risk"),
     )
     order = [F.col("risk_score").desc_nulls_last(), F.col("event_date").asc_nulls_last(), F.col("claim_no").asc()]
-    return global_row_number(df, order, "queue_pos").orderBy("queue_pos")
+    # Numbering is range by range, so rows already come out in queue order, partition after partition.
+    return global_row_number(df, order, "queue_pos").sortWithinPartitions("queue_pos")
 
 
 def inbox_sort(sort_by: str) -> list[Column]:
@@ -246,7 +247,7 @@ def inbox_page(inbox: DataFrame, types: Sequence[str] | None = None, states: Seq
     page_rows = numbered.filter((F.col("_pos") > served * size) & (F.col("_pos") <= (served + 1) * size))
     return page_rows.select(
         (F.col("_pos") - served * size).cast("int").alias("page_pos"), *cols
-    ).orderBy("page_pos")
+    ).coalesce(1).sortWithinPartitions("page_pos")
 
 
 def top_risk_claims(cases: DataFrame, k: int = 25) -> DataFrame:

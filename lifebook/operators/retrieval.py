@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from lifebook.functions.columns import row_number_within
+from lifebook.session import checkpoint_base
 from lifebook.functions.text import DIM, HashedTF, clean_query, embed_partitions, model_partitions
 
 CHUNK_COLUMNS = ["doc_id", "claim_no", "doc_type", "chunk_text"]
@@ -166,10 +167,14 @@ def top_k_similar(queries: DataFrame, index: DataFrame, k: int, qkey: str = "que
     query blocks is derived from the query count, so each cogroup task holds at most about
     `query_block_rows` queries beside one block of the index.  With `exclude=(qcol, dcol)`
     an index row whose `dcol` is NULL or equals the query's `qcol` is never returned.
+    The embedded queries are checkpointed to the shared checkpoint folder first, so counting
+    them and replicating them to every block reads them once instead of re-embedding.
     """
     spark = index.sparkSession
     meta = list(meta or [])
     nd = doc_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_base(spark)
+    queries = queries.checkpoint()
     n_queries = queries.count()
     nq = max(1, math.ceil(n_queries / query_block_rows))
     extra = [exclude[1]] if exclude and exclude[1] not in meta and exclude[1] != dkey else []
@@ -300,7 +305,8 @@ def approx_similar_documents(embedded: DataFrame, k: int = 3, min_score: float =
     Served by the exact blocked similarity join with the own-claim exclusion applied inside
     each block, so every returned pair carries its exact score and nothing is missed.
     """
-    docs = embedded.filter(F.col("claim_no").isNotNull()).select("doc_id", "claim_no", "embedding")
+    checkpoint_base(embedded.sparkSession)
+    docs = embedded.filter(F.col("claim_no").isNotNull()).select("doc_id", "claim_no", "embedding").checkpoint()
     queries = docs.select(F.col("doc_id").alias("query_doc_id"), F.col("claim_no").alias("query_claim_no"), "embedding")
     hits = top_k_similar(queries, docs, k, qkey="query_doc_id", dkey="doc_id", exclude=("query_claim_no", "claim_no"))
     return hits.filter(F.col("score") >= min_score).select(
