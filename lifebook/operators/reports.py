@@ -428,3 +428,46 @@ def executive_kpis(spark: SparkSession, rows: Sequence[tuple[str, str, DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def broker_claim_concentration(cases: DataFrame) -> DataFrame:
+    """Per policy broker: claims, early claims and their rate, total sum assured and share of all claims.
+
+    Brokers are very skewed; the group-by aggregates partially before the shuffle and the
+    share is a window over the per-broker rows only.  A NULL broker is its own group.
+    """
+    early = F.coalesce(F.col("early_claim_flag"), F.lit(False))
+    agg = cases.groupBy("broker").agg(
+        F.count(F.lit(1)).alias("n_claims"),
+        F.count_if(early).alias("n_early_claims"),
+        F.sum("sum_assured").cast("decimal(22,2)").alias("total_sum_assured"),
+    )
+    total = F.sum("n_claims").over(Window.partitionBy())
+    return agg.select(
+        "broker", "n_claims", "n_early_claims",
+        F.try_divide(F.col("n_early_claims").cast("double"), F.col("n_claims").cast("double")).alias("early_claim_rate"),
+        "total_sum_assured", pct(F.col("n_claims"), total, 2).alias("pct_of_claims"),
+    ).orderBy(F.col("n_claims").desc(), F.col("broker").asc_nulls_last())
+
+
+def requirement_chase_list(claim: DataFrame, requirement: DataFrame, as_of) -> DataFrame:
+    """Outstanding requirements of open claims (not decided or paid), oldest request first.
+
+    days_outstanding runs from the UTC date of the request to `as_of`.
+    """
+    open_claims = claim.filter(~F.coalesce(F.col("state").isin("decided", "paid"), F.lit(False))).select(
+        "claim_no", "claim_type", "state", "assessor")
+    out = requirement.filter(F.col("status") == "outstanding").join(open_claims, "claim_no").select(
+        "claim_no", "claim_type", "state", "assessor", "code", "description", "requested_ts",
+        days_between(utc_date("requested_ts"), as_date(as_of)).alias("days_outstanding"),
+    )
+    return out.orderBy(F.col("days_outstanding").desc_nulls_last(), "claim_no", "code")
+
+
+def uw_broker_ntu_rate(uw_cases: DataFrame) -> DataFrame:
+    """Per application broker: applications, those not taken up, and the rate (one row per case)."""
+    one = uw_cases.groupBy("policy_no").agg(F.first("broker").alias("broker"), F.max("is_ntu").alias("is_ntu"))
+    agg = one.groupBy("broker").agg(F.count(F.lit(1)).alias("n_applications"), F.count_if("is_ntu").alias("n_ntu"))
+    return agg.select("broker", "n_applications", "n_ntu",
+                      F.try_divide(F.col("n_ntu").cast("double"), F.col("n_applications").cast("double"))
+                      .alias("ntu_rate")).orderBy(F.col("n_applications").desc(), F.col("broker").asc_nulls_last())

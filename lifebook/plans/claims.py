@@ -312,3 +312,14 @@ def claim_synopsis(spark: SparkSession, path: str) -> DataFrame:
     b = _book(spark, path)
     similar = V.similar_claims(b.cases, V.embed_chunks(V.document_chunks(b.document)))
     return N.claim_synopsis(b.cases, b.triage, similar)
+
+
+def broker_claim_concentration(spark: SparkSession, path: str) -> DataFrame:
+    """Claims, early claims and sum assured per policy broker."""
+    return A.broker_claim_concentration(_book(spark, path).cases)
+
+
+def requirement_chase_list(spark: SparkSession, path: str) -> DataFrame:
+    """Outstanding requirements of open claims, oldest request first."""
+    b = _book(spark, path)
+    return A.requirement_chase_list(b.claim, b.requirement, b.as_of)

@@ -476,3 +476,21 @@ REFERENCE_SQL.update({
     "claim_detail": CLAIM_DETAIL_SQL,
 })
 REFERENCE_SQL["claim_expectation_report"] = CLAIM_EXPECTATION_REPORT_SQL
+
+BROKER_CLAIM_CONCENTRATION_SQL = _with("""
+SELECT broker, count(*) AS n_claims, count(*) FILTER (WHERE coalesce(early_claim_flag, false)) AS n_early_claims,
+  count(*) FILTER (WHERE coalesce(early_claim_flag, false)) / count(*) AS early_claim_rate,
+  CAST(sum(sum_assured) AS DECIMAL(22,2)) AS total_sum_assured,
+  CAST(round(CAST(count(*) AS DECIMAL(38,10)) * 100 / sum(count(*)) OVER (), 2) AS DOUBLE) AS pct_of_claims
+FROM cases_c GROUP BY broker""")
+
+REQUIREMENT_CHASE_LIST_SQL = _with("""
+SELECT r.claim_no, c.claim_type, c.state, c.assessor, r.code, r.description, r.requested_ts,
+  date_diff('day', CAST(r.requested_ts AS DATE), DATE '2026-07-20') AS days_outstanding
+FROM requirement_c r JOIN claim_c c ON c.claim_no = r.claim_no
+WHERE r.status = 'outstanding' AND NOT coalesce(c.state IN ('decided', 'paid'), false)""")
+
+REFERENCE_SQL.update({
+    "broker_claim_concentration": BROKER_CLAIM_CONCENTRATION_SQL,
+    "requirement_chase_list": REQUIREMENT_CHASE_LIST_SQL,
+})

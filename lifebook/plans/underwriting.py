@@ -173,3 +173,8 @@ def uw_synopsis(spark: SparkSession, path: str) -> DataFrame:
 
     b = _book(spark, path)
     return N.uw_synopsis(b.cases, b.triage)
+
+
+def uw_broker_ntu_rate(spark: SparkSession, path: str) -> DataFrame:
+    """Drop-off rate of applications per broker."""
+    return A.uw_broker_ntu_rate(_book(spark, path).cases)

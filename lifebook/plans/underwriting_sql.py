@@ -243,3 +243,11 @@ REFERENCE_SQL.update({
     "uw_case_detail": UW_CASE_DETAIL_SQL,
     "uw_expectation_report": UW_EXPECTATION_REPORT_SQL,
 })
+
+UW_BROKER_NTU_RATE_SQL = _with("""
+SELECT broker, count(*) AS n_applications, count(*) FILTER (WHERE is_ntu) AS n_ntu,
+  count(*) FILTER (WHERE is_ntu) / count(*) AS ntu_rate
+FROM (SELECT policy_no, any_value(broker) AS broker, bool_or(is_ntu) AS is_ntu FROM uw_cases_c GROUP BY policy_no)
+GROUP BY broker""")
+
+REFERENCE_SQL["uw_broker_ntu_rate"] = UW_BROKER_NTU_RATE_SQL
