@@ -134,11 +134,12 @@ def claim_flags(claim: DataFrame, policy: DataFrame, life: DataFrame) -> DataFra
 
 
 def claim_cases(claim: DataFrame, policy: DataFrame, life: DataFrame, benefit: DataFrame,
-                requirement: DataFrame, document: DataFrame) -> DataFrame:
+                requirement: DataFrame, document: DataFrame, verification: DataFrame | None = None) -> DataFrame:
     """The one-row-per-claim case view over conformed tables.
 
     All `policy_no` joins (policy, primary life, candidate benefits) run together; the
     paying benefit is then kept per claim, and the per-claim rollups join on `claim_no`.
+    Given conformed third-party checks, `tp_summary` follows `outstanding_codes`.
     """
     by_policy = (
         claim.join(_policy_side(policy), "policy_no", "left")
@@ -150,6 +151,10 @@ def claim_cases(claim: DataFrame, policy: DataFrame, life: DataFrame, benefit: D
         one_per_claim.join(requirement_rollup(requirement), "claim_no", "left")
         .join(document_rollup(document), "claim_no", "left")
     )
+    checks = []
+    if verification is not None:
+        joined = joined.join(verification_rollup(verification), "claim_no", "left")
+        checks = ["tp_summary"]
     return joined.select(
         *CLAIM_COLUMNS,
         "policy_status", "inception_date", "broker",
@@ -157,7 +162,7 @@ def claim_cases(claim: DataFrame, policy: DataFrame, life: DataFrame, benefit: D
         "benefit_type", "sum_assured", "benefit_status", "loadings", "exclusions",
         F.coalesce("reqs_received", F.lit(0)).cast("bigint").alias("reqs_received"),
         F.coalesce("reqs_total", F.lit(0)).cast("bigint").alias("reqs_total"),
-        "outstanding_codes", "document_ids",
+        "outstanding_codes", *checks, "document_ids",
         F.coalesce("document_count", F.lit(0)).cast("bigint").alias("document_count"),
         *flag_columns(),
     )

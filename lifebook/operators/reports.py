@@ -420,8 +420,17 @@ def object_counts(objects: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def counteroffer_count(uw_decision: DataFrame) -> DataFrame:
+    """One row: decision rows with outcome 'counteroffer', as a headline figure."""
+    return uw_decision.agg(F.count_if(F.col("outcome") == "counteroffer").cast("double").alias("n_counteroffers"))
+
+
 def executive_kpis(spark: SparkSession, rows: Sequence[tuple[str, str, DataFrame, str]]) -> DataFrame:
-    """Rows of (domain, kpi, value) from one-row measure results: (domain, kpi, frame, column)."""
+    """Rows of (domain, kpi, value) from one-row measure results: (domain, kpi, frame, column).
+
+    Add ('underwriting', 'counteroffers', counteroffer_count(decisions), 'n_counteroffers')
+    when underwriting decisions are available.
+    """
     parts = [df.select(F.lit(d).alias("domain"), F.lit(k).alias("kpi"), F.col(c).cast("double").alias("value"))
              for d, k, df, c in rows]
     out = parts[0]

@@ -173,3 +173,17 @@ def test_restricted_search_equals_within_case(spark, sf001):
     restricted = {(r.claim_no, r.rank): r.doc_id for r in V.search_restricted(queries, index, "claim_no").collect()}
     index.unpersist()
     assert restricted == within
+
+
+def test_case_view_carries_check_summary_when_given(spark, sf0001):
+    from lifebook.plans.books import ClaimsBook
+
+    b = ClaimsBook(spark, sf0001)
+    # Made-up third-party check results for the test.
+    checks = spark.createDataFrame(
+        [("x", "VPD", "clear"), ("x", "bank", None)], "claim_no string, source string, result_summary string"
+    ).withColumn("claim_no", F.lit(b.claim.first().claim_no))
+    cases = C.claim_cases(b.claim, b.policy, b.life, b.benefit, b.requirement, b.document, checks)
+    cols = cases.columns
+    assert cols.index("tp_summary") == cols.index("outstanding_codes") + 1
+    assert cases.filter(F.col("tp_summary") == "VPD:clear").count() == 1
