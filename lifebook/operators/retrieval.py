@@ -14,7 +14,6 @@ near-equal scores tie-break the same way everywhere.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,9 +33,8 @@ CHUNK_COLUMNS = ["doc_id", "claim_no", "doc_type", "chunk_text"]
 
 def document_chunks(document: DataFrame) -> DataFrame:
     """One chunk per conformed document with an id and text; the text is kept whole."""
-    return document.filter(F.col("doc_id").isNotNull() & F.col("parsed_text").isNotNull()).select(
-        "doc_id", "claim_no", "doc_type", F.col("parsed_text").alias("chunk_text")
-    )
+    return document.filter(F.col("doc_id").isNotNull() & F.col("parsed_text").isNotNull()).withColumnRenamed(
+        "parsed_text", "chunk_text").select(*CHUNK_COLUMNS)
 
 
 # Columns tried, in order, for an email's text and id.

@@ -7,8 +7,6 @@ puts NULLs last by default where Spark puts them first.
 
 from __future__ import annotations
 
-AS_OF = "DATE '2026-07-20'"
-
 # Conformed claims tables as CTEs over the raw tables.
 CONFORMED_CLAIMS_CTES = """
 policy_c AS (

@@ -187,3 +187,10 @@ def test_case_view_carries_check_summary_when_given(spark, sf0001):
     cols = cases.columns
     assert cols.index("tp_summary") == cols.index("outstanding_codes") + 1
     assert cases.filter(F.col("tp_summary") == "VPD:clear").count() == 1
+
+
+def test_case_views_have_declared_columns(spark, sf0001):
+    from lifebook.plans.books import ClaimsBook, UnderwritingBook
+
+    assert ClaimsBook(spark, sf0001).cases.columns == C.CASE_COLUMNS
+    assert UnderwritingBook(spark, sf0001).cases.columns == C.UW_CASE_COLUMNS
