@@ -57,17 +57,6 @@ def benefit_claim_type(claim_type: Column) -> Column:
     return F.when(claim_type == "income", F.lit("income_protection")).otherwise(claim_type)
 
 
-def benefit_preference() -> list[Column]:
-    """Type match first, then in force, then the largest amount, then the lowest id."""
-    match = F.col("benefit_type") == benefit_claim_type(F.col("claim_type"))
-    return [
-        match.desc_nulls_last(),
-        (F.col("benefit_status") == "in_force").desc_nulls_last(),
-        F.col("sum_assured").desc_nulls_last(),
-        F.col("benefit_id").asc_nulls_last(),
-    ]
-
-
 def _benefit_side(benefit: DataFrame) -> DataFrame:
     return benefit.select(
         "policy_no", "benefit_id", "benefit_type", "sum_assured", F.col("status").alias("benefit_status"),
@@ -75,11 +64,45 @@ def _benefit_side(benefit: DataFrame) -> DataFrame:
     )
 
 
+BENEFIT_FIELDS = ["benefit_id", "benefit_type", "sum_assured", "benefit_status", "loadings", "exclusions"]
+
+
+def benefit_lists(benefit: DataFrame) -> DataFrame:
+    """Per policy: its benefits as a list of structs (one row per policy)."""
+    return _benefit_side(benefit).groupBy("policy_no").agg(
+        F.collect_list(F.struct(*BENEFIT_FIELDS)).alias("benefits"))
+
+
+def best_benefit(benefits: Column, claim_type: Column) -> Column:
+    """The paying benefit among a policy's benefits for a claim of `claim_type`, NULL if none.
+
+    Each benefit becomes a struct of sort keys (type match, in force, largest amount, lowest
+    id) followed by its fields, and the smallest struct wins; no sort or window is needed.
+    """
+    want = benefit_claim_type(claim_type)
+
+    def rank(cond: Column) -> Column:
+        return F.when(cond, F.lit(0)).when(~cond, F.lit(1)).otherwise(F.lit(2))
+
+    keyed = F.transform(benefits, lambda b: F.struct(
+        rank(b["benefit_type"] == want).alias("_match"),
+        rank(b["benefit_status"] == "in_force").alias("_in_force"),
+        b["sum_assured"].isNull().alias("_no_amount"),
+        (-b["sum_assured"]).alias("_neg_amount"),
+        *[b[f].alias(f) for f in BENEFIT_FIELDS],
+    ))
+    return F.array_min(keyed)
+
+
 def claim_benefit(claim: DataFrame, benefit: DataFrame) -> DataFrame:
-    """The benefit each claim is paid from; claims with no benefit on their policy give no row."""
-    joined = claim.select("claim_no", "policy_no", "claim_type").join(_benefit_side(benefit), "policy_no")
-    best = keep_one(joined, ["claim_no"], benefit_preference())
-    return best.select("claim_no", "benefit_id", "benefit_type", "sum_assured", "benefit_status", "loadings", "exclusions")
+    """The benefit each claim is paid from; claims with no benefit on their policy give no row.
+
+    Claims meet their policy's benefit list in one join on `policy_no`, which adaptive
+    execution can split when one policy holds many claims.
+    """
+    joined = claim.select("claim_no", "policy_no", "claim_type").join(benefit_lists(benefit), "policy_no")
+    best = joined.select("claim_no", best_benefit(F.col("benefits"), F.col("claim_type")).alias("_b"))
+    return best.filter(F.col("_b").isNotNull()).select("claim_no", *[F.col("_b")[f].alias(f) for f in BENEFIT_FIELDS])
 
 
 def requirement_rollup(requirement: DataFrame) -> DataFrame:
@@ -125,28 +148,62 @@ def _policy_side(policy: DataFrame) -> DataFrame:
 
 def claim_flags(claim: DataFrame, policy: DataFrame, life: DataFrame) -> DataFrame:
     """Per claim: occupation mismatch, days before lodging, days since inception and the early flag."""
-    joined = (
-        claim.select("claim_no", "policy_no", "event_date", "lodge_date", "occupation_at_claim")
-        .join(policy.select("policy_no", "inception_date"), "policy_no", "left")
-        .join(primary_life(life).select("policy_no", "occupation_at_inception"), "policy_no", "left")
-    )
+    facts = merge_one_per_key(
+        [policy.select("policy_no", "inception_date"), primary_life(life).select("policy_no", "occupation_at_inception")],
+        "policy_no")
+    joined = claim.select("claim_no", "policy_no", "event_date", "lodge_date", "occupation_at_claim").join(
+        facts, "policy_no", "left")
     return joined.select("claim_no", *flag_columns())
 
 
+POLICY_FACT_COLUMNS = ["policy_no", "policy_status", "inception_date", "broker", "occupation_at_inception", "province",
+                       "dob", "sensitivity", "smoker_flag"]
+
+
+def policy_facts(policy: DataFrame, life: DataFrame, benefit: DataFrame) -> DataFrame:
+    """One row per policy number seen in policy, life or benefit: its status and dates, its
+    primary life and its list of benefits.
+
+    Each input is already one row per policy, so the three are stacked and grouped once by
+    `policy_no` (one shuffle, partial aggregation) instead of chained outer joins; every
+    column has at most one non-NULL value per policy.
+    """
+    parts = [_policy_side(policy), primary_life(life).drop("life_id"), benefit_lists(benefit)]
+    return merge_one_per_key(parts, "policy_no").select(*POLICY_FACT_COLUMNS, "benefits")
+
+
+def merge_one_per_key(parts: list[DataFrame], key: str) -> DataFrame:
+    """Outer-merge tables that each hold at most one row per `key`: stack them and group once.
+
+    Every non-key column comes from the one table that has it, NULL where that table has no
+    row for the key.  One shuffle with partial aggregation replaces a chain of outer joins.
+    """
+    types = {}
+    for part in parts:
+        for f in part.schema.fields:
+            types.setdefault(f.name, f.dataType)
+    cols = [key] + [c for c in types if c != key]
+    stacked = None
+    for part in parts:
+        aligned = part.select(*[(F.col(c) if c in part.columns else F.lit(None).cast(types[c])).alias(c) for c in cols])
+        stacked = aligned if stacked is None else stacked.unionByName(aligned)
+    return stacked.groupBy(key).agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols[1:]])
+
+
 def claim_cases(claim: DataFrame, policy: DataFrame, life: DataFrame, benefit: DataFrame,
                 requirement: DataFrame, document: DataFrame, verification: DataFrame | None = None) -> DataFrame:
     """The one-row-per-claim case view over conformed tables.
 
-    All `policy_no` joins (policy, primary life, candidate benefits) run together; the
-    paying benefit is then kept per claim, and the per-claim rollups join on `claim_no`.
+    Claims meet a one-row-per-policy fact table (policy, primary life, benefit list) in a
+    single join on `policy_no`, so adaptive execution can split a policy holding many claims;
+    the paying benefit is picked from the list in place, and the per-claim rollups join on
+    `claim_no`.
     Given conformed third-party checks, `tp_summary` follows `outstanding_codes`.
     """
-    by_policy = (
-        claim.join(_policy_side(policy), "policy_no", "left")
-        .join(primary_life(life).drop("life_id"), "policy_no", "left")
-        .join(_benefit_side(benefit), "policy_no", "left")
-    )
-    one_per_claim = keep_one(by_policy, ["claim_no"], benefit_preference())
+    by_policy = claim.join(policy_facts(policy, life, benefit), "policy_no", "left")
+    best = best_benefit(F.col("benefits"), F.col("claim_type"))
+    one_per_claim = by_policy.select(*CLAIM_COLUMNS, *[c for c in POLICY_FACT_COLUMNS if c not in ("policy_no",)],
+                                     *[best[f].alias(f) for f in BENEFIT_FIELDS if f != "benefit_id"])
     joined = (
         one_per_claim.join(requirement_rollup(requirement), "claim_no", "left")
         .join(document_rollup(document), "claim_no", "left")
