@@ -254,12 +254,15 @@ def similar_claim_query(cases: DataFrame) -> Column:
 def similar_claims(cases: DataFrame, embedded: DataFrame, fetch: int = 5, keep: int = 3) -> DataFrame:
     """Per claim: up to `keep` chunks of other claims among the best `fetch` for its query.
 
-    Distinct query texts are searched once, then joined back to the claims that ask them.
+    Each claim's query text is checkpointed once; distinct texts are searched once, then
+    joined back to the claims that ask them.
     """
-    asks = cases.select("claim_no", similar_claim_query(cases).alias("query_text"))
-    distinct = asks.select("query_text").distinct().withColumn("query_id", F.sha2("query_text", 256))
+    checkpoint_base(cases.sparkSession)
+    asks = cases.select("claim_no", similar_claim_query(cases).alias("query_text")).withColumn(
+        "query_id", F.sha2("query_text", 256)).checkpoint()
+    distinct = asks.select("query_id", "query_text").distinct()
     hits = search(distinct, embedded, fetch, ["claim_no", "doc_type"]).withColumnRenamed("claim_no", "similar_claim_no")
-    j = asks.withColumn("query_id", F.sha2("query_text", 256)).join(hits, "query_id")
+    j = asks.join(hits, "query_id")
     others = j.filter(F.col("similar_claim_no").isNotNull() & (F.col("similar_claim_no") != F.col("claim_no")))
     w = Window.partitionBy("claim_no").orderBy(F.col("rank").asc())
     kept = others.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= keep)
