@@ -109,3 +109,21 @@ def test_refresh_equals_full_rebuild(spark, sf001):
     mine = {r.doc_id: r.embedding for r in refreshed.collect()}
     assert full.keys() == mine.keys()
     assert all(np.allclose(full[d], mine[d], atol=1e-6) for d in full)
+
+
+def test_similar_claims_match_brute_force(spark, sf001, index):
+    b = ClaimsBook(spark, sf001)
+    embedded = spark.createDataFrame(index)
+    got = V.similar_claims(b.cases, embedded).collect()
+    cases = {r.claim_no: r for r in b.cases.select("claim_no", "claim_type", "occupation_at_claim",
+                                                   "outstanding_codes").collect()}
+    for claim_no in sorted(cases)[:60]:
+        c = cases[claim_no]
+        raw = f"{c.claim_type or ''} claim occupation {c.occupation_at_claim or ''} {c.outstanding_codes or ''}"
+        query = re.sub(r"[^A-Za-z0-9 ]", " ", raw)[:200].strip()
+        qv = reference_vector(query)
+        top5 = _brute_top(qv, index, 5)
+        owner = {r.doc_id: r.claim_no for r in index}
+        expected = [d for d in top5 if owner[d] is not None and owner[d] != claim_no][:3]
+        mine = [r.doc_id for r in sorted((r for r in got if r.claim_no == claim_no), key=lambda r: r.rank)]
+        assert mine == expected
