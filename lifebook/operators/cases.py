@@ -307,10 +307,12 @@ def uw_ntu_propensity(application: DataFrame, uw_life: DataFrame, uw_requirement
 
 
 def uw_cases(application: DataFrame, uw_life: DataFrame, uw_requirement: DataFrame, bpm_task: DataFrame,
-             ntu: DataFrame, as_of, sla_days: int = 15) -> DataFrame:
+             ntu: DataFrame, as_of, sla_days: int = 15, uw_decision: DataFrame | None = None) -> DataFrame:
     """The underwriting case view; duplicated tasks or not-taken-up rows multiply a case.
 
-    Every join is on `policy_no`, so all inputs are shuffled once on that key.
+    Every join is on `policy_no`, so all inputs are shuffled once on that key.  Given
+    underwriting decisions, the latest one (outcome, date, loading, exclusion, acceptance)
+    follows `oldest_outstanding_req`.
     """
     from lifebook.operators.conform import derive_task_sla
 
@@ -328,6 +330,10 @@ def uw_cases(application: DataFrame, uw_life: DataFrame, uw_requirement: DataFra
         .join(tasks, "policy_no", "left")
         .join(ntu_side, "policy_no", "left")
     )
+    decision_cols = []
+    if uw_decision is not None:
+        j = j.join(uw_latest_decision(uw_decision), "policy_no", "left")
+        decision_cols = ["decision_outcome", "decided_ts", "loading_pct", "exclusion", "counteroffer_accepted"]
     days = days_between(F.col("oldest_outstanding_req"), as_date(as_of))
     n_out = F.coalesce(F.col("reqs_outstanding"), F.lit(0)).cast("bigint")
     return j.select(
@@ -336,7 +342,7 @@ def uw_cases(application: DataFrame, uw_life: DataFrame, uw_requirement: DataFra
         F.coalesce("reqs_total", F.lit(0)).cast("bigint").alias("reqs_total"),
         F.coalesce("reqs_returned", F.lit(0)).cast("bigint").alias("reqs_returned"),
         n_out.alias("reqs_outstanding"),
-        "outstanding_codes", "oldest_outstanding_req",
+        "outstanding_codes", "oldest_outstanding_req", *decision_cols,
         "task_status", "cycle_days", "sla_days", "sla_breach", "opened_ts", "closed_ts",
         F.coalesce(F.col("_has_ntu"), F.lit(False)).alias("is_ntu"),
         "ntu_bucket", "days_in_diary",

@@ -160,8 +160,10 @@ DOC_TYPE = "array<struct<doc_id:string,doc_type:string>>"
 TIMELINE_TYPE = "array<struct<event:string,event_ts:timestamp>>"
 
 
-def claim_detail(cases: DataFrame, requirement: DataFrame, document: DataFrame, claim_event: DataFrame) -> DataFrame:
-    """Per claim: requirements (status descending, then code), documents and the event timeline."""
+def claim_detail(cases: DataFrame, requirement: DataFrame, document: DataFrame, claim_event: DataFrame,
+                 verification: DataFrame | None = None) -> DataFrame:
+    """Per claim: requirements (status descending, then code), documents and the event timeline,
+    and, given conformed third-party checks, the checks sorted by source."""
     reqs = requirement.groupBy("claim_no").agg(
         F.array_sort(
             F.collect_list(F.struct("code", "description", "status", "requested_ts", "received_ts")),
@@ -173,14 +175,21 @@ def claim_detail(cases: DataFrame, requirement: DataFrame, document: DataFrame,
     )
     events = claim_event.groupBy("claim_no").agg(_sorted_structs(["event_ts", "event"], ["event", "event_ts"]).alias("timeline"))
     j = cases.select("claim_no").join(reqs, "claim_no", "left").join(docs, "claim_no", "left").join(events, "claim_no", "left")
+    extra = []
+    if verification is not None:
+        checks = verification.groupBy("claim_no").agg(
+            _sorted_structs(["source", "checked_ts"], ["source", "result_summary", "checked_ts"]).alias("checks"))
+        j = j.join(checks, "claim_no", "left")
+        extra = [_or_empty("checks", VERIFICATION_TYPE)]
     return j.select(
         "claim_no", _or_empty("requirements", REQ_DETAIL_TYPE), _or_empty("documents", DOC_TYPE),
-        _or_empty("timeline", TIMELINE_TYPE),
+        _or_empty("timeline", TIMELINE_TYPE), *extra,
     )
 
 
-def uw_case_detail(uw_cases: DataFrame, uw_requirement: DataFrame) -> DataFrame:
-    """Per case: its requirements sorted by status descending, then code and request date."""
+def uw_case_detail(uw_cases: DataFrame, uw_requirement: DataFrame, uw_case_note: DataFrame | None = None) -> DataFrame:
+    """Per case: its requirements sorted by status descending, then code and request date, and,
+    given case notes, the notes in time order."""
     reqs = uw_requirement.groupBy("policy_no").agg(
         F.array_sort(
             F.collect_list(F.struct(*UW_REQ_FIELDS)),
@@ -188,15 +197,23 @@ def uw_case_detail(uw_cases: DataFrame, uw_requirement: DataFrame) -> DataFrame:
         ).alias("requirements")
     )
     keys = uw_cases.select("policy_no").distinct()
-    return keys.join(reqs, "policy_no", "left").select("policy_no", _or_empty("requirements", UW_REQ_TYPE))
+    j = keys.join(reqs, "policy_no", "left")
+    extra = []
+    if uw_case_note is not None:
+        notes = uw_case_note.groupBy("policy_no").agg(
+            _sorted_structs(["note_ts", "author", "note_text"], ["author", "note_ts", "note_text"]).alias("notes"))
+        j = j.join(notes, "policy_no", "left")
+        extra = [_or_empty("notes", NOTE_TYPE)]
+    return j.select("policy_no", _or_empty("requirements", UW_REQ_TYPE), *extra)
 
 
 def claim_bundle(keys: DataFrame, cases: DataFrame, benefits: DataFrame, checklist: DataFrame,
-                 claimable: DataFrame, documents: DataFrame) -> DataFrame:
+                 claimable: DataFrame, documents: DataFrame, verifications: DataFrame | None = None) -> DataFrame:
     """Per requested claim: `found` and one JSON bundle of everything an assistant needs.
 
     `benefits` is policy_benefits, `checklist` requirement_checklist, `claimable`
-    claimability and `documents` search_claim_documents with an empty query.
+    claimability, `documents` search_claim_documents with an empty query and, if given,
+    `verifications` claim_verifications.
     """
     ctx = cases.select("claim_no", "policy_no", F.struct(*[F.col(c) for c in cases.columns]).alias("context"))
     docs = documents.groupBy("claim_no").agg(
@@ -216,6 +233,10 @@ def claim_bundle(keys: DataFrame, cases: DataFrame, benefits: DataFrame, checkli
         .join(clm, "claim_no", "left")
         .join(docs, "claim_no", "left")
     )
+    extra = []
+    if verifications is not None:
+        j = j.join(verifications.select("claim_no", "verifications"), "claim_no", "left")
+        extra = [F.coalesce(F.col("verifications"), F.array().cast(VERIFICATION_TYPE)).alias("verifications")]
     found = F.col("context").isNotNull()
     bundle = F.struct(
         F.col("context"),
@@ -223,6 +244,7 @@ def claim_bundle(keys: DataFrame, cases: DataFrame, benefits: DataFrame, checkli
         F.col("checklist"), F.col("claimability"),
         F.coalesce(F.col("documents"), F.array().cast(
             "array<struct<doc_id:string,doc_type:string,parsed_text:string,matched_query:boolean>>")).alias("documents"),
+        *extra,
     )
     return j.select(
         "claim_no", found.alias("found"),
