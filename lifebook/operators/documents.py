@@ -220,7 +220,8 @@ def claim_bundle(keys: DataFrame, cases: DataFrame, benefits: DataFrame, checkli
         _sorted_structs(["doc_id"], ["doc_id", "doc_type", "parsed_text", "matched_query"]).alias("documents")
     )
     chk = checklist.select(
-        "claim_no", F.struct("reqs_total", "reqs_received", "reqs_outstanding", "outstanding", "received").alias("checklist")
+        "claim_no",
+        F.struct("claim_no", "reqs_total", "reqs_received", "reqs_outstanding", "outstanding", "received").alias("checklist")
     )
     clm = claimable.select(
         "claim_no", F.struct("claimable", "failed_hard_rules", "soft_warnings", "missing_docs").alias("claimability")
