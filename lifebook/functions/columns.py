@@ -37,25 +37,12 @@ def days_between(start: Column, end: Column) -> Column:
     return F.datediff(end, start)
 
 
-def round_half_up(x: Column, scale: int, precision: int = 38) -> Column:
-    """Round a decimal or integer expression half up at `scale`, returned as double.
-
-    Callers pass exact decimal expressions; Spark's decimal `round` is HALF_UP.
-    """
-    return F.round(x.cast(f"decimal({precision},{max(scale + 8, 10)})"), scale).cast("double")
-
-
 def pct(part: Column, whole: Column, scale: int) -> Column:
     """100 * part / whole rounded half up at `scale` on the exact value; NULL for a zero whole."""
     exact = F.try_divide(part.cast("decimal(38,0)") * F.lit(100), whole.cast("decimal(38,0)"))
     return F.round(exact, scale).cast("double")
 
 
-def ratio(part: Column, whole: Column) -> Column:
-    """Unrounded part / whole as double; NULL for a zero whole."""
-    return F.try_divide(part.cast("double"), whole.cast("double"))
-
-
 def month_start(d: Column) -> Column:
     """First day of the month of a date."""
     return F.trunc(d, "month")

@@ -70,6 +70,3 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
 
-
-def has_table(spark: SparkSession, root: str, name: str) -> bool:
-    return current_version(spark, root, name) is not None
