@@ -37,10 +37,26 @@ def days_between(start: Column, end: Column) -> Column:
     return F.datediff(end, start)
 
 
+def round_ratio(num: Column, den: Column, scale: int, times: int = 1) -> Column:
+    """times * num / den for integer num and den, rounded half away from zero at `scale`.
+
+    Exact at any size: with m = times * 10^scale, the rounded value is the integer quotient
+    of (2|num|m + den) by 2 den, with the sign of num, scaled back.  The quotient is taken as
+    (a - a % b) / b, which divides exactly, so no intermediate decimal rounding can flip a
+    digit.  NULL when den is 0 or NULL.
+    """
+    m = times * 10 ** scale
+    n = num.cast("decimal(38,0)")
+    d = den.cast("decimal(38,0)")
+    a = (F.abs(n) * F.lit(2 * m).cast("decimal(38,0)") + d).cast("decimal(38,0)")
+    b = (d * F.lit(2).cast("decimal(38,0)")).cast("decimal(38,0)")
+    quotient = ((a - a % b) / b).cast("decimal(38,0)")
+    return F.when(d > 0, F.signum(n) * quotient.cast("double") / F.lit(float(10 ** scale)))
+
+
 def pct(part: Column, whole: Column, scale: int) -> Column:
     """100 * part / whole rounded half up at `scale` on the exact value; NULL for a zero whole."""
-    exact = F.try_divide(part.cast("decimal(38,0)") * F.lit(100), whole.cast("decimal(38,0)"))
-    return F.round(exact, scale).cast("double")
+    return round_ratio(part, whole, scale, times=100)
 
 
 def month_start(d: Column) -> Column:

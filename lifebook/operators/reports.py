@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lifebook.functions.columns import (
-    as_date, compact_list, days_between, global_row_number, month_start, pct, utc_date,
+    as_date, compact_list, days_between, global_row_number, month_start, pct, round_ratio, utc_date,
 )
 
 # --------------------------------------------------------------- claims reports
@@ -56,7 +56,7 @@ def requirement_analytics(requirement: DataFrame, claim: DataFrame) -> DataFrame
 
 def _mean_rounded(total: Column, n: Column, scale: int) -> Column:
     """Exact mean of integers rounded half up at `scale`; NULL when there are none."""
-    return F.round(F.try_divide(total.cast("decimal(38,0)"), n.cast("decimal(38,0)")), scale).cast("double")
+    return round_ratio(total, n, scale)
 
 
 def claims_by_province(cases: DataFrame) -> DataFrame:

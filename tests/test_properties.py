@@ -70,3 +70,20 @@ def test_shares_add_up(spark, sf001):
         assert abs(df.agg(F.sum("pct")).first()[0] - 100) < 0.05 * df.count()
     n = A.uw_by_sar_band(u.application).collect()
     assert sum(r.n for r in n) == n[0].n_total == u.application.count()
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=st.lists(st.tuples(st.integers(-10**12, 10**12), st.integers(0, 10**12)), min_size=1, max_size=30))
+def test_ratio_rounding_is_exact(spark, pairs):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from lifebook.functions.columns import round_ratio
+
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = [r.v for r in df.select(round_ratio(F.col("n"), F.col("d"), 2, times=100).alias("v")).collect()]
+    for (n, d), v in zip(pairs, got):
+        if d == 0:
+            assert v is None
+            continue
+        q = (abs(Decimal(n)) * 100 / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert v == float(q if n >= 0 else -q)
