@@ -139,7 +139,7 @@ def quarantine_rows(tables: dict[str, DataFrame], rules: dict[str, dict[str, Rul
         parts.append(df.select(
             F.lit(t).alias("table_name"), F.explode(failed).alias("rule"),
             F.to_json(F.struct(*[F.col(c) for c in df.columns]),
-                      {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"})
+                      {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"})
             .alias("row_json"),
         ))
     out = parts[0]

@@ -1,8 +1,9 @@
 """Text retrieval: chunks, the vector index, exact top-k search and similar cases.
 
-Exact search is a blocked similarity join.  Chunks are hashed into `doc_blocks` blocks and
-queries into `query_blocks` blocks; each (chunk block, query block) pair is one cogroup
-task that scores every pair with a matrix product and keeps the best k per query.  Only
+Exact search is a blocked similarity join.  Chunks are hashed into index blocks and queries
+into query blocks, the grid chosen from their counts; each (index block, query block) pair
+is one cogroup task that scores every pair with a matrix product (queries in chunks, so the
+score matrix stays small) and keeps the best k per query.  Only
 k rows per query leave a task, so the final merge handles (blocks x k) rows per query.
 No block goes to one task or the driver whole, and the work is spread evenly however
 the chunks or queries are distributed.
@@ -116,39 +117,63 @@ def rank_order(score: str = "score", tie: str = "doc_id") -> list[Column]:
     return [F.round(F.col(score), 6).desc(), F.col(tie).asc()]
 
 
+# Score-matrix entries held at once inside one block task (queries are scored in chunks).
+KERNEL_ENTRIES = 4_000_000
+
+
 def _blocked_topk_fn(k: int, qkey: str, dkey: str, meta: list[str], exclude: tuple[str, str] | None):
     def run(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
         if q.empty or d.empty:
             return _frame({qkey: [], dkey: [], **{m: [] for m in meta}}, [])
-        qm = np.stack(q["_qvec"].to_numpy()).astype(np.float64)
         dm = np.stack(d["_dvec"].to_numpy()).astype(np.float64)
-        scores = qm @ dm.T
-        rounded = np.round(scores, 6)
-        if exclude is not None:
-            codes, _ = pd.factorize(pd.concat([q[exclude[0]], d[exclude[1]]], ignore_index=True))
-            qg, dg = codes[: len(q)], codes[len(q):]
-            banned = (qg[:, None] == dg[None, :]) | (dg < 0)[None, :]
-            rounded[banned] = -np.inf
         ids = d[dkey].to_numpy().astype(str)
         n = dm.shape[0]
         kk = min(k, n)
-        # k-th best rounded score per query; every index row reaching it is a candidate (ties kept).
-        kth = np.partition(rounded, n - kk, axis=1)[:, n - kk]
-        rows, cols = np.nonzero((rounded >= kth[:, None]) & np.isfinite(rounded))
-        order = np.lexsort((ids[cols], -rounded[rows, cols], rows))
-        rows, cols = rows[order], cols[order]
-        starts = np.searchsorted(rows, rows, side="left")
-        keep = (np.arange(rows.shape[0]) - starts) < kk
-        rows, cols = rows[keep], cols[keep]
-        out_q = q[qkey].to_numpy()[rows].tolist()
-        out_i = cols.tolist()
-        out_s = scores[rows, cols].tolist()
+        if exclude is not None:
+            codes, _ = pd.factorize(pd.concat([q[exclude[0]], d[exclude[1]]], ignore_index=True))
+            qg_all, dg = codes[: len(q)], codes[len(q):]
+        step = max(1, KERNEL_ENTRIES // n)
+        out_q, out_i, out_s = [], [], []
+        qkeys = q[qkey].to_numpy()
+        qvecs = q["_qvec"].to_numpy()
+        for lo in range(0, len(q), step):
+            qm = np.stack(qvecs[lo:lo + step]).astype(np.float64)
+            scores = qm @ dm.T
+            rounded = np.round(scores, 6)
+            if exclude is not None:
+                qg = qg_all[lo:lo + step]
+                rounded[(qg[:, None] == dg[None, :]) | (dg < 0)[None, :]] = -np.inf
+            # k-th best rounded score per query; every index row reaching it is a candidate (ties kept).
+            kth = np.partition(rounded, n - kk, axis=1)[:, n - kk]
+            rows, cols = np.nonzero((rounded >= kth[:, None]) & np.isfinite(rounded))
+            order = np.lexsort((ids[cols], -rounded[rows, cols], rows))
+            rows, cols = rows[order], cols[order]
+            starts = np.searchsorted(rows, rows, side="left")
+            keep = (np.arange(rows.shape[0]) - starts) < kk
+            rows, cols = rows[keep], cols[keep]
+            out_q.extend(qkeys[lo:lo + step][rows].tolist())
+            out_i.extend(cols.tolist())
+            out_s.extend(scores[rows, cols].tolist())
         sel = d.iloc[out_i]
         return _frame({qkey: out_q, dkey: list(sel[dkey]), **{m: list(sel[m]) for m in meta}}, out_s)
 
     return run
 
 
+def block_grid(n_queries: int, n_index: int, tasks: int, query_block_rows: int, index_block_rows: int) -> tuple[int, int]:
+    """(query blocks, index blocks) for about `tasks` block pairs, within the block size limits.
+
+    Shipping cost is queries x index blocks + index rows x query blocks, smallest when the
+    index blocks number about sqrt(tasks * n_index / n_queries).
+    """
+    nq_min = max(1, math.ceil(n_queries / query_block_rows))
+    nd_min = max(1, math.ceil(n_index / index_block_rows))
+    nd = round(math.sqrt(tasks * max(n_index, 1) / max(n_queries, 1)))
+    nd = max(nd_min, min(max(nd, 1), tasks, max(n_index, 1)))
+    nq = max(nq_min, min(math.ceil(tasks / nd), max(n_queries, 1)))
+    return nq, nd
+
+
 def _frame(columns: dict[str, list], scores: list[float]) -> pd.DataFrame:
     """Result frame with object columns and a float score, also when empty."""
     out = pd.DataFrame({c: pd.Series(v, dtype=object) for c, v in columns.items()})
@@ -157,24 +182,24 @@ def _frame(columns: dict[str, list], scores: list[float]) -> pd.DataFrame:
 
 
 def top_k_similar(queries: DataFrame, index: DataFrame, k: int, qkey: str = "query_id", dkey: str = "doc_id",
-                  meta: list[str] | None = None, doc_blocks: int | None = None,
-                  query_block_rows: int = 20_000, exclude: tuple[str, str] | None = None) -> DataFrame:
+                  meta: list[str] | None = None, tasks: int | None = None, query_block_rows: int = 50_000,
+                  index_block_rows: int = 200_000, exclude: tuple[str, str] | None = None) -> DataFrame:
     """Exact best-k index rows per query by dot product: (qkey, dkey, *meta, score, rank).
 
-    `queries` has (qkey, embedding); `index` has (dkey, *meta, embedding).  The number of
-    query blocks is derived from the query count, so each cogroup task holds at most about
-    `query_block_rows` queries beside one block of the index.  With `exclude=(qcol, dcol)`
-    an index row whose `dcol` is NULL or equals the query's `qcol` is never returned.
-    The embedded queries are checkpointed to the shared checkpoint folder first, so counting
-    them and replicating them to every block reads them once instead of re-embedding.
+    `queries` has (qkey, embedding); `index` has (dkey, *meta, embedding).  Both are
+    checkpointed to the shared checkpoint folder and counted, and the block grid is chosen
+    from the counts (`block_grid`): about `tasks` block pairs (default: the session's shuffle
+    partitions), at most `query_block_rows` queries and `index_block_rows` index rows per
+    block.  With `exclude=(qcol, dcol)` an index row whose `dcol` is NULL or equals the
+    query's `qcol` is never returned.
     """
     spark = index.sparkSession
     meta = list(meta or [])
-    nd = doc_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_base(spark)
     queries = queries.checkpoint()
-    n_queries = queries.count()
-    nq = max(1, math.ceil(n_queries / query_block_rows))
+    index = index.checkpoint()
+    nq, nd = block_grid(queries.count(), index.count(), tasks or int(spark.conf.get("spark.sql.shuffle.partitions")),
+                        query_block_rows, index_block_rows)
     extra = [exclude[1]] if exclude and exclude[1] not in meta and exclude[1] != dkey else []
     # Block keys are ints on both sides (cogroup pairs keys by value and type); each side
     # names them differently since both may come from the same DataFrame.
@@ -306,8 +331,7 @@ def approx_similar_documents(embedded: DataFrame, k: int = 3, min_score: float =
     Served by the exact blocked similarity join with the own-claim exclusion applied inside
     each block, so every returned pair carries its exact score and nothing is missed.
     """
-    checkpoint_base(embedded.sparkSession)
-    docs = embedded.filter(F.col("claim_no").isNotNull()).select("doc_id", "claim_no", "embedding").checkpoint()
+    docs = embedded.filter(F.col("claim_no").isNotNull()).select("doc_id", "claim_no", "embedding")
     queries = docs.select(F.col("doc_id").alias("query_doc_id"), F.col("claim_no").alias("query_claim_no"), "embedding")
     hits = top_k_similar(queries, docs, k, qkey="query_doc_id", dkey="doc_id", exclude=("query_claim_no", "claim_no"))
     return hits.filter(F.col("score") >= min_score).select(

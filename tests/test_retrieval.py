@@ -127,3 +127,12 @@ def test_similar_claims_match_brute_force(spark, sf001, index):
         expected = [d for d in top5 if owner[d] is not None and owner[d] != claim_no][:3]
         mine = [r.doc_id for r in sorted((r for r in got if r.claim_no == claim_no), key=lambda r: r.rank)]
         assert mine == expected
+
+
+def test_results_do_not_depend_on_the_block_grid(spark, index):
+    embedded = spark.createDataFrame(index).filter(F.col("claim_no").isNotNull())
+    queries = embedded.select(F.col("doc_id").alias("query_id"), "embedding").limit(300)
+    a = {(r.query_id, r.rank, r.doc_id) for r in V.top_k_similar(queries, embedded, 4, tasks=1).collect()}
+    b = {(r.query_id, r.rank, r.doc_id) for r in V.top_k_similar(queries, embedded, 4, tasks=37,
+                                                                   index_block_rows=100).collect()}
+    assert a == b and len(a) == 1200
