@@ -40,9 +40,13 @@ def _desc_then_asc(first_desc: str, *rest: str):
     return cmp
 
 
+# JSON output: dates as YYYY-MM-DD (the default), timestamps ISO 8601 in UTC whatever the session zone.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+
 def to_json_object(cols: list[str]) -> Column:
     """JSON object of the named columns (dates as YYYY-MM-DD, timestamps ISO 8601 in UTC)."""
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"})
+    return F.to_json(F.struct(*[F.col(c) for c in cols]), JSON_OPTIONS)
 
 
 def claim_context(cases: DataFrame) -> DataFrame:
@@ -249,6 +253,6 @@ def claim_bundle(keys: DataFrame, cases: DataFrame, benefits: DataFrame, checkli
     )
     return j.select(
         "claim_no", found.alias("found"),
-        F.when(found, F.to_json(bundle, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"})).alias("bundle_json"),
+        F.when(found, F.to_json(bundle, JSON_OPTIONS)).alias("bundle_json"),
     )
 

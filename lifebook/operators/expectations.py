@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lifebook.operators.documents import JSON_OPTIONS
+
 # Allowed values of the enumerated columns.
 POLICY_STATUSES = ("in_force", "lapsed", "paid_up")
 SENSITIVITIES = ("L1", "L2")
@@ -138,8 +140,7 @@ def quarantine_rows(tables: dict[str, DataFrame], rules: dict[str, dict[str, Rul
         )
         parts.append(df.select(
             F.lit(t).alias("table_name"), F.explode(failed).alias("rule"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns]),
-                      {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"})
+            F.to_json(F.struct(*[F.col(c) for c in df.columns]), {**JSON_OPTIONS, "ignoreNullFields": "false"})
             .alias("row_json"),
         ))
     out = parts[0]
