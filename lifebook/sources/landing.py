@@ -91,3 +91,19 @@ def export_partitioned(df: DataFrame, root: str, name: str, partition_by: str) -
     """Write an export as Parquet partitioned by one column, replacing the previous export by name."""
     tables.publish(df, root, name, partition_by=[partition_by])
     return tables.read_table(df.sparkSession, root, name, schema=df.schema).select(*df.columns)
+
+
+def merge_into(root: str, name: str, batch: DataFrame, merge) -> DataFrame:
+    """Merge a batch into stored table `name` under `root`: a new committed version of the same name.
+
+    `merge(stored, batch)` returns the merged rows with an `action` column.  They are
+    checkpointed once, the table without `action` is committed under `name`, and the rows with
+    their actions are returned.  Merging the same batch again commits the same table.
+    """
+    spark = batch.sparkSession
+    from lifebook.session import checkpoint_base
+
+    checkpoint_base(spark)
+    merged = merge(tables.read_table(spark, root, name), batch).checkpoint()
+    tables.publish(merged.drop("action"), root, name)
+    return merged

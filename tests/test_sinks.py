@@ -95,3 +95,16 @@ def test_jobs_over_stored_silver_equal_jobs_over_raw(spark, sf0001, tmp_path):
     stored, raw = ClaimsBook(spark, sf0001, silver=silver), ClaimsBook(spark, sf0001)
     assert spark_rows(stored.cases) == spark_rows(raw.cases)
     assert spark_rows(stored.claimability) == spark_rows(raw.claimability)
+
+
+def test_merge_into_updates_the_stored_table(spark, sf0001, tmp_path):
+    root = str(tmp_path / "store")
+    raw = read_raw(spark, sf0001, "claim")
+    tables.publish(K.conform_claim(raw.filter(F.col("state") == "initiated")), root, "claim")
+    batch = raw.filter(~F.coalesce(F.col("state") == "initiated", F.lit(False)))
+    first = landing.merge_into(root, "claim", batch, K.merge_claim_snapshots)
+    assert spark_rows(tables.read_table(spark, root, "claim")) == spark_rows(K.conform_claim(raw))
+    assert spark_rows(first.drop("action")) == spark_rows(K.conform_claim(raw))
+    again = landing.merge_into(root, "claim", batch, K.merge_claim_snapshots)
+    assert {r.action for r in again.select("action").distinct().collect()} == {"unchanged"}
+    assert spark_rows(tables.read_table(spark, root, "claim")) == spark_rows(K.conform_claim(raw))
