@@ -70,3 +70,17 @@ def test_replayed_batch_is_skipped(spark, sf0001, tmp_path):
     first = tables.current_version(spark, root, "t")
     sink(batch, 0)
     assert tables.current_version(spark, root, "t") == first
+
+
+def test_sla_stream_restart_matches_batch(spark, sf0001, tmp_path):
+    src = str(tmp_path / "raw")
+    for t in ("claim", "claim_event"):
+        _split(spark, sf0001, src, t, [0, 1])
+    root = str(tmp_path / "sla")
+    S.run_to_end(S.start_claim_sla(spark, src, root, f"{root}/_cp", max_files=1))
+    for t in ("claim", "claim_event"):
+        _split(spark, sf0001, src, t, [2, 3])
+    S.run_to_end(S.start_claim_sla(spark, src, root, f"{root}/_cp", max_files=1))
+    claim = K.conform_claim(read_raw(spark, sf0001, "claim"))
+    events = K.conform_claim_event(read_raw(spark, sf0001, "claim_event"))
+    assert spark_rows(tables.read_table(spark, root, S.SLA)) == spark_rows(C.claim_sla(claim, events))
