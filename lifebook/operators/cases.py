@@ -149,7 +149,8 @@ def _policy_side(policy: DataFrame) -> DataFrame:
 def claim_flags(claim: DataFrame, policy: DataFrame, life: DataFrame) -> DataFrame:
     """Per claim: occupation mismatch, days before lodging, days since inception and the early flag."""
     facts = merge_one_per_key(
-        [policy.select("policy_no", "inception_date"), primary_life(life).select("policy_no", "occupation_at_inception")],
+        [policy.select("policy_no", "inception_date"),
+         primary_life(life).select("policy_no", "occupation_at_inception")],
         "policy_no")
     joined = claim.select("claim_no", "policy_no", "event_date", "lodge_date", "occupation_at_claim").join(
         facts, "policy_no", "left")

@@ -41,7 +41,8 @@ def state_rank(state: Column) -> Column:
 def conform_policy(raw: DataFrame) -> DataFrame:
     """One current row per policy: latest inception, then latest signing, NULLs last."""
     df = _typed(raw, "policy").filter(F.col("policy_no").isNotNull())
-    return keep_one(df, ["policy_no"], [F.col("inception_date").desc_nulls_last(), F.col("signed_date").desc_nulls_last()])
+    return keep_one(df, ["policy_no"],
+                    [F.col("inception_date").desc_nulls_last(), F.col("signed_date").desc_nulls_last()])
 
 
 def conform_life(raw: DataFrame) -> DataFrame:
@@ -195,7 +196,8 @@ def flagged_claims(cases: DataFrame, flag: str) -> DataFrame:
             "claim_no", "claim_type", "state", "occupation_at_inception", "occupation_at_claim"
         )
     if flag == "high_risk":
-        return cases.filter(F.col("risk_score") > 0.6).select("claim_no", "claim_type", "state", "assessor", "risk_score")
+        return cases.filter(F.col("risk_score") > 0.6).select(
+            "claim_no", "claim_type", "state", "assessor", "risk_score")
     raise ValueError(f"unknown flag {flag!r}")
 
 

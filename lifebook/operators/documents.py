@@ -64,7 +64,8 @@ def policy_benefits(policy: DataFrame, benefit: DataFrame) -> DataFrame:
     lists = benefit.withColumnRenamed("status", "benefit_status").groupBy("policy_no").agg(
         _sorted_structs(["benefit_id"], fields).alias("benefits")
     )
-    return policy.select("policy_no").join(lists, "policy_no", "left").select("policy_no", _or_empty("benefits", BENEFIT_TYPE))
+    return policy.select("policy_no").join(lists, "policy_no", "left").select(
+        "policy_no", _or_empty("benefits", BENEFIT_TYPE))
 
 
 ITEM_TYPE = "array<struct<code:string,description:string>>"
@@ -87,7 +88,8 @@ def requirement_checklist(claim: DataFrame, requirement: DataFrame) -> DataFrame
     j = claim.select("claim_no").join(agg, "claim_no", "left")
     return j.select(
         "claim_no",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("reqs_total", "reqs_received", "reqs_outstanding")],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("reqs_total", "reqs_received", "reqs_outstanding")],
         _or_empty("outstanding", ITEM_TYPE), _or_empty("received", ITEM_TYPE),
     )
 
@@ -146,7 +148,8 @@ def uw_note_list(application: DataFrame, uw_case_note: DataFrame) -> DataFrame:
     lists = uw_case_note.groupBy("policy_no").agg(
         _sorted_structs(["note_ts", "author", "note_text"], ["author", "note_ts", "note_text"]).alias("notes")
     )
-    return application.select("policy_no").join(lists, "policy_no", "left").select("policy_no", _or_empty("notes", NOTE_TYPE))
+    return application.select("policy_no").join(lists, "policy_no", "left").select(
+        "policy_no", _or_empty("notes", NOTE_TYPE))
 
 
 NTU_REASON_COLUMNS = ["policy_no", "ntu_propensity", "reqs_outstanding", "days_req_outstanding", "sar_band",
@@ -177,8 +180,10 @@ def claim_detail(cases: DataFrame, requirement: DataFrame, document: DataFrame,
     docs = document.filter(F.col("claim_no").isNotNull()).groupBy("claim_no").agg(
         _sorted_structs(["doc_id"], ["doc_id", "doc_type"]).alias("documents")
     )
-    events = claim_event.groupBy("claim_no").agg(_sorted_structs(["event_ts", "event"], ["event", "event_ts"]).alias("timeline"))
-    j = cases.select("claim_no").join(reqs, "claim_no", "left").join(docs, "claim_no", "left").join(events, "claim_no", "left")
+    events = claim_event.groupBy("claim_no").agg(
+        _sorted_structs(["event_ts", "event"], ["event", "event_ts"]).alias("timeline"))
+    j = (cases.select("claim_no").join(reqs, "claim_no", "left").join(docs, "claim_no", "left")
+         .join(events, "claim_no", "left"))
     extra = []
     if verification is not None:
         checks = verification.groupBy("claim_no").agg(
@@ -211,6 +216,9 @@ def uw_case_detail(uw_cases: DataFrame, uw_requirement: DataFrame, uw_case_note:
     return j.select("policy_no", _or_empty("requirements", UW_REQ_TYPE), *extra)
 
 
+SEARCH_DOC_TYPE = "array<struct<doc_id:string,doc_type:string,parsed_text:string,matched_query:boolean>>"
+
+
 def claim_bundle(keys: DataFrame, cases: DataFrame, benefits: DataFrame, checklist: DataFrame,
                  claimable: DataFrame, documents: DataFrame, verifications: DataFrame | None = None) -> DataFrame:
     """Per requested claim: `found` and one JSON bundle of everything an assistant needs.
@@ -225,7 +233,8 @@ def claim_bundle(keys: DataFrame, cases: DataFrame, benefits: DataFrame, checkli
     )
     chk = checklist.select(
         "claim_no",
-        F.struct("claim_no", "reqs_total", "reqs_received", "reqs_outstanding", "outstanding", "received").alias("checklist")
+        F.struct("claim_no", "reqs_total", "reqs_received", "reqs_outstanding", "outstanding", "received")
+        .alias("checklist")
     )
     clm = claimable.select(
         "claim_no", F.struct("claimable", "failed_hard_rules", "soft_warnings", "missing_docs").alias("claimability")
@@ -247,8 +256,7 @@ def claim_bundle(keys: DataFrame, cases: DataFrame, benefits: DataFrame, checkli
         F.col("context"),
         F.coalesce(F.col("benefits"), F.array().cast(BENEFIT_TYPE)).alias("benefits"),
         F.col("checklist"), F.col("claimability"),
-        F.coalesce(F.col("documents"), F.array().cast(
-            "array<struct<doc_id:string,doc_type:string,parsed_text:string,matched_query:boolean>>")).alias("documents"),
+        F.coalesce(F.col("documents"), F.array().cast(SEARCH_DOC_TYPE)).alias("documents"),
         *extra,
     )
     return j.select(

@@ -134,7 +134,8 @@ def risk_histogram(cases: DataFrame, edges: Sequence[float] = RISK_BIN_EDGES, hi
         F.count(F.lit(1)).alias("n_claims")
     )
     bins = spark.createDataFrame(
-        [(i, float(edges[i]), float(edges[i + 1])) for i in range(len(edges) - 1)], "bin int, bin_lo double, bin_hi double"
+        [(i, float(edges[i]), float(edges[i + 1])) for i in range(len(edges) - 1)],
+        "bin int, bin_lo double, bin_hi double"
     )
     return bins.join(counts, "bin", "left").select(
         "bin_lo", "bin_hi", F.coalesce(F.col("n_claims"), F.lit(0)).cast("bigint").alias("n_claims"),
@@ -145,7 +146,8 @@ def risk_histogram(cases: DataFrame, edges: Sequence[float] = RISK_BIN_EDGES, hi
 def facet_values(cases: DataFrame, columns: Sequence[str] = ("assessor", "claim_type", "state")) -> DataFrame:
     """Distinct non-NULL values of each filter column, as (facet, value) rows."""
     long = cases.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("facet"), F.col(c).cast("string").alias("value")) for c in columns]))
+        F.explode(F.array(*[F.struct(F.lit(c).alias("facet"), F.col(c).cast("string").alias("value"))
+                            for c in columns]))
         .alias("fv")
     ).select("fv.facet", "fv.value")
     return long.filter(F.col("value").isNotNull()).distinct().orderBy("facet", "value")
@@ -238,7 +240,8 @@ def inbox_page(inbox: DataFrame, types: Sequence[str] | None = None, states: Seq
     if search:
         df = df.filter(F.lower(F.col("claim_no")).contains(search.lower()))
     if flagged_only:
-        df = df.filter(F.coalesce(F.col("high_risk"), F.lit(False)) | F.coalesce(F.col("occupation_mismatch"), F.lit(False)))
+        df = df.filter(F.coalesce(F.col("high_risk"), F.lit(False))
+                       | F.coalesce(F.col("occupation_mismatch"), F.lit(False)))
     order = [*inbox_sort(sort_by), F.col("claim_no").asc()]
     cols = ["claim_no", "claim_type", "state", "risk_score", "occupation_mismatch", "days_in_stage", "event_date"]
     numbered = global_row_number(df.select(*cols), order, "_pos", total="_n")
@@ -256,7 +259,8 @@ def top_risk_claims(cases: DataFrame, k: int = 25) -> DataFrame:
     signals = compact_list(
         F.when(F.coalesce(F.col("early_claim_flag"), F.lit(False)), F.lit("early_claim")),
         F.when(F.coalesce(F.col("occupation_mismatch"), F.lit(False)), F.lit("occupation_mismatch")),
-        F.when(F.col("benefit_status").isNotNull() & (F.col("benefit_status") != "in_force"), F.lit("benefit_not_in_force")),
+        F.when(F.col("benefit_status").isNotNull() & (F.col("benefit_status") != "in_force"),
+               F.lit("benefit_not_in_force")),
         F.when(score >= 0.6, F.lit("high_risk")),
     )
     df = cases.select("claim_no", "claim_type", score.alias("risk_score"), signals.alias("signals"))
@@ -353,7 +357,8 @@ def uw_inbox(uw_cases: DataFrame, k: int = 60) -> DataFrame:
     Case rows can repeat exactly (duplicated tasks), so the order ends with every column.
     """
     df = uw_cases.select(*UW_INBOX_COLUMNS)
-    rest = [F.col(c).asc_nulls_first() for c in UW_INBOX_COLUMNS if c not in ("ntu_propensity", "sum_at_risk", "policy_no")]
+    rest = [F.col(c).asc_nulls_first() for c in UW_INBOX_COLUMNS
+            if c not in ("ntu_propensity", "sum_at_risk", "policy_no")]
     return ranked(df, uw_queue_order() + rest, k)
 
 
@@ -454,7 +459,8 @@ def broker_claim_concentration(cases: DataFrame) -> DataFrame:
     total = F.sum("n_claims").over(Window.partitionBy())
     return agg.select(
         "broker", "n_claims", "n_early_claims",
-        F.try_divide(F.col("n_early_claims").cast("double"), F.col("n_claims").cast("double")).alias("early_claim_rate"),
+        F.try_divide(F.col("n_early_claims").cast("double"), F.col("n_claims").cast("double"))
+        .alias("early_claim_rate"),
         "total_sum_assured", pct(F.col("n_claims"), total, 2).alias("pct_of_claims"),
     ).orderBy(F.col("n_claims").desc(), F.col("broker").asc_nulls_last())
 

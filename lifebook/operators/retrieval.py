@@ -62,7 +62,8 @@ def note_chunks(uw_case_note: DataFrame) -> DataFrame:
 
     Numbering is range-partitioned, so a policy with very many notes is spread over tasks.
     """
-    order = [F.col("note_ts").asc_nulls_first(), F.col("author").asc_nulls_first(), F.col("note_text").asc_nulls_first()]
+    order = [F.col("note_ts").asc_nulls_first(), F.col("author").asc_nulls_first(),
+             F.col("note_text").asc_nulls_first()]
     notes = uw_case_note.filter(F.col("policy_no").isNotNull() & F.col("note_text").isNotNull()).select(
         "policy_no", "note_ts", "author", "note_text")
     numbered = row_number_within(notes, "policy_no", order, "_n")
@@ -104,7 +105,8 @@ def refresh_embeddings(embedded: DataFrame, chunks: DataFrame, key: str = "doc_i
         .otherwise("kept")
     )
     tagged = j.withColumn("action", status)
-    kept = tagged.filter(F.col("action") == "kept").withColumn("embedding", F.col("_old_vec")).drop("_old_text", "_old_vec")
+    kept = (tagged.filter(F.col("action") == "kept").withColumn("embedding", F.col("_old_vec"))
+            .drop("_old_text", "_old_vec"))
     fresh = embed_chunks(tagged.filter(F.col("action") != "kept").drop("_old_text", "_old_vec"), dim=dim)
     cols = chunks.columns + ["embedding", "action"]
     return kept.select(*cols).unionByName(fresh.select(*cols))
@@ -160,7 +162,8 @@ def _blocked_topk_fn(k: int, qkey: str, dkey: str, meta: list[str], exclude: tup
     return run
 
 
-def block_grid(n_queries: int, n_index: int, tasks: int, query_block_rows: int, index_block_rows: int) -> tuple[int, int]:
+def block_grid(n_queries: int, n_index: int, tasks: int, query_block_rows: int,
+               index_block_rows: int) -> tuple[int, int]:
     """(query blocks, index blocks) for about `tasks` block pairs, within the block size limits.
 
     Shipping cost is queries x index blocks + index rows x query blocks, smallest when the
@@ -271,7 +274,8 @@ def similar_claim_query(cases: DataFrame) -> Column:
     """'<type> claim occupation <occupation> <outstanding codes>', cleaned for search."""
     raw = F.concat(
         F.coalesce(F.col("claim_type"), F.lit("")), F.lit(" claim occupation "),
-        F.coalesce(F.col("occupation_at_claim"), F.lit("")), F.lit(" "), F.coalesce(F.col("outstanding_codes"), F.lit("")),
+        F.coalesce(F.col("occupation_at_claim"), F.lit("")), F.lit(" "),
+        F.coalesce(F.col("outstanding_codes"), F.lit("")),
     )
     return clean_query(raw)
 
@@ -291,7 +295,8 @@ def similar_claims(cases: DataFrame, embedded: DataFrame, fetch: int = 5, keep:
     others = j.filter(F.col("similar_claim_no").isNotNull() & (F.col("similar_claim_no") != F.col("claim_no")))
     w = Window.partitionBy("claim_no").orderBy(F.col("rank").asc())
     kept = others.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= keep)
-    return kept.select("claim_no", F.col("_r").cast("int").alias("rank"), "doc_id", "similar_claim_no", "doc_type", "score")
+    return kept.select("claim_no", F.col("_r").cast("int").alias("rank"), "doc_id", "similar_claim_no", "doc_type",
+                       "score")
 
 
 QUERY_CHARS = 200
@@ -314,7 +319,8 @@ def similar_uw_cases(uw_case_note: DataFrame, embedded_notes: DataFrame, fetch:
             F.sort_array(F.collect_list(F.struct("note_ts", "author", "note_text"))), lambda x: x["note_text"]
         )).alias("_notes")
     )
-    asks = joined.select("policy_no", clean_query(F.col("_notes")).alias("query_text")).filter(F.col("query_text") != "")
+    asks = joined.select("policy_no", clean_query(F.col("_notes")).alias("query_text")).filter(
+        F.col("query_text") != "")
     distinct = asks.select("query_text").distinct().withColumn("query_id", F.sha2("query_text", 256))
     hits = search(distinct, embedded_notes, fetch, ["policy_no"], dkey="chunk_id").withColumnRenamed(
         "policy_no", "similar_policy_no")
@@ -350,8 +356,8 @@ def search_restricted(queries: DataFrame, embedded: DataFrame, on: str, k: int =
     qv = embed_texts(queries.select("query_id", "query_text"), "query_id", "query_text").withColumnRenamed(
         "embedding", "_qvec").join(queries.select("query_id", on), "query_id")
     pairs = qv.join(embedded.select(on, dkey, *meta, "embedding"), on)
-    score = F.aggregate(F.zip_with(F.col("embedding"), F.col("_qvec"), lambda a, b: a.cast("double") * b.cast("double")),
-                        F.lit(0.0), lambda acc, x: acc + x)
+    products = F.zip_with(F.col("embedding"), F.col("_qvec"), lambda a, b: a.cast("double") * b.cast("double"))
+    score = F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
     scored = pairs.select("query_id", on, dkey, *meta, score.alias("score"))
     w = Window.partitionBy("query_id").orderBy(*rank_order("score", dkey))
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(

@@ -42,7 +42,8 @@ def claim_template_text() -> Column:
         " ",
         F.concat(F.col("claim_no"), F.lit(": "), F.initcap(F.regexp_replace(_text(F.col("claim_type")), "_", " ")),
                  F.lit(" claim.")),
-        F.concat(F.lit("Benefit "), _text(F.col("benefit_type")), F.lit(" with sum assured "), _rand(F.col("sum_assured")),
+        F.concat(F.lit("Benefit "), _text(F.col("benefit_type")), F.lit(" with sum assured "),
+                 _rand(F.col("sum_assured")),
                  F.lit(" (benefit status "), _text(F.col("benefit_status")), F.lit("); policy status "),
                  _text(F.col("policy_status")), F.lit(".")),
         F.concat(F.lit("Requirements received "), F.col("reqs_received").cast("string"), F.lit(" of "),
@@ -83,7 +84,8 @@ def claim_synopsis(cases: DataFrame, triage: DataFrame, similar: DataFrame | Non
         text = F.when(has, F.col("reply")).otherwise(text)
         rec = F.when(has, F.col("_reply_rec")).otherwise(rec)
         source = F.when(has, F.lit("model")).otherwise(source)
-    citations = F.when(F.size(sims) > 0, F.concat(F.col("citations"), string_list(["VS:docs"]))).otherwise(F.col("citations"))
+    citations = F.when(F.size(sims) > 0, F.concat(F.col("citations"), string_list(["VS:docs"]))).otherwise(
+        F.col("citations"))
     return j.select(
         "claim_no", text.alias("synopsis_text"), "discrepancies", rec.alias("recommendation"),
         citations.alias("citations"), sims.alias("similar_cases"), source.alias("source"),
@@ -92,12 +94,13 @@ def claim_synopsis(cases: DataFrame, triage: DataFrame, similar: DataFrame | Non
 
 def uw_template_text() -> Column:
     """A plain-English summary of one underwriting case."""
+    smoking = (F.when(F.col("smoker_flag"), F.lit("smoker")).when(~F.col("smoker_flag"), F.lit("non-smoker"))
+               .otherwise(F.lit("smoking status unknown")))
     return F.concat_ws(
         " ",
         F.concat(F.col("policy_no"), F.lit(": "), F.initcap(_text(F.col("benefit_type"))), F.lit(" new business.")),
-        F.concat(F.lit("Life aged "), _text(F.col("age")), F.lit(", occupation class "), _text(F.col("occupation_class")),
-                 F.lit(", "), F.when(F.col("smoker_flag"), F.lit("smoker")).when(~F.col("smoker_flag"), F.lit("non-smoker"))
-                 .otherwise(F.lit("smoking status unknown")), F.lit(".")),
+        F.concat(F.lit("Life aged "), _text(F.col("age")), F.lit(", occupation class "),
+                 _text(F.col("occupation_class")), F.lit(", "), smoking, F.lit(".")),
         F.concat(F.lit("Sum at risk "), _rand(F.col("sum_at_risk")), F.lit(" on a "),
                  F.regexp_replace(_text(F.col("journey_type")), "_", " "), F.lit(" journey.")),
         F.concat(F.lit("Requirements returned "), F.col("reqs_returned").cast("string"), F.lit(" of "),
@@ -127,7 +130,8 @@ def uw_synopsis(uw_cases: DataFrame, triage: DataFrame, similar: DataFrame | Non
         j = j.join(replies.select("policy_no", "reply"), "policy_no", "left")
         text = F.when(F.col("reply").isNotNull(), F.col("reply")).otherwise(text)
         source = F.when(F.col("reply").isNotNull(), F.lit("model")).otherwise(source)
-    citations = F.when(F.size(sims) > 0, F.concat(F.col("citations"), string_list(["VS:notes"]))).otherwise(F.col("citations"))
+    citations = F.when(F.size(sims) > 0, F.concat(F.col("citations"), string_list(["VS:notes"]))).otherwise(
+        F.col("citations"))
     return j.select(
         "policy_no", text.alias("synopsis_text"), "flags", "recommendation", citations.alias("citations"),
         sims.alias("similar_cases"), source.alias("source"),

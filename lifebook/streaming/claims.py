@@ -174,7 +174,8 @@ def _sla_rows(batch: DataFrame) -> DataFrame:
     known = batch.filter(F.col("pref").isNotNull())
     times = known.select(
         "claim_no", F.col("pref.claim_type").alias("claim_type"), F.col("pref.assessor").alias("assessor"),
-        F.when(F.col("lodge_untimed") > 0, F.lit(None)).otherwise(F.col("lodge_min")).cast("timestamp").alias("lodge_ts"),
+        F.when(F.col("lodge_untimed") > 0, F.lit(None)).otherwise(F.col("lodge_min")).cast("timestamp")
+        .alias("lodge_ts"),
         F.when(F.col("decided_untimed") > 0, F.lit(None)).otherwise(F.col("decided_min")).cast("timestamp")
         .alias("decided_ts"),
     )
