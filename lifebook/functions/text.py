@@ -18,6 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DIM = 256
+# Documents vectorised together; bounds the token lists held at once for long texts.
+CHUNK_DOCS = 500
 # Runs of Unicode letters and digits (a word character that is not an underscore).
 _TOKEN = re.compile(r"[^\W_]+")
 
@@ -86,7 +88,9 @@ def embed_partitions(text_col: str, out_col: str = "embedding", dim: int = DIM):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tf = HashedTF(dim)
         for pdf in batches:
-            yield _with_vectors(pdf, tf.vectors(pdf[text_col]), out_col)
+            for lo in range(0, len(pdf), CHUNK_DOCS):
+                part = pdf.iloc[lo:lo + CHUNK_DOCS]
+                yield _with_vectors(part, tf.vectors(part[text_col]), out_col)
 
     return run
 
