@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 DIM = 256
 # Documents vectorised together; bounds the token lists held at once for long texts.
 CHUNK_DOCS = 500
+# Token buckets remembered per task; the cache is cleared beyond this many tokens.
+MEMO_LIMIT = 1_000_000
 # Runs of Unicode letters and digits (a word character that is not an underscore).
 _TOKEN = re.compile(r"[^\W_]+")
 
@@ -51,6 +53,8 @@ class HashedTF:
         if not flat:
             return [None] * len(toks)
         codes, uniques = pd.factorize(pd.Series(flat, dtype=object), sort=False)
+        if len(self._memo) > MEMO_LIMIT:
+            self._memo.clear()
         memo = self._memo
         ubuckets = np.empty(len(uniques), dtype=np.int64)
         for i, w in enumerate(uniques):
