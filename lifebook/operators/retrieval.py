@@ -186,7 +186,7 @@ def _frame(columns: dict[str, list], scores: list[float]) -> pd.DataFrame:
 
 def top_k_similar(queries: DataFrame, index: DataFrame, k: int, qkey: str = "query_id", dkey: str = "doc_id",
                   meta: list[str] | None = None, tasks: int | None = None, query_block_rows: int = 50_000,
-                  index_block_rows: int = 200_000, exclude: tuple[str, str] | None = None) -> DataFrame:
+                  index_block_rows: int = 100_000, exclude: tuple[str, str] | None = None) -> DataFrame:
     """Exact best-k index rows per query by dot product: (qkey, dkey, *meta, score, rank).
 
     `queries` has (qkey, embedding); `index` has (dkey, *meta, embedding).  Both are
