@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("out_dir", nargs="?")
     parser.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
     parser.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
+    parser.add_argument("--as-of", default=None, help="report date YYYY-MM-DD (default 2026-07-20)")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -54,6 +55,8 @@ def main(argv: list[str] | None = None) -> int:
 
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(args.master, app_name=f"lifebook-{args.job}", **conf)
+    if args.as_of:
+        spark.conf.set("lifebook.as_of", args.as_of)
     folder = tables.publish(available[args.job](spark, args.raw_dir), args.out_dir, args.job)
     print(folder)
     return 0

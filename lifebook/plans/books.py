@@ -18,15 +18,22 @@ from lifebook.sources import tables
 from lifebook.sources.raw import RawTables
 
 DEFAULT_AS_OF = "2026-07-20"
+# Session setting that overrides the report date of the ready-made jobs.
+AS_OF_SETTING = "lifebook.as_of"
+
+
+def report_date(spark: SparkSession) -> str:
+    """The report date: the session's `lifebook.as_of` if set, else the default."""
+    return spark.conf.get(AS_OF_SETTING, None) or DEFAULT_AS_OF
 
 
 class _Book:
     """Conformed tables either computed from raw tables or read from a stored silver layer."""
 
-    def __init__(self, spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, silver: str | None = None):
+    def __init__(self, spark: SparkSession, base: str, as_of=None, silver: str | None = None):
         self.spark = spark
         self.raw = RawTables(spark, base)
-        self.as_of = as_of
+        self.as_of = as_of or report_date(spark)
         self.silver = silver
 
     def _conformed(self, name: str, conform) -> DataFrame:

@@ -15,10 +15,10 @@ from lifebook.operators import documents as T
 from lifebook.operators import metrics as M
 from lifebook.operators import reports as A
 from lifebook.operators import rules as R
-from lifebook.plans.books import DEFAULT_AS_OF, ClaimsBook
+from lifebook.plans.books import ClaimsBook
 
 
-def _book(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> ClaimsBook:
+def _book(spark: SparkSession, path: str, as_of=None) -> ClaimsBook:
     return ClaimsBook(spark, path, as_of)
 
 

@@ -15,7 +15,7 @@ from lifebook.operators import reports as A
 from lifebook.operators import rules as R
 from lifebook.plans import claims as PC
 from lifebook.plans import underwriting as PU
-from lifebook.plans.books import DEFAULT_AS_OF
+from lifebook.plans.books import DEFAULT_AS_OF, report_date
 from lifebook.schemas import CLAIM_TABLES, UW_TABLES
 from lifebook.session import work_dir
 from lifebook.sources import landing
@@ -81,15 +81,17 @@ def uw_gold(as_of=DEFAULT_AS_OF) -> dict:
     }
 
 
-def publish_claim_layers(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def publish_claim_layers(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     """Land the claims tables, store silver and expose the claims serving views by name."""
+    as_of = as_of or report_date(spark)
     bronze = work_dir(spark, "bronze-claims")
     landing.land_tables(spark, path, bronze, CLAIM_TABLES)
     return landing.publish_layers(spark, bronze, work_dir(spark, "silver-claims"), CLAIM_SILVER, claim_gold(as_of))
 
 
-def publish_uw_layers(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def publish_uw_layers(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     """Land the underwriting tables, store silver and expose the underwriting serving views by name."""
+    as_of = as_of or report_date(spark)
     bronze = work_dir(spark, "bronze-uw")
     landing.land_tables(spark, path, bronze, UW_TABLES)
     return landing.publish_layers(spark, bronze, work_dir(spark, "silver-uw"), UW_SILVER, uw_gold(as_of))

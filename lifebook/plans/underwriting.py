@@ -9,10 +9,10 @@ from lifebook.operators import conform as K
 from lifebook.operators import documents as T
 from lifebook.operators import metrics as M
 from lifebook.operators import reports as A
-from lifebook.plans.books import DEFAULT_AS_OF, UnderwritingBook
+from lifebook.plans.books import UnderwritingBook
 
 
-def _book(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> UnderwritingBook:
+def _book(spark: SparkSession, path: str, as_of=None) -> UnderwritingBook:
     return UnderwritingBook(spark, path, as_of)
 
 
