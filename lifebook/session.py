@@ -7,7 +7,6 @@ splits skewed partitions of sort-merge joins (a hot policy or broker).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,12 +36,14 @@ def build_session(master: str | None = None, app_name: str = "lifebook", **conf:
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    On a cluster the deployment sets it to shared storage.  Only when it is unset (a local
-    session, as in tests) is a fresh local folder created and set.
+    On a cluster the deployment must set it to storage that every executor reaches.  Only a
+    local session, whose executors are threads of one process, gets a fresh local folder.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="lifebook-")
         spark.conf.set("spark.checkpoint.dir", base)
     if not sc.getCheckpointDir():
@@ -51,8 +52,8 @@ def checkpoint_base(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the shared checkpoint folder for one run of a job."""
-    path = f"{checkpoint_base(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A new, unique folder path under the shared checkpoint folder for one run of a job.
+
+    Nothing is created here: Spark's writers make the folder on whatever storage it names.
+    """
+    return f"{checkpoint_base(spark)}/{name}-{uuid.uuid4().hex[:12]}"
