@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifebook.llm import sentencepieces, token_files
+from lifebook.llm import language_id, line_dedup, sentencepieces, token_files
 from lifebook.session import work_dir
 
 
@@ -15,6 +15,11 @@ def read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{table}.parquet")
 
 
+def held_out() -> Column:
+    """Whether a document is kept from all training: a third of them, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def token_ids(spark: SparkSession, path: str) -> DataFrame:
     """Token ids of every document, written to bit-packed files and read back: place, length and checksum."""
     folder = work_dir(spark, "token-files")
@@ -31,3 +36,18 @@ def sentence_pieces(spark: SparkSession, path: str) -> DataFrame:
     decoded = sentencepieces.decode(encoded, model)
     return decoded.select(
         "doc_id", F.size("ids").alias("n_ids"), "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def shared_lines_dropped(spark: SparkSession, path: str) -> DataFrame:
+    """Line counts of every document and a digest of what is left without lines that 10 documents share."""
+    kept = line_dedup.drop_shared_lines(read(spark, path, "documents").select("doc_id", "text"), min_docs=10)
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def languages(spark: SparkSession, path: str) -> DataFrame:
+    """The language of every document, learnt from the labelled ones that are not held out."""
+    docs = read(spark, path, "documents")
+    known = language_id.learn_dictionaries(docs.filter(~held_out()))
+    found = language_id.identify(docs.select("doc_id", "text"), known)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted")
