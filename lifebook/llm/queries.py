@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifebook.llm import language_id, line_dedup, sentencepieces, token_files
+from lifebook.llm import decontaminate, language_id, line_dedup, sentencepieces, token_files
 from lifebook.session import work_dir
 
 
@@ -51,3 +51,8 @@ def languages(spark: SparkSession, path: str) -> DataFrame:
     known = language_id.learn_dictionaries(docs.filter(~held_out()))
     found = language_id.identify(docs.select("doc_id", "text"), known)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def benchmark_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """Every document that quotes a benchmark item, with the item and the changes in the closest passage."""
+    return decontaminate.find_quotes(read(spark, path, "documents"), read(spark, path, "benchmark"))
