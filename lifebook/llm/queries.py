@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifebook.llm import decontaminate, language_id, line_dedup, sentencepieces, token_files
+from lifebook.llm import decontaminate, language_id, line_dedup, quality, sentencepieces, token_files, toxicity
 from lifebook.session import work_dir
 
 
@@ -56,3 +56,21 @@ def languages(spark: SparkSession, path: str) -> DataFrame:
 def benchmark_quotes(spark: SparkSession, path: str) -> DataFrame:
     """Every document that quotes a benchmark item, with the item and the changes in the closest passage."""
     return decontaminate.find_quotes(read(spark, path, "documents"), read(spark, path, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, path: str) -> DataFrame:
+    """How likely each document is toxic, learnt from the labelled ones that are not held out."""
+    docs = read(spark, path, "documents").select("doc_id", "text")
+    model = toxicity.learn(docs, read(spark, path, "labels").filter(~held_out()))
+    return _judged(toxicity.score(docs, model), 0.7)
+
+
+def quality_scores(spark: SparkSession, path: str) -> DataFrame:
+    """How likely each document is of good quality, learnt from the labelled ones that are not held out."""
+    docs = read(spark, path, "documents").select("doc_id", "text")
+    model = quality.learn(docs, read(spark, path, "labels").filter(~held_out()))
+    return _judged(quality.score(docs, model), 0.5)
+
+
+def _judged(scored: DataFrame, least: float) -> DataFrame:
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
