@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifebook.llm import decontaminate, language_id, line_dedup, quality, sentencepieces, token_files, toxicity
+from lifebook.llm import (
+    decontaminate, embedding_dedup, language_id, line_dedup, quality, sentencepieces, token_files, toxicity,
+)
 from lifebook.session import work_dir
 
 
@@ -74,3 +76,8 @@ def quality_scores(spark: SparkSession, path: str) -> DataFrame:
 
 def _judged(scored: DataFrame, least: float) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def embedding_links(spark: SparkSession, path: str) -> DataFrame:
+    """Near-duplicate vectors with equal labels: number of links, component and which one to keep."""
+    return embedding_dedup.link(read(spark, path, "embeddings"), min_cosine=0.98)
