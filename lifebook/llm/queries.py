@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifebook.llm import (
-    decontaminate, embedding_dedup, language_id, line_dedup, quality, sentencepieces, token_files, toxicity,
+    decontaminate, embedding_dedup, language_id, line_dedup, ngram_join, quality, sentencepieces, token_files, toxicity,
 )
 from lifebook.session import work_dir
 
@@ -81,3 +81,8 @@ def _judged(scored: DataFrame, least: float) -> DataFrame:
 def embedding_links(spark: SparkSession, path: str) -> DataFrame:
     """Near-duplicate vectors with equal labels: number of links, component and which one to keep."""
     return embedding_dedup.link(read(spark, path, "embeddings"), min_cosine=0.98)
+
+
+def similar_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Groups of documents that share four fifths of their runs of five words."""
+    return ngram_join.group(read(spark, path, "documents"), percent=80)
