@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifebook.llm.textunits import string_array
+from lifebook.llm.textunits import small_batches, string_array
 
 Q = 8
 PASSAGE, STRIDE = 96, 48
@@ -178,7 +178,7 @@ def find_quotes(docs: DataFrame, benchmark: DataFrame, item: str = "item_id") ->
 
     def over(sent):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 found = find(string_array(batch.column("text")), sent.value)
                 rows = pa.array([f[0] for f in found], pa.int64())
                 yield pa.RecordBatch.from_arrays(
@@ -201,7 +201,7 @@ def remove_quoting(docs: DataFrame, benchmark: DataFrame, item: str = "item_id")
     """The documents that quote no benchmark item, unchanged."""
     def without(sent):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 keep = np.ones(batch.num_rows, bool)
                 keep[[f[0] for f in find(string_array(batch.column("text")), sent.value)]] = False
                 yield batch.filter(pa.array(keep))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from lifebook.llm.textunits import string_array
+from lifebook.llm.textunits import small_batches, string_array
 
 UNKNOWN = "und"
 DICTIONARY_BYTES = 32 * 1024
@@ -85,7 +85,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = Classifier(dictionaries)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [classifier.classify(t) for t in letters_only(string_array(batch.column("text"))).to_pylist()]
             new = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),
                    pa.array([f[2] >= min_margin and f[0] != UNKNOWN for f in found], pa.bool_())]

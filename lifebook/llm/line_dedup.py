@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lifebook.llm.textunits import string_array
+from lifebook.llm.textunits import small_batches, string_array
 from lifebook.session import checkpoint_base
 
 BLANK = " \t\n\x0b\x0c\r"
@@ -51,7 +51,7 @@ def _distinct_per_text(lines: pa.ListArray, hashes: np.ndarray) -> tuple[np.ndar
 def shared_lines(docs: DataFrame, min_docs: int) -> DataFrame:
     """Hashes of the lines found in at least `min_docs` documents, with that number."""
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             _, hashes = _distinct_per_text(*line_hashes(string_array(batch.column("text"))))
             yield pa.RecordBatch.from_arrays([pa.array(hashes)], ["line"])
 
@@ -74,7 +74,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, broadcast_lines: int
         np.sort(shared.toPandas()["line"].to_numpy(np.int64)) if few else np.zeros(0, np.int64))
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column("text")
             lines, hashes = line_hashes(string_array(texts))
             sizes = pc.list_value_length(lines).to_numpy(zero_copy_only=False)
@@ -101,7 +101,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, broadcast_lines: int
 def _with_shared(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """Add to each document the shared lines found under its doc_id, as hashes in `_shared`."""
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, hashes = _distinct_per_text(*line_hashes(string_array(batch.column("text"))))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows)), pa.array(hashes)], ["_doc", "line"])
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifebook.llm.components import connected_components
-from lifebook.llm.textunits import UnitEncoder, string_array
+from lifebook.llm.textunits import UnitEncoder, small_batches, string_array
 from lifebook.session import checkpoint_base
 
 WORDS = 5
@@ -67,7 +67,7 @@ def shingle_sets(texts: pa.StringArray, encoder: UnitEncoder) -> tuple[np.ndarra
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size, identity and band keys of each document's set."""
     encoder = word_encoder()
-    for batch in batches:
+    for batch in small_batches(batches):
         flat, ends = shingle_sets(string_array(batch.column("text")), encoder)
         sizes = np.diff(ends, prepend=0)
         full = np.flatnonzero(sizes)

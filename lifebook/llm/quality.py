@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from lifebook.llm.textunits import UnitEncoder, string_array
+from lifebook.llm.textunits import UnitEncoder, small_batches, string_array
 from lifebook.llm.training import collect_sample, descend, labelled_sample, sigmoid, split_words
 
 # Bounds of the labelled sample that the model is fitted on.
@@ -166,7 +166,7 @@ def score(docs: DataFrame, model: Model, into: str = "score") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         encoder = model.encoder()
-        for batch in batches:
+        for batch in small_batches(batches):
             pooled = model.pool(*encoder.encode(terms_apart(string_array(batch.column("text")))))
             found = sigmoid(model.logit(pooled) / model.temperature)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(found)], [*columns, into])

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from lifebook.llm.textunits import MARK, UnitEncoder, string_array
+from lifebook.llm.textunits import MARK, UnitEncoder, small_batches, string_array
 from lifebook.session import checkpoint_base
 
 SPACE = "▁"
@@ -275,7 +275,7 @@ def encode(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) ->
     def run(text_column: str, keep: list[str]):
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces, encoder = load_pieces(model_path), _encoder(model_path)
-            for batch in batches:
+            for batch in small_batches(batches, text_column):
                 units = pieces.split(string_array(batch.column(text_column)))
                 codes, ends = encoder.encode(units)
                 ids = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(codes))
@@ -305,7 +305,7 @@ def decode(encoded: DataFrame, model_path: str, into: str = "decoded") -> DataFr
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = pa.array(load_pieces(model_path).written, pa.binary())
-        for batch in batches:
+        for batch in (b.slice(lo, 500) for b in batches for lo in range(0, max(b.num_rows, 1), 500)):
             ids = batch.column("ids")
             flat = written.take(ids.flatten())
             sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)

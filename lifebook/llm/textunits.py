@@ -7,7 +7,7 @@ Arrow's vectorised kernels; a bounded cache carries results from batch to batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,21 @@ import pyarrow.compute as pc
 
 # Separates units inside a text while it is split; texts that hold it themselves are handled apart.
 MARK = "\x00"
+SLICE_BYTES = 8 << 20
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes of text, so that work on long texts stays small.
+
+    A text longer than that is a batch of its own.
+    """
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        part, lo = np.cumsum(lengths, dtype=np.int64) // size, 0
+        for hi in [*(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]:
+            if hi > lo or not batch.num_rows:
+                yield batch.slice(lo, hi - lo)
+            lo = hi
 
 
 def string_array(column) -> pa.StringArray:
@@ -31,7 +46,7 @@ class UnitEncoder:
     cached units; when it is reached, rarer units are simply encoded again in later batches.
     """
 
-    def __init__(self, encode_units: Callable[[list[str]], list], dtype=np.uint32, limit: int = 700_000):
+    def __init__(self, encode_units: Callable[[list[str]], list], dtype=np.uint32, limit: int = 500_000):
         self.encode_units, self.dtype, self.limit = encode_units, np.dtype(dtype), limit
         self._cache: dict[str, bytes] = {}
 

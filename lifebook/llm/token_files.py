@@ -23,6 +23,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lifebook.llm.textunits import MARK, UnitEncoder, string_array
+from lifebook.llm.textunits import MARK, UnitEncoder, small_batches, string_array
 
 # Unicode white space, as the tokenizer's split pattern understands it.
 SPACE = "\t-\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}"
@@ -70,7 +71,7 @@ def unpack(packed: bytes, width: int, start: int, count: int) -> np.ndarray:
 
 
 def split_before_spaces(texts: pa.StringArray) -> pa.ListArray:
-    """Cut each text where white space follows something else.
+    """Cut each text where white space follows something else, and between letters and most signs.
 
     A byte-level tokenizer's split pattern always cuts there, so the parts can be encoded on
     their own.
@@ -83,6 +84,8 @@ def split_before_spaces(texts: pa.StringArray) -> pa.ListArray:
     if pc.any(runs).as_py():
         slow = pc.replace_substring_regex(texts.filter(runs), f"([^{SPACE}])([{SPACE}])", "\\1" + MARK + "\\2")
         marked = pc.replace_with_mask(marked, runs, slow)
+    # Letters end a word at any sign but an apostrophe.
+    marked = pc.replace_substring_regex(marked, r"(\pL)([!-&(-/:-@\[-`{-~])", "\\1" + MARK + "\\2")
     return pc.split_pattern(marked, MARK)
 
 
@@ -103,6 +106,14 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> tuple[UnitEncoder, bool]:
+    """An encoder whose cache lives as long as the Python worker, and whether it takes single words."""
+    tokenizer = load_tokenizer(path)
+    encode = lambda units: [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+    return UnitEncoder(encode), _splits_at_spaces(tokenizer)
+
+
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int,
                       block_tokens: int = 1 << 20) -> None:
     """Encode `docs` (doc_id, text) and write blocks of at least `block_tokens` ids under `folder`.
@@ -113,9 +124,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     width = max(1, int(largest).bit_length())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        encoder = UnitEncoder(lambda units: [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)])
-        whole = not _splits_at_spaces(tokenizer)
+        encoder, by_word = _encoder(tokenizer_path)
         shard, first = TaskContext.get().partitionId(), 0
         ids, lengths, tokens, held = [], [], [], 0
 
@@ -127,9 +136,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                 "packed": pa.array([pack(np.concatenate(tokens), width)], pa.binary()),
             })
 
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = string_array(batch.column("text"))
-            units = pa.array([[t] for t in texts.to_pylist()]) if whole else split_before_spaces(texts)
+            units = split_before_spaces(texts) if by_word else pa.array([[t] for t in texts.to_pylist()])
             codes, ends = encoder.encode(units)
             for doc_id, lo, hi in zip(batch.column("doc_id").to_pylist(), [0, *ends[:-1]], ends):
                 ids.append(doc_id)

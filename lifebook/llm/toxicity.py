@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lifebook.llm.language_id import letters_only
-from lifebook.llm.textunits import UnitEncoder, string_array
+from lifebook.llm.textunits import UnitEncoder, small_batches, string_array
 from lifebook.llm.training import collect_sample, descend, labelled_sample, sigmoid, split_words
 
 HASH_BITS = 20
@@ -103,7 +103,7 @@ def score(docs: DataFrame, model: Machine, into: str = "score") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = hashed_terms()
-        for batch in batches:
+        for batch in small_batches(batches):
             found = sent.value.score(*encoder.encode(split_words(letters_only(string_array(batch.column("text"))))))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(found)], [*columns, into])
 
