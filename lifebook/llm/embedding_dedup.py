@@ -35,7 +35,7 @@ def quantise(sample: np.ndarray, bits: int, rounds: int = 30) -> tuple[np.ndarra
     """(mean, projection) of a code with at least `bits` bits: repeated rotations of the principal axes."""
     dim = sample.shape[1]
     mean = sample.mean(axis=0) if len(sample) else np.zeros(dim)
-    axes = np.linalg.svd(sample - mean, full_matrices=True)[2].T if 0 < len(sample) else np.eye(dim)
+    axes = np.linalg.eigh((sample - mean).T @ (sample - mean))[1]
     points, parts = (sample - mean) @ axes, []
     for seed in range(-(-bits // dim)):
         rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(dim, dim)))[0]
