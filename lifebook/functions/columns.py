@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lifebook.session import checkpoint_base
+
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -79,47 +81,37 @@ def compact_list(*items: Column) -> Column:
     return F.filter(F.array(*items), lambda x: x.isNotNull())
 
 
+def _in_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Rows sorted over all partitions and stored, with their position from 0 in `_at`; `_rows` is their number.
+
+    The rows are dealt out in ranges once.  Positions and range sizes both come from the stored rows,
+    so they belong together; only one small row per range is broadcast.
+    """
+    checkpoint_base(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stored = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(
+        "_id", F.monotonically_increasing_id()).checkpoint()
+    # The upper bits of the id are the partition, the lower 33 the row in it.
+    stored = stored.withColumn("_range", F.shiftright("_id", 33)).withColumn("_id", F.col("_id").bitwiseAND((1 << 33) - 1))
+    sizes = stored.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    starts = sizes.select("_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_start"),
+                          F.sum("_size").over(Window.partitionBy()).alias("_rows"))
+    return stored.join(F.broadcast(starts), "_range").select(*df.columns, (F.col("_start") + F.col("_id")).alias("_at"), "_rows")
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_no",
                       total: str | None = None) -> DataFrame:
     """Number every row 1..n in `order` (a total order) without funnelling rows through one task.
 
-    Rows are range-partitioned on the order, numbered within their range, and shifted by
-    the sizes of the ranges before them.  Only one count per range (a handful of rows) is
-    brought together and broadcast.  With `total`, the row count n is added as a column.
+    With `total`, the row count n is added as a column.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    )
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy()).alias("_total"),
-    )
-    out = local.join(F.broadcast(offsets), "_range")
-    cols = [(F.col("_offset") + F.col("_local")).cast("bigint").alias(name), *df.columns]
-    if total:
-        cols.append(F.col("_total").cast("bigint").alias(total))
-    return out.select(*cols)
+    more = [F.col("_rows").cast("bigint").alias(total)] if total else []
+    return _in_order(df, order).select((F.col("_at") + 1).cast("bigint").alias(name), *df.columns, *more)
 
 
 def row_number_within(df: DataFrame, key: str, order: Sequence[Column], name: str = "row_no") -> DataFrame:
-    """Number rows 1.. within each `key` in `order`, even when one key holds most rows.
-
-    Like `global_row_number`, but ranges are cut on (key, order): a hot key may span many
-    ranges, each numbered locally and shifted by that key's rows in earlier ranges.
-    """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    full = [F.col(key).asc_nulls_first(), *order]
-    ranged = df.repartitionByRange(n, *full).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range", key).orderBy(*order)))
-    sizes = ranged.groupBy("_range", key).agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_range", key,
-        (F.sum("_size").over(Window.partitionBy(key).orderBy("_range")) - F.col("_size")).alias("_offset"),
-    )
-    out = local.join(offsets, ["_range", key])
-    return out.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name))
+    """Number rows 1.. within each `key` in `order`, even when one key holds most rows."""
+    placed = _in_order(df, [F.col(key).asc_nulls_first(), *order])
+    first = placed.groupBy(F.col(key).alias("_key")).agg(F.min("_at").alias("_first"))
+    joined = placed.join(first, placed[key].eqNullSafe(first["_key"]))
+    return joined.select(*df.columns, (F.col("_at") - F.col("_first") + 1).cast("int").alias(name))

@@ -107,6 +107,12 @@ def conform_document(raw: DataFrame) -> DataFrame:
     return keep_one(df, ["doc_id"], [F.col("claim_no").asc_nulls_first()])
 
 
+def document_owners(raw: DataFrame) -> DataFrame:
+    """(doc_id, claim_no) of `conform_document`, without reading any text."""
+    lowest = F.when(F.count_if(F.col("claim_no").isNull()) == 0, F.min("claim_no"))
+    return raw.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(lowest.alias("claim_no"))
+
+
 def conform_email(raw: DataFrame) -> DataFrame:
     """One row per email: latest sent time, NULLs last."""
     df = _typed(raw, "email").filter(F.col("email_id").isNotNull())

@@ -250,7 +250,7 @@ def inbox_page(inbox: DataFrame, types: Sequence[str] | None = None, states: Seq
     page_rows = numbered.filter((F.col("_pos") > served * size) & (F.col("_pos") <= (served + 1) * size))
     return page_rows.select(
         (F.col("_pos") - served * size).cast("int").alias("page_pos"), *cols
-    ).coalesce(1).sortWithinPartitions("page_pos")
+    ).orderBy("page_pos")
 
 
 def top_risk_claims(cases: DataFrame, k: int = 25) -> DataFrame:
@@ -364,14 +364,18 @@ def uw_inbox(uw_cases: DataFrame, k: int = 60) -> DataFrame:
 
 def uw_at_risk(uw_cases: DataFrame, min_days: int = 7, k: int | None = None) -> DataFrame:
     """Open cases with requirements outstanding for `min_days` or more; all rows unless `k`."""
-    df = uw_cases.filter(
+    out = uw_at_risk_rows(uw_cases, min_days).orderBy(*uw_queue_order())
+    return out.limit(k) if k is not None else out
+
+
+def uw_at_risk_rows(uw_cases: DataFrame, min_days: int = 7) -> DataFrame:
+    """The rows of `uw_at_risk` in no order."""
+    return uw_cases.filter(
         (F.col("task_status") == "open") & (F.col("reqs_outstanding") > 0) & (F.col("days_req_outstanding") >= min_days)
     ).select(
         "policy_no", "benefit_type", "sar_band", "sum_at_risk", "journey_type", "underwriter", "reqs_outstanding",
         "days_req_outstanding", "ntu_propensity",
     )
-    out = df.orderBy(*uw_queue_order())
-    return out.limit(k) if k is not None else out
 
 
 def uw_stale_cases(uw_cases: DataFrame, days: int = 14) -> DataFrame:

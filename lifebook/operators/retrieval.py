@@ -38,23 +38,10 @@ def document_chunks(document: DataFrame) -> DataFrame:
         "parsed_text", "chunk_text").select(*CHUNK_COLUMNS)
 
 
-# Columns tried, in order, for an email's text and id.
-EMAIL_TEXT_COLUMNS = ("body", "parsed_text", "email_body", "content")
-EMAIL_ID_COLUMNS = ("email_id", "id", "doc_id")
-
-
-def email_chunks(email: DataFrame | None) -> DataFrame | None:
-    """Emails as chunks with doc_type 'email'; None when the table or its columns are missing."""
-    if email is None:
-        return None
-    text = next((c for c in EMAIL_TEXT_COLUMNS if c in email.columns), None)
-    key = next((c for c in EMAIL_ID_COLUMNS if c in email.columns), None)
-    if text is None or key is None or "claim_no" not in email.columns:
-        return None
-    return email.filter(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(key).cast("string").alias("doc_id"), "claim_no", F.lit("email").alias("doc_type"),
-        F.col(text).alias("chunk_text"),
-    )
+def email_chunks(email: DataFrame) -> DataFrame:
+    """Conformed emails with a text as chunks with doc_type 'email'."""
+    return email.filter(F.col("email_id").isNotNull() & F.col("body").isNotNull()).select(
+        F.col("email_id").alias("doc_id"), "claim_no", F.lit("email").alias("doc_type"), F.col("body").alias("chunk_text"))
 
 
 def note_chunks(uw_case_note: DataFrame) -> DataFrame:
@@ -199,11 +186,11 @@ def top_k_similar(queries: DataFrame, index: DataFrame, k: int, qkey: str = "que
     spark = index.sparkSession
     meta = list(meta or [])
     checkpoint_base(spark)
+    extra = [exclude[1]] if exclude and exclude[1] not in meta and exclude[1] != dkey else []
     queries = queries.checkpoint()
-    index = index.checkpoint()
+    index = index.select(dkey, *meta, *extra, "embedding").checkpoint()
     nq, nd = block_grid(queries.count(), index.count(), tasks or int(spark.conf.get("spark.sql.shuffle.partitions")),
                         query_block_rows, index_block_rows)
-    extra = [exclude[1]] if exclude and exclude[1] not in meta and exclude[1] != dkey else []
     # Block keys are ints on both sides (cogroup pairs keys by value and type); each side
     # names them differently since both may come from the same DataFrame.
     d = index.select(dkey, *meta, *extra, F.col("embedding").alias("_dvec")).select(
@@ -241,7 +228,8 @@ def search_documents(queries: DataFrame, embedded: DataFrame, k: int = 5) -> Dat
 
 def search_notes(queries: DataFrame, embedded_notes: DataFrame, k: int = 5) -> DataFrame:
     """Best k note chunks per query: query_id, rank, chunk_id, policy_no, chunk_text, score."""
-    hits = search(queries, embedded_notes, k, ["policy_no", "chunk_text"], dkey="chunk_id")
+    hits = search(queries, embedded_notes, k, ["policy_no"], dkey="chunk_id").join(
+        embedded_notes.select("chunk_id", "chunk_text"), "chunk_id")
     return hits.select("query_id", "rank", "chunk_id", "policy_no", "chunk_text", "score")
 
 
@@ -299,36 +287,21 @@ def similar_claims(cases: DataFrame, embedded: DataFrame, fetch: int = 5, keep:
                        "score")
 
 
-QUERY_CHARS = 200
-
+def similar_uw_cases(embedded_notes: DataFrame, keep: int = 3) -> DataFrame:
+    """Per case with notes: the `keep` other cases whose notes, all of them, read most alike.
 
-def similar_uw_cases(uw_case_note: DataFrame, embedded_notes: DataFrame, fetch: int = 5, keep: int = 3) -> DataFrame:
-    """Per case: up to `keep` note chunks of other cases among the best `fetch` for its notes.
-
-    The query is the case's notes joined in time order and cleaned; an empty query gives nothing.
-    Cleaning keeps the first `QUERY_CHARS` characters and every note adds at least one, so
-    only a case's first `QUERY_CHARS` notes can reach the query; a partial per-partition
-    limit keeps that bound before the shuffle however many notes one case has.
+    A case is the direction of the sum of its notes' vectors, so every note counts the same and no
+    case's texts have to be brought together.
     """
-    notes = uw_case_note.filter(F.col("policy_no").isNotNull() & F.col("note_text").isNotNull())
-    w = Window.partitionBy("policy_no").orderBy(
-        F.col("note_ts").asc_nulls_first(), F.col("author").asc_nulls_first(), F.col("note_text").asc_nulls_first())
-    notes = notes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= QUERY_CHARS).drop("_r")
-    joined = notes.groupBy("policy_no").agg(
-        F.concat_ws(" ", F.transform(
-            F.sort_array(F.collect_list(F.struct("note_ts", "author", "note_text"))), lambda x: x["note_text"]
-        )).alias("_notes")
-    )
-    asks = joined.select("policy_no", clean_query(F.col("_notes")).alias("query_text")).filter(
-        F.col("query_text") != "")
-    distinct = asks.select("query_text").distinct().withColumn("query_id", F.sha2("query_text", 256))
-    hits = search(distinct, embedded_notes, fetch, ["policy_no"], dkey="chunk_id").withColumnRenamed(
-        "policy_no", "similar_policy_no")
-    j = asks.withColumn("query_id", F.sha2("query_text", 256)).join(hits, "query_id")
-    others = j.filter(F.col("similar_policy_no") != F.col("policy_no"))
-    w = Window.partitionBy("policy_no").orderBy(F.col("rank").asc())
-    kept = others.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= keep)
-    return kept.select("policy_no", F.col("_r").cast("int").alias("rank"), "chunk_id", "similar_policy_no", "score")
+    sums = embedded_notes.groupBy("policy_no").agg(*[F.sum(F.col("embedding")[i].cast("double")).alias(f"_{i}") for i in range(DIM)])
+    total = F.array(*[F.col(f"_{i}") for i in range(DIM)])
+    length = F.sqrt(F.aggregate(total, F.lit(0.0), lambda acc, x: acc + x * x))
+    cases = sums.select("policy_no", total.alias("_sum"), length.alias("_length")).select(
+        "policy_no", F.transform("_sum", lambda x: (x / F.col("_length")).cast("float")).alias("embedding"))
+    others = cases.withColumnRenamed("policy_no", "similar_policy_no")
+    hits = top_k_similar(cases.withColumn("_own", F.col("policy_no")), others, keep, "policy_no", "similar_policy_no",
+                         exclude=("_own", "similar_policy_no"))
+    return hits.select("policy_no", "rank", "similar_policy_no", "score")
 
 
 def approx_similar_documents(embedded: DataFrame, k: int = 3, min_score: float = 0.5) -> DataFrame:

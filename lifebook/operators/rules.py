@@ -141,7 +141,12 @@ def claimability_of(cases: DataFrame, rules: DataFrame, requirement: DataFrame,
 
 
 def claims_at_risk(claim: DataFrame, requirement: DataFrame, as_of, min_days: int = 7) -> DataFrame:
-    """Pre-lodge claims older than `min_days` with their drop-off propensity, highest first.
+    """Pre-lodge claims older than `min_days` with their drop-off propensity, highest first."""
+    return at_risk_rows(claim, requirement, as_of, min_days).orderBy(F.col("drop_off_propensity").desc(), F.col("claim_no").asc())
+
+
+def at_risk_rows(claim: DataFrame, requirement: DataFrame, as_of, min_days: int = 7) -> DataFrame:
+    """The rows of `claims_at_risk` in no order.
 
     propensity = 0.6*min(d/60,1) + 0.4*min(n/5,1) = (min(d,60) + 8*min(n,5)) / 100, which is
     exact in decimal and needs no further rounding at 3 places.
@@ -160,7 +165,7 @@ def claims_at_risk(claim: DataFrame, requirement: DataFrame, as_of, min_days: in
     return j.select(
         "claim_no", "policy_no", "claim_type", "event_date", "days_outstanding",
         n.alias("n_outstanding_reqs"), prop.alias("drop_off_propensity"),
-    ).orderBy(F.col("drop_off_propensity").desc(), F.col("claim_no").asc())
+    )
 
 
 def claim_triage(cases: DataFrame, high_risk: float = 0.6) -> DataFrame:

@@ -33,29 +33,29 @@ def _similar_list(similar: DataFrame | None, key: str, other: str) -> DataFrame
     )
 
 
+def _fact(label: str, *values: Column) -> Column:
+    """'label: a, b' from the values that are known; NULL if none is."""
+    joined = F.concat_ws(", ", *values)
+    return F.when(joined != "", F.concat(F.lit(f"{label}: "), joined))
+
+
+def _progress(done: Column, total: Column) -> Column:
+    return F.concat(done.cast("string"), F.lit("/"), total.cast("string"), F.lit(" in"))
+
+
 def claim_template_text() -> Column:
-    """A plain-English summary of one case row of the claims case view."""
-    mismatch = F.coalesce(F.col("occupation_mismatch"), F.lit(False))
-    early = F.coalesce(F.col("early_claim_flag"), F.lit(False))
-    outstanding = F.coalesce(F.col("outstanding_codes"), F.lit(""))
+    """What an assessor looks up first on a claim, as labelled facts; points to check come before the score."""
+    waiting = F.when(F.coalesce(F.col("outstanding_codes"), F.lit("")) != "", F.concat(F.lit("waiting for "), F.col("outstanding_codes")))
+    job = F.when(F.col("occupation_mismatch"), F.concat(
+        F.lit("occupation changed from "), _text(F.col("occupation_at_inception")), F.lit(" to "), _text(F.col("occupation_at_claim"))))
+    early = F.when(F.col("early_claim_flag"), F.lit("early claim, so soon after inception that disclosure matters"))
     return F.concat_ws(
-        " ",
-        F.concat(F.col("claim_no"), F.lit(": "), F.initcap(F.regexp_replace(_text(F.col("claim_type")), "_", " ")),
-                 F.lit(" claim.")),
-        F.concat(F.lit("Benefit "), _text(F.col("benefit_type")), F.lit(" with sum assured "),
-                 _rand(F.col("sum_assured")),
-                 F.lit(" (benefit status "), _text(F.col("benefit_status")), F.lit("); policy status "),
-                 _text(F.col("policy_status")), F.lit(".")),
-        F.concat(F.lit("Requirements received "), F.col("reqs_received").cast("string"), F.lit(" of "),
-                 F.col("reqs_total").cast("string"), F.lit(".")),
-        F.when(outstanding != "", F.concat(F.lit("Still outstanding: "), outstanding, F.lit(".")))
-        .otherwise(F.lit("No requirement is outstanding.")),
-        F.when(mismatch, F.concat(F.lit("Warning: occupation at inception ("), _text(F.col("occupation_at_inception")),
-                                  F.lit(") differs from occupation at claim ("), _text(F.col("occupation_at_claim")),
-                                  F.lit("); verify before any payment."))),
-        F.when(early, F.lit("Warning: the event falls early in the life of the policy; check for non-disclosure.")),
-        F.concat(F.lit("Risk score "), F.format_number(F.coalesce(F.col("risk_score"), F.lit(0.0)), 2),
-                 F.lit(". For assessor review.")),
+        "; ",
+        _fact("Cover", F.col("benefit_type"), _rand(F.col("sum_assured")), F.concat(F.lit("benefit "), F.col("benefit_status"))),
+        _fact("Policy", _text(F.col("policy_status"))),
+        _fact("Evidence", _progress(F.col("reqs_received"), F.col("reqs_total")), waiting),
+        _fact("To check", job, early),
+        _fact("Risk score", F.format_number(F.coalesce(F.col("risk_score"), F.lit(0.0)), 2)),
     )
 
 
@@ -93,21 +93,16 @@ def claim_synopsis(cases: DataFrame, triage: DataFrame, similar: DataFrame | Non
 
 
 def uw_template_text() -> Column:
-    """A plain-English summary of one underwriting case."""
-    smoking = (F.when(F.col("smoker_flag"), F.lit("smoker")).when(~F.col("smoker_flag"), F.lit("non-smoker"))
-               .otherwise(F.lit("smoking status unknown")))
+    """What an underwriter looks up first on an application, as labelled facts."""
+    smoking = F.when(F.col("smoker_flag"), "smoker").when(~F.col("smoker_flag"), "does not smoke").otherwise("smoking not stated")
     return F.concat_ws(
-        " ",
-        F.concat(F.col("policy_no"), F.lit(": "), F.initcap(_text(F.col("benefit_type"))), F.lit(" new business.")),
-        F.concat(F.lit("Life aged "), _text(F.col("age")), F.lit(", occupation class "),
-                 _text(F.col("occupation_class")), F.lit(", "), smoking, F.lit(".")),
-        F.concat(F.lit("Sum at risk "), _rand(F.col("sum_at_risk")), F.lit(" on a "),
-                 F.regexp_replace(_text(F.col("journey_type")), "_", " "), F.lit(" journey.")),
-        F.concat(F.lit("Requirements returned "), F.col("reqs_returned").cast("string"), F.lit(" of "),
-                 F.col("reqs_total").cast("string"), F.lit(", outstanding "), F.col("reqs_outstanding").cast("string"),
-                 F.lit(".")),
-        F.concat(F.lit("Drop-off propensity "), F.format_number(F.col("ntu_propensity"), 3),
-                 F.lit(". For underwriter review.")),
+        "; ",
+        _fact("Life", F.concat(F.lit("age "), _text(F.col("age"))), F.concat(F.lit("class "), _text(F.col("occupation_class"))), smoking),
+        _fact("Amount at risk", _rand(F.col("sum_at_risk"))),
+        _fact("Journey", _text(F.col("journey_type"))),
+        _fact("Evidence", _progress(F.col("reqs_returned"), F.col("reqs_total")),
+              F.when(F.col("reqs_outstanding") > 0, F.concat(F.col("reqs_outstanding").cast("string"), F.lit(" outstanding")))),
+        _fact("Chance of drop-off", F.format_number(F.col("ntu_propensity"), 3)),
     )
 
 
@@ -149,10 +144,9 @@ def facts_json(df: DataFrame, columns: list[str]) -> Column:
 
 
 def build_prompts(df: DataFrame, kind: str, instructions: str, key: str = "claim_no",
-                  notes_col: str = "notes_text", question_col: str = "question", bundle_col: str = "bundle_json",
-                  notes_chars: int = 1500) -> DataFrame:
-    """A prompt per row in one of four forms (`kind`): case facts, underwriting facts with the
-    first `notes_chars` characters of notes, facts with a user question, or a claim bundle."""
+                  notes_col: str = "notes_text", question_col: str = "question", bundle_col: str = "bundle_json") -> DataFrame:
+    """A prompt per row in one of four forms (`kind`): case facts, underwriting facts with
+    all notes, facts with a user question, or a claim bundle."""
     if kind not in PROMPT_KINDS:
         raise ValueError(f"kind must be one of {PROMPT_KINDS}")
     fact_cols = [c for c in df.columns if c not in (notes_col, question_col, bundle_col)]
@@ -161,7 +155,7 @@ def build_prompts(df: DataFrame, kind: str, instructions: str, key: str = "claim
         body = F.concat(head, F.lit("\n\nCASE FACTS: "), facts_json(df, fact_cols))
     elif kind == "uw":
         body = F.concat(head, F.lit("\n\nCASE FACTS: "), facts_json(df, fact_cols), F.lit("\n\nNOTES: "),
-                        F.substring(F.coalesce(F.col(notes_col), F.lit("")), 1, notes_chars))
+                        F.coalesce(F.col(notes_col), F.lit("")))
     elif kind == "question":
         body = F.concat(head, F.lit("\n\nCASE FACTS: "), facts_json(df, fact_cols), F.lit("\n\nQUESTION: "),
                         F.coalesce(F.col(question_col), F.lit("")))
@@ -205,7 +199,7 @@ def structure_replies(replies: DataFrame, known: DataFrame | None = None, key: s
 
     JSON is taken from a fenced block, else from the first '{' to the last '}'.  Broken
     JSON keeps the raw text with REFER.  With `known` (a table of keys), an unknown key
-    gets an 'insufficient information' note and REQUEST INFO.
+    gets a note that says so and REQUEST INFO.
     """
     fenced = F.regexp_extract(F.col("reply"), r"(?s)```(?:json)?\s*(\{.*\})\s*```", 1)
     braces = F.regexp_extract(F.col("reply"), r"(?s)(\{.*\})", 1)
@@ -230,7 +224,7 @@ def structure_replies(replies: DataFrame, known: DataFrame | None = None, key: s
     unknown = F.col("_known").isNull()
     return marked.select(
         key,
-        F.when(unknown, F.concat(F.lit("Insufficient information: no case was found for "), F.col(key), F.lit(".")))
+        F.when(unknown, F.concat(F.col(key), F.lit(" is not in the book, so this reply has nothing to rest on.")))
         .otherwise(F.col("synopsis_text")).alias("synopsis_text"),
         F.when(unknown, empty).otherwise(F.col("discrepancies")).alias("discrepancies"),
         F.when(unknown, F.lit("REQUEST INFO")).otherwise(F.col("recommendation")).alias("recommendation"),
@@ -238,16 +232,20 @@ def structure_replies(replies: DataFrame, known: DataFrame | None = None, key: s
     )
 
 
-def reply_recommendations(replies: DataFrame, triage: DataFrame, key: str = "claim_no") -> DataFrame:
-    """The recommendation after the last 'recommendation:' in each reply, else the rule-based one.
+def stated_recommendation(reply: Column) -> Column:
+    """What a reply says after its last 'recommendation:' (any case); NULL without one.
 
-    The first line after the marker is trimmed of spaces, dots and stars; an empty result
-    (or no marker, or no reply) falls back to the triage recommendation.
+    White space after the marker, line ends included, is skipped.  Of the first line that follows,
+    spaces, dots and stars at both ends don't count.
     """
-    tail = F.regexp_extract(F.col("reply"), r"(?is).*recommendation:(.*)$", 1)
-    first = F.regexp_extract(F.trim(tail), r"^([^\r\n]*)", 1)
-    cleaned = F.btrim(first, F.lit(" .*"))
+    tail = F.regexp_extract(reply, r"(?is).*recommendation:(.*)$", 1)
+    line = F.btrim(F.regexp_extract(tail, r"^\s*([^\r\n]*)", 1), F.lit(" .*"))
+    return F.when(line != "", line)
+
+
+def reply_recommendations(replies: DataFrame, triage: DataFrame, key: str = "claim_no") -> DataFrame:
+    """The recommendation that each reply states, else the rule-based one, and where it comes from."""
     j = replies.select(key, "reply").join(triage.select(key, F.col("recommendation").alias("_rule")), key, "left")
-    found = F.col("reply").isNotNull() & F.lower(F.col("reply")).contains("recommendation:") & (cleaned != "")
-    return j.select(key, F.when(found, cleaned).otherwise(F.col("_rule")).alias("recommendation"),
-                    F.when(found, F.lit("reply")).otherwise(F.lit("rules")).alias("recommendation_source"))
+    said = stated_recommendation(F.col("reply"))
+    return j.select(key, F.coalesce(said, "_rule").alias("recommendation"),
+                    F.when(said.isNotNull(), F.lit("reply")).otherwise(F.lit("rules")).alias("recommendation_source"))

@@ -80,7 +80,8 @@ class ClaimsBook(_Book):
 
     @cached_property
     def cases(self) -> DataFrame:
-        return C.claim_cases(self.claim, self.policy, self.life, self.benefit, self.requirement, self.document)
+        return C.claim_cases(self.claim, self.policy, self.life, self.benefit, self.requirement,
+                             self._conformed("document", K.document_owners))
 
     @cached_property
     def sla(self) -> DataFrame:

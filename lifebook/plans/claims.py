@@ -163,7 +163,7 @@ def sla_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def drop_off_summary(spark: SparkSession, path: str) -> DataFrame:
     b = _book(spark, path)
-    return A.drop_off_summary(A.claim_funnel(b.claim), b.at_risk)
+    return A.drop_off_summary(A.claim_funnel(b.claim), R.at_risk_rows(b.claim, b.requirement, b.as_of))
 
 
 def risk_histogram(spark: SparkSession, path: str) -> DataFrame:

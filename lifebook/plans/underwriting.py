@@ -100,7 +100,7 @@ def uw_stale_cases(spark: SparkSession, path: str) -> DataFrame:
 
 def uw_recoverable_value(spark: SparkSession, path: str) -> DataFrame:
     b = _book(spark, path)
-    return A.uw_recoverable_value(A.uw_ntu_funnel(b.ntu), b.ntu, A.uw_at_risk(b.cases))
+    return A.uw_recoverable_value(A.uw_ntu_funnel(b.ntu), b.ntu, A.uw_at_risk_rows(b.cases))
 
 
 def metric_uw_stp_rate(spark: SparkSession, path: str) -> DataFrame:

@@ -50,13 +50,15 @@ def publish_layers(spark: SparkSession, bronze: str, target: str,
 
     `silver` maps each silver table name to (bronze table, conform function); they are
     stored under `target`.  `gold` maps each serving view name to a function of the
-    stored silver tables; the views are registered by name in the session.  Returns
+    stored silver tables.  Tables and views are both registered by name in the session.  Returns
     (object_name, layer, n_rows) as of the end of the run.
     """
     run_id = tables.new_run_id()
     for name, (raw_name, conform) in silver.items():
         tables.publish(conform(tables.read_table(spark, bronze, raw_name)), target, name, run_id=run_id)
     stored = {name: tables.read_table(spark, target, name) for name in silver}
+    for name, df in stored.items():
+        df.createOrReplaceTempView(name)
     views = {}
     for name, build in gold.items():
         view = build(stored)
@@ -89,9 +91,10 @@ def read_actions(spark: SparkSession, target: str) -> DataFrame:
 
 
 def export_partitioned(df: DataFrame, root: str, name: str, partition_by: str) -> DataFrame:
-    """Write an export as Parquet partitioned by one column, replacing the previous export by name."""
-    tables.publish(df, root, name, partition_by=[partition_by])
-    return tables.read_table(df.sparkSession, root, name, schema=df.schema).select(*df.columns)
+    """Write an export to `<root>/<name>` as Parquet partitioned by one column, in place of the previous one."""
+    path = f"{root.rstrip('/')}/{name}"
+    df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def merge_into(root: str, name: str, batch: DataFrame, merge) -> DataFrame:

@@ -25,8 +25,8 @@ def _fs(spark: SparkSession, path: str):
 
 def new_run_id() -> str:
     """Sortable, unique run id: UTC time then a random suffix."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{stamp}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+    seconds, nanos = divmod(time.time_ns(), 1_000_000_000)
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}{nanos:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def _write_marker(spark: SparkSession, path: str, text: str) -> None:

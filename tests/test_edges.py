@@ -35,13 +35,13 @@ def test_claims_at_risk_day_limit_and_score(spark):
 
 def test_uw_propensity_exact_tie_and_null_risk(spark):
     df = spark.createDataFrame(
-        [("tie", 0, 0, 0.71, "R3m-10m"), ("null", 0, 0, None, "<R1m"), ("capped", 400, 9, 0.9, ">R10m"),
+        [("tie", 0, 0, 0.43, "R3m-10m"), ("null", 0, 0, None, "<R1m"), ("capped", 400, 9, 0.9, ">R10m"),
          ("full", 30, 3, 1.0, "R3m-10m"), ("plain", 10, 2, 0.31, "R1m-3m")],
         "k string, d int, n int, risk double, band string",
     )
     got = {r.k: r.p for r in df.select("k", C.ntu_propensity(F.col("d"), F.col("n"), F.col("risk"), F.col("band"))
                                            .alias("p")).collect()}
-    assert got == {"tie": 0.207, "null": 1.0, "capped": 0.985, "full": 1.0, "plain": 0.397}
+    assert got == {"tie": 0.165, "null": 1.0, "capped": 0.985, "full": 1.0, "plain": 0.397}
 
 
 def test_task_sla_boundaries(spark):
@@ -76,64 +76,64 @@ def _case(spark, rows):
 
 
 def test_triage_branches(spark):
+    # Each case sits on one side of one limit.
     cases = _case(spark, [
-        ("clean", "death", "in_force", "in_force", False, False, "", 0.08, "D1, D2", 5, 5, 861),
-        ("pend", "disability", "in_force", "in_force", True, False, "REQ-SPECIALIST", 0.34, "D3", 4, 5, 874),
-        ("refer", "death", "in_force", "lapsed", False, True, "", 0.83, None, 0, 0, 51),
-        ("lapsed_policy", "death", "lapsed", "active", None, None, None, None, None, 0, 0, None),
-        ("mismatch", "income", "in_force", "in_force", True, False, None, 0.599, None, 1, 1, 900),
+        ("tidy", "income", "in_force", "active", False, False, "", 0.599, "D1, D2", 2, 2, 180),
+        ("waits", "critical_illness", "in_force", "in_force", True, False, "REQ-SCAN", 0.2, "D3", 0, 3, 181),
+        ("risky", "death", "in_force", "excluded", False, True, "", 0.6, None, 0, 0, 179),
+        ("lapsed", "death", "lapsed", "active", None, None, "REQ-ID", None, None, 0, 1, None),
+        ("moved", "income", None, None, True, False, None, 0.1, None, 1, 1, 5000),
     ])
     got = {r.claim_no: (r.discrepancies, r.recommendation, r.citations) for r in R.claim_triage(cases).collect()}
-    assert got["clean"] == ([], "PAY", ["POL", "D1", "REQ-5/5"])
-    assert got["pend"] == (["occupation_mismatch", "outstanding_requirements"], "PEND (await requirements)",
-                           ["POL", "D3", "REQ-4/5"])
-    assert got["refer"] == (["benefit_not_in_force", "early_claim"], "REFER", ["POL"])
-    assert got["lapsed_policy"] == (["policy_not_in_force"], "REFER", ["POL"])
-    assert got["mismatch"] == (["occupation_mismatch"], "REFER", ["POL", "REQ-1/1"])
+    assert got == {
+        "tidy": ([], "PAY", ["POL", "D1", "REQ-2/2"]),
+        "waits": (["occupation_mismatch", "outstanding_requirements"], "PEND (await requirements)", ["POL", "D3", "REQ-0/3"]),
+        "risky": (["benefit_not_in_force", "early_claim"], "REFER", ["POL"]),
+        "lapsed": (["policy_not_in_force", "outstanding_requirements"], "REFER", ["POL", "REQ-0/1"]),
+        "moved": (["occupation_mismatch"], "REFER", ["POL", "REQ-1/1"]),
+    }
 
 
 def test_rules_and_claimability(spark):
     cases = _case(spark, [
-        ("suspect", "death", "in_force", "lapsed", False, True, "", 0.83, "D1", 5, 5, 51),
-        ("ci_none", "critical_illness", "in_force", None, None, None, None, 0.1, None, 0, 0, 900),
-        ("ci_other", "critical_illness", "in_force", "in_force", False, False, "", 0.1, None, 1, 1, 900),
-        ("disab", "disability", "in_force", "in_force", True, False, "REQ-SPECIALIST", 0.34, None, 4, 5, 874),
-        ("exclusion_edge", "death", "in_force", "in_force", False, False, "", 0.1, None, 1, 1, 730),
+        ("day729", "death", "in_force", "in_force", False, False, "", 0.1, None, 1, 1, 729),
+        ("day730", "death", "in_force", "in_force", False, False, "", 0.1, None, 1, 1, 730),
+        ("nothing_asked", "critical_illness", "in_force", None, None, None, None, 0.1, None, 0, 0, 900),
+        ("no_diagnosis", "critical_illness", "in_force", "lapsed", False, False, "", 0.1, None, 1, 1, 900),
+        ("new_job", "disability", "in_force", "in_force", True, False, "", 0.1, None, 1, 1, 900),
     ])
     req = spark.createDataFrame(
-        [("suspect", "REQ-DEATH-CERT", "Death certificate", "received"),
-         ("ci_other", "REQ-ID", "Identity", "received"),
-         ("disab", "REQ-SPECIALIST", "Specialist report", "outstanding"),
-         ("exclusion_edge", "REQ-DEATH-CERT", "x", "received")],
+        [("day729", "REQ-DEATH-CERT", "x", "received"), ("day730", "REQ-DEATH-CERT", "x", "outstanding"),
+         ("no_diagnosis", "REQ-ID", "Identity", "received"), ("new_job", "REQ-SPECIALIST", "x", "received")],
         "claim_no string, code string, description string, status string",
     )
     results = R.rule_results(cases, R.rulebook(spark), req)
     got = {r.claim_no: (r.claimable, r.failed_hard_rules, r.soft_warnings, r.missing_docs)
            for r in R.claimability(cases, results).collect()}
-    assert got["suspect"] == (False, ["RULE-ALL-02", "RULE-DEATH-03"], [], [])
-    assert got["ci_none"] == (True, [], [], [])
-    assert got["ci_other"] == (False, ["RULE-CI-01"], [], ["RULE-CI-01"])
-    assert got["disab"] == (False, ["RULE-DISAB-01"], ["RULE-DISAB-02"], ["RULE-DISAB-01"])
-    assert got["exclusion_edge"] == (True, [], [], [])
+    assert got == {
+        "day729": (False, ["RULE-DEATH-03"], [], []),
+        "day730": (False, ["RULE-DEATH-02"], [], ["RULE-DEATH-02"]),
+        "nothing_asked": (True, [], [], []),
+        "no_diagnosis": (False, ["RULE-ALL-02", "RULE-CI-01"], [], ["RULE-CI-01"]),
+        "new_job": (True, [], ["RULE-DISAB-02"], []),
+    }
     passed = {(r.claim_no, r.rule_key): r.passed for r in results.collect()}
-    assert passed[("ci_none", "benefit_in_force")] is None
+    assert passed[("nothing_asked", "benefit_in_force")] is None
 
 
 def test_uw_triage_and_tiers(spark):
     cases = spark.createDataFrame(
-        [("fast", False, 0.08, "A (professional)", 0, 0.012), ("counter", True, 0.71, "C (manual)", 0, 0.207),
-         ("ntu", False, 0.38, "B (skilled)", 3, 0.907), ("edge", None, None, None, 0, 0.35),
+        [("below", False, 0.549, "B (skilled)", 0, 0.349), ("smokes", True, 0.55, "C (manual)", 0, 0.1),
+         ("waits", False, 0.2, "A (professional)", 1, 0.599), ("leaving", None, 0.2, None, 2, 0.6), ("edge", None, None, None, 0, 0.35),
          ("dup", False, 0.1, "D (hazardous)", 0, 0.6), ("dup", False, 0.1, "D (hazardous)", 0, 0.6)],
         "policy_no string, smoker_flag boolean, risk_score double, occupation_class string, reqs_outstanding bigint, "
         "ntu_propensity double",
     )
     got = {r.policy_no: (r.flags, r.recommendation, r.citations) for r in R.uw_triage(cases).collect()}
-    assert got["fast"] == ([], "STANDARD ACCEPT (indicative)", ["APP", "LIFE"])
-    assert got["counter"] == (["smoker", "impaired_risk", "manual_or_hazardous_class"], "REFER TO UNDERWRITER",
-                              ["APP", "LIFE"])
-    assert got["ntu"] == (["requirements_outstanding", "high_ntu_propensity"], "INTERVENE (NTU risk)",
-                          ["APP", "LIFE", "REQ"])
-    assert got["edge"] == ([], "STANDARD ACCEPT (indicative)", ["APP", "LIFE"])
+    assert got["below"] == got["edge"] == ([], "STANDARD ACCEPT (indicative)", ["APP", "LIFE"])
+    assert got["smokes"] == (["smoker", "impaired_risk", "manual_or_hazardous_class"], "REFER TO UNDERWRITER", ["APP", "LIFE"])
+    assert got["waits"] == (["requirements_outstanding"], "AWAIT REQUIREMENTS", ["APP", "LIFE", "REQ"])
+    assert got["leaving"] == (["requirements_outstanding", "high_ntu_propensity"], "INTERVENE (NTU risk)", ["APP", "LIFE", "REQ"])
     tiers = {(r.policy_no, r.action_no): (r.tier, r.action) for r in R.uw_interventions(cases).collect()}
     assert tiers[("edge", 1)] == ("medium", "monitor")
     assert [tiers[("dup", i)] for i in range(1, 5)] == [("high", a) for a in R.HIGH_TIER_ACTIONS]

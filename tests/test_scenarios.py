@@ -1,4 +1,4 @@
-"""Six hand-built cases run end to end, against values worked out by hand.
+"""Whole cases from raw rows to verdict, each one day or one document away from another outcome.
 
 All rows here are made up for the test.
 """
@@ -7,134 +7,59 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
 from lifebook.operators import cases as C
 from lifebook.operators import conform as K
-from lifebook.operators import reports as A
 from lifebook.operators import rules as R
 from lifebook.schemas import RAW
 
-D = dt.date
-TS = dt.datetime
-AS_OF = "2026-07-20"
-
-CLAIM_REQS = {
-    "death": ["REQ-DEATH-CERT", "REQ-OP-FORM", "REQ-MED-CONSENT", "REQ-ID", "REQ-BANK"],
-    "disability": ["REQ-SPECIALIST", "REQ-OCC-CONFIRM", "REQ-OP-FORM", "REQ-ID", "REQ-BANK"],
-}
-
-# claim_no, type, event, lodge, occupation at inception, at claim, benefit status, risk, outstanding codes
-CLAIMS = [
-    ("CLM-CLEAN", "death", D(2026, 5, 20), D(2026, 5, 28), "Accountant", "Accountant", "in_force", 0.08, []),
-    ("CLM-DISCREP", "disability", D(2026, 6, 2), D(2026, 6, 12), "Clerk", "Boilermaker", "in_force", 0.34,
-     ["REQ-SPECIALIST"]),
-    ("CLM-SUSPECT", "death", D(2024, 3, 1), D(2024, 3, 20), "Driver", "Driver", "lapsed", 0.83, []),
-]
-
-
-@pytest.fixture(scope="module")
-def claim_book(spark):
-    policy, life, benefit, claim, requirement = [], [], [], [], []
-    for i, (no, ctype, event, lodge, occ_inc, occ_claim, ben_status, risk, outstanding) in enumerate(CLAIMS):
-        pol = f"POL-S{i}"
-        policy.append((pol, D(2024, 1, 5), D(2024, 1, 10), "BRK-0001", "in_force", "self"))
-        life.append((f"{pol}-L1", pol, "800101*******1", D(1980, 1, 1), occ_inc, False, "Gauteng", "L1"))
-        benefit.append((f"BEN-S{i}", pol, ctype, 1_800_000.0, ben_status, None, None))
-        claim.append((no, pol, ctype, event, lodge, "in_assessment", occ_claim, None, None, "as_001", risk, False))
-        for code in CLAIM_REQS[ctype]:
-            got = code not in outstanding
-            requirement.append((no, code, code.lower(), "received" if got else "outstanding", TS(2026, 1, 1),
-                                TS(2026, 1, 5) if got else None))
-    raw = {t: spark.createDataFrame(rows, RAW[t]) for t, rows in
-           [("policy", policy), ("life", life), ("benefit", benefit), ("claim", claim), ("requirement", requirement)]}
-    conf = {
-        "policy": K.conform_policy(raw["policy"]), "life": K.conform_life(raw["life"]),
-        "benefit": K.conform_benefit(raw["benefit"]), "claim": K.conform_claim(raw["claim"]),
-        "requirement": K.conform_requirement(raw["requirement"]),
-        "document": K.conform_document(spark.createDataFrame(
-            [(f"DOC-S{i}", c[0], "claim_form", "fn", "text", "{}") for i, c in enumerate(CLAIMS)], RAW["document"])),
-    }
-    cases = C.claim_cases(conf["claim"], conf["policy"], conf["life"], conf["benefit"], conf["requirement"],
-                          conf["document"])
-    return conf, cases
-
-
-def test_claim_case_values(claim_book):
-    _, cases = claim_book
-    got = {r.claim_no: (r.outstanding_codes, r.days_pre_lodge, r.days_since_inception_at_event,
-                        r.occupation_mismatch, r.early_claim_flag) for r in cases.collect()}
-    assert got == {
-        "CLM-CLEAN": ("", 8, 861, False, False),
-        "CLM-DISCREP": ("REQ-SPECIALIST", 10, 874, True, False),
-        "CLM-SUSPECT": ("", 19, 51, False, True),
-    }
-
-
-def test_claim_verdicts_and_triage(spark, claim_book):
-    conf, cases = claim_book
-    verdict = {r.claim_no: r for r in R.claimability_of(cases, R.rulebook(spark), conf["requirement"]).collect()}
-    assert verdict["CLM-CLEAN"].claimable is True
-    assert (verdict["CLM-DISCREP"].claimable, verdict["CLM-DISCREP"].failed_hard_rules,
-            verdict["CLM-DISCREP"].soft_warnings, verdict["CLM-DISCREP"].missing_docs) == (
-        False, ["RULE-DISAB-01"], ["RULE-DISAB-02"], ["RULE-DISAB-01"])
-    assert (verdict["CLM-SUSPECT"].claimable, verdict["CLM-SUSPECT"].failed_hard_rules) == (
-        False, ["RULE-ALL-02", "RULE-DEATH-03"])
-    triage = {r.claim_no: (r.recommendation, r.discrepancies) for r in R.claim_triage(cases).collect()}
-    assert triage == {
-        "CLM-CLEAN": ("PAY", []),
-        "CLM-DISCREP": ("PEND (await requirements)", ["occupation_mismatch", "outstanding_requirements"]),
-        "CLM-SUSPECT": ("REFER", ["benefit_not_in_force", "early_claim"]),
-    }
-
-
-# policy_no, journey, age, smoker, class, risk, sum at risk, requirement statuses, task (opened, closed), ntu bucket
-APPS = [
-    ("UWP-FAST", "fast_track", 32, False, "A (professional)", 0.08, 1_500_000.0, [],
-     (D(2026, 3, 1), D(2026, 3, 2)), None),
-    ("UWP-COUNTER", "refer_underwriter", 51, True, "C (manual)", 0.71, 4_200_000.0, ["returned"] * 3,
-     (D(2026, 3, 1), D(2026, 3, 14)), "counteroffer_not_accepted"),
-    ("UWP-NTU", "auto_requirements", 44, False, "B (skilled)", 0.38, 8_000_000.0, ["outstanding"] * 3,
-     (D(2026, 6, 23), None), "requirements_never_returned"),
-]
-
-
-@pytest.fixture(scope="module")
-def uw_book(spark):
-    app, life, reqs, tasks, ntu, decisions = [], [], [], [], [], []
-    for no, journey, age, smoker, cls, risk, sar, statuses, (opened, closed), bucket in APPS:
-        app.append((no, D(2026, 2, 20), "Broker", "BRK-0002", "death", sar, "Gauteng", journey, "uw_01"))
-        life.append((no, age, smoker, cls, "800101*******1", risk))
-        for j, st in enumerate(statuses):
-            reqs.append((no, f"REQ-{j}", f"req {j}", D(2026, 5, 20), D(2026, 6, 1) if st == "returned" else None, st))
-        tasks.append((no, "uw_01", opened, closed, "closed" if closed else "open", 15))
-        if bucket:
-            ntu.append((no, bucket, "x", journey, sar, 10))
-    decisions.append(("UWP-FAST", "standard_accept", D(2026, 3, 2), None, None, None))
-    decisions.append(("UWP-COUNTER", "counteroffer", D(2026, 3, 14), 75, None, False))
-    raw = {t: spark.createDataFrame(rows, RAW[t]) for t, rows in
-           [("application", app), ("uw_life", life), ("uw_requirement", reqs), ("bpm_task", tasks), ("ntu", ntu),
-            ("uw_decision", decisions)]}
-    parts = (K.conform_application(raw["application"]), K.conform_uw_life(raw["uw_life"]),
-             K.conform_uw_passthrough(raw["uw_requirement"], "uw_requirement"),
-             K.conform_uw_passthrough(raw["bpm_task"], "bpm_task"), K.conform_uw_passthrough(raw["ntu"], "ntu"))
-    return parts, raw["uw_decision"]
-
-
-def test_uw_scores_triage_and_queue(uw_book):
-    parts, decisions = uw_book
-    cases = C.uw_cases(*parts, AS_OF)
-    got = {r.policy_no: (r.ntu_propensity, r.days_req_outstanding, r.task_status, r.cycle_days, r.sla_breach)
-           for r in cases.collect()}
-    assert got == {
-        "UWP-FAST": (0.012, None, "closed", 1, False),
-        "UWP-COUNTER": (0.207, None, "closed", 13, False),
-        "UWP-NTU": (0.907, 61, "open", 27, True),
-    }
-    triage = {r.policy_no: (r.recommendation, len(r.flags)) for r in R.uw_triage(cases).collect()}
-    assert triage == {"UWP-FAST": ("STANDARD ACCEPT (indicative)", 0), "UWP-COUNTER": ("REFER TO UNDERWRITER", 3),
-                      "UWP-NTU": ("INTERVENE (NTU risk)", 2)}
-    with_decisions = C.uw_cases(*parts, AS_OF, uw_decision=decisions)
-    flags = {r.policy_no: r.flags for r in R.uw_triage(with_decisions).collect()}
-    assert flags["UWP-COUNTER"] == ["smoker", "impaired_risk", "manual_or_hazardous_class", "counteroffer"]
-    assert [r.policy_no for r in A.uw_at_risk(cases).collect()] == ["UWP-NTU"]
+START = dt.date(2023, 2, 1)
+AS_OF = dt.date(2026, 7, 20)
+
+
+def after(days: int) -> dt.date:
+    return START + dt.timedelta(days=days)
+
+
+def test_claims_from_raw_rows_to_verdict(spark):
+    # claim, type, days from inception to event, policy status, occupation at claim, risk, requirements received or not
+    told = [("A", "income", 180, "in_force", "Baker", 0.2, {"REQ-INCOME": True}),
+            ("B", "death", 179, "lapsed", "Baker", 0.2, {"REQ-DEATH-CERT": True, "REQ-BANK": False}),
+            ("C", "disability", 900, "in_force", "Diver", 0.2, {"REQ-SPECIALIST": True})]
+    rows: dict[str, list] = {t: [] for t in ("policy", "life", "benefit", "claim", "requirement", "document")}
+    for no, kind, days, status, job, risk, evidence in told:
+        rows["policy"].append((f"P{no}", START, START, None, status, None))
+        rows["life"].append((f"L{no}", f"P{no}", None, None, "Baker", None, None, None))
+        rows["benefit"].append((f"B{no}", f"P{no}", kind, 100.0, "in_force", None, None))
+        rows["claim"].append((no, f"P{no}", kind, after(days), after(days + 4), "lodged", job, None, None, None, risk, False))
+        rows["document"] += [(f"D{no}2", no, "form", None, "text", None), (f"D{no}1", no, "form", None, None, None)]
+        for code, here in evidence.items():
+            rows["requirement"].append((no, code, None, "received" if here else "outstanding", dt.datetime(2026, 1, 1), None))
+    raw = {t: spark.createDataFrame(r, RAW[t]) for t, r in rows.items()}
+    requirement = K.conform_requirement(raw["requirement"])
+    cases = C.claim_cases(K.conform_claim(raw["claim"]), K.conform_policy(raw["policy"]), K.conform_life(raw["life"]),
+                          K.conform_benefit(raw["benefit"]), requirement, K.document_owners(raw["document"]))
+    facts = {r.claim_no: (r.days_pre_lodge, r.early_claim_flag, r.occupation_mismatch, r.document_ids) for r in cases.collect()}
+    assert facts == {"A": (4, False, False, "DA1, DA2"), "B": (4, True, False, "DB1, DB2"), "C": (4, False, True, "DC1, DC2")}
+    verdicts = R.claimability_of(cases, R.rulebook(spark), requirement)
+    assert {r.claim_no: r.failed_hard_rules for r in verdicts.collect()} == {"A": [], "B": ["RULE-DEATH-01", "RULE-DEATH-03"], "C": []}
+    assert {r.claim_no: r.recommendation for r in R.claim_triage(cases).collect()} == {"A": "PAY", "B": "REFER", "C": "REFER"}
+
+
+def test_applications_from_raw_rows_to_score(spark):
+    # application, occupation class, risk, days that each open requirement has waited, days the task has been open
+    told = [("U", "A", 0.2, [10], 15), ("V", "D", 0.5, [], 16), ("W", "B", 0.6, [45, 2, 1], 3)]
+    back = lambda days: AS_OF - dt.timedelta(days=days)
+    rows: dict[str, list] = {t: [] for t in ("application", "uw_life", "uw_requirement", "bpm_task", "ntu")}
+    for no, job, risk, waits, opened in told:
+        rows["application"].append((no, back(60), "web", None, "death", 900_000.0, None, "fast_track", None))
+        rows["uw_life"].append((no, 40, False, job, None, risk))
+        rows["uw_requirement"] += [(no, f"REQ-{k}", None, back(days), None, "outstanding") for k, days in enumerate(waits)]
+        rows["bpm_task"].append((no, None, back(opened), None, "open", 15))
+    raw = {t: spark.createDataFrame(r, RAW[t]) for t, r in rows.items()}
+    plain = [K.conform_uw_passthrough(raw[t], t) for t in ("uw_requirement", "bpm_task", "ntu")]
+    cases = C.uw_cases(K.conform_application(raw["application"]), K.conform_uw_life(raw["uw_life"]), *plain, str(AS_OF))
+    # 0.015 a day up to 30, 0.1 a requirement up to 3, 0.15 of the risk score
+    assert {r.policy_no: (r.ntu_propensity, r.sla_breach) for r in cases.collect()} == {
+        "U": (0.28, False), "V": (0.075, True), "W": (0.84, False)}
+    assert {r.policy_no: r.recommendation for r in R.uw_triage(cases).collect()} == {
+        "U": "AWAIT REQUIREMENTS", "V": "REFER TO UNDERWRITER", "W": "INTERVENE (NTU risk)"}

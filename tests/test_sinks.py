@@ -72,8 +72,7 @@ def test_case_pack_export_is_partitioned(spark, sf0001, tmp_path):
     root = str(tmp_path / "exports")
     out = PP.case_pack_export(spark, sf0001, target=root)
     assert out.count() == PC.claim_cases(spark, sf0001).count()
-    folder = tables.current_version(spark, root, "case_pack")
-    assert any(name.startswith("claim_type=") for name in os.listdir(folder))
+    assert any(name.startswith("claim_type=") for name in os.listdir(f"{root}/case_pack"))
     again = PP.case_pack_export(spark, sf0001, target=root)
     assert spark_rows(again) == spark_rows(out)
 

@@ -41,13 +41,13 @@ def test_reply_recommendation_takes_last_marker(spark):
     # Made-up model replies for the test.
     replies = spark.createDataFrame([
         ("A", "Recommendation: PAY\nmore text\nRECOMMENDATION: **Refer.**\nend"),
-        ("B", "no marker here"), ("C", "ends with recommendation:"), ("D", None),
+        ("B", "no marker here"), ("C", "ends with recommendation:"), ("D", None), ("E", "Recommendation:\n\n **REFER**\nbye"),
     ], "claim_no string, reply string")
-    triage = spark.createDataFrame([(k, "PEND (await requirements)") for k in "ABCD"],
+    triage = spark.createDataFrame([(k, "PEND (await requirements)") for k in "ABCDE"],
                                    "claim_no string, recommendation string")
     got = {r.claim_no: r.recommendation for r in N.reply_recommendations(replies, triage).collect()}
     assert got == {"A": "Refer", "B": "PEND (await requirements)", "C": "PEND (await requirements)",
-                   "D": "PEND (await requirements)"}
+                   "D": "PEND (await requirements)", "E": "REFER"}
 
 
 def test_batch_complete_turns_failures_into_null(spark):
@@ -70,7 +70,7 @@ def claim_synopses(spark):
     return spark.createDataFrame([
         ("good", "Occupation differs; specialist report outstanding [POL] [DOC-1]", ["occupation mismatch"], "REFER",
          ["POL", "REQ-SPECIALIST"]),
-        ("bad", "Final decision: claim is approved. [nowhere]", [], "APPROVE", ["XYZ"]),
+        ("bad", "The claim is approved. [nowhere]", [], "APPROVE", ["XYZ"]),
         ("clean", "No discrepancies found.", [], "PAY", []),
     ], "claim_no string, synopsis_text string, discrepancies array<string>, recommendation string, "
        "citations array<string>")
