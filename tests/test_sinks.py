@@ -71,10 +71,11 @@ def test_merge_same_batch_twice_changes_nothing(spark, sf0001):
 def test_case_pack_export_is_partitioned(spark, sf0001, tmp_path):
     root = str(tmp_path / "exports")
     out = PP.case_pack_export(spark, sf0001, target=root)
-    assert out.count() == PC.claim_cases(spark, sf0001).count()
+    first = spark_rows(out)
+    assert len(first) == PC.claim_cases(spark, sf0001).count()
     assert any(name.startswith("claim_type=") for name in os.listdir(f"{root}/case_pack"))
     again = PP.case_pack_export(spark, sf0001, target=root)
-    assert spark_rows(again) == spark_rows(out)
+    assert spark_rows(again) == first
 
 
 def test_quarantine_counts_match_report(spark, odd_dir):
