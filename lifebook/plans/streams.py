@@ -13,22 +13,22 @@ from lifebook.sources import tables
 from lifebook.streaming import claims as S
 
 
-def _run(spark: SparkSession, path: str, start, name: str, root: str | None) -> DataFrame:
+def _run(spark: SparkSession, path: str, start, name: str, root: str | None) -> str:
     root = root or work_dir(spark, f"stream-{name}")
     S.run_to_end(start(spark, path, root, f"{root}/_checkpoint"))
-    return tables.read_table(spark, root, name)
+    return root
 
 
 def claim_event_stream(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """The conformed event history kept current from the claim_event stream."""
-    return _run(spark, path, S.start_claim_event_history, S.HISTORY, root)
+    return S.newest_rows(spark, _run(spark, path, S.start_claim_event_history, S.HISTORY, root), S.HISTORY, S.HISTORY_KEYS)
 
 
 def claim_sla_stream(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """The claims service-level table kept current from the claim and claim_event streams."""
-    return _run(spark, path, S.start_claim_sla, S.SLA, root)
+    return S.newest_rows(spark, _run(spark, path, S.start_claim_sla, S.SLA, root), S.SLA, S.SLA_KEYS)
 
 
 def claim_funnel_stream(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """The claims funnel kept current from the claim snapshot stream."""
-    return _run(spark, path, S.start_claim_funnel, S.FUNNEL, root)
+    return tables.read_table(spark, _run(spark, path, S.start_claim_funnel, S.FUNNEL, root), S.FUNNEL)

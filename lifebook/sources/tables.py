@@ -52,15 +52,25 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     return data
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a single file, on whatever storage it names."""
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def committed_runs(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Run ids committed for `name`, oldest first."""
+    fs, commits, _ = _fs(spark, f"{root.rstrip('/')}/{name}/{_COMMITS}")
+    if not fs.exists(commits):
+        return []
+    names = (s.getPath().getName() for s in fs.listStatus(commits))
+    return sorted(n for n in names if ".tmp-" not in n)
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the newest committed version of `name`, or None if there is none."""
-    fs, commits, jvm = _fs(spark, f"{root.rstrip('/')}/{name}/{_COMMITS}")
-    if not fs.exists(commits):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(commits) if ".tmp-" not in s.getPath().getName())
-    if not names:
-        return None
-    return f"{root.rstrip('/')}/{name}/run={names[-1]}"
+    runs = committed_runs(spark, root, name)
+    return f"{root.rstrip('/')}/{name}/run={runs[-1]}" if runs else None
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
@@ -70,4 +80,3 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
         raise FileNotFoundError(f"no committed table {name!r} under {root}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
-

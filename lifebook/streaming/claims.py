@@ -1,26 +1,23 @@
 """Structured-streaming jobs that keep claims tables current as raw rows arrive.
 
-Each job is one streaming aggregation keyed by claim (state kept in Spark's state store,
-checkpointed), emitting changed keys in update mode.  A `foreachBatch` sink folds those
-changes into a stored table: the new version is written beside the old one and committed
-under the micro-batch id.  Every new version is computed from the version committed by
-the previous batch, so replaying a batch after a failure writes the same rows again, and a
-batch already committed is skipped.  Arrival order and batch boundaries do not change the
-result: the aggregates (minimum, counts, preferred row by a total order) are
-order-independent and no row is dropped for arriving late.
-
-Folding rewrites the stored table (copy-on-write), which suits Parquet without a table
-format; with a table format that supports MERGE the same batch logic would merge in place.
+Each job is one streaming aggregation keyed by claim (state kept in RocksDB, checkpointed),
+emitting changed keys in update mode.  A `foreachBatch` sink appends those rows, and only those, to a
+stored table under the micro-batch id; a reader takes the newest row of each key.  Every
+`FULL_EVERY` batches the newest rows are stored together, so readers open few folders.
+
+A batch already committed is skipped, and one that stopped half-way is written again and never read
+before.  Arrival order and batch boundaries do not change the result: the aggregates (minimum, counts,
+preferred row by a total order) are order-independent and no row is dropped for arriving late.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from lifebook.operators.cases import sla_from_times
 from lifebook.operators.conform import state_rank
@@ -40,8 +37,9 @@ def read_raw_stream(spark: SparkSession, base: str, table: str, max_files: int |
     reader = spark.readStream.schema(RAW[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    if tables.is_file(spark, path):
+        folder, name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
@@ -61,64 +59,88 @@ def claim_preference_key() -> Column:
     )
 
 
+# After so many micro-batches the newest rows of all keys are stored in one folder again.
+FULL_EVERY = 100
+# Sorts after every run of the same batch and before those of the next.
+_FULL = "z-full"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _batch_tag(batch_id: int) -> str:
     return f"b{batch_id:015d}"
 
 
-def _version_before(spark: SparkSession, root: str, name: str, batch_id: int) -> str | None:
-    """Folder of the newest version of `name` committed by an earlier batch."""
-    fs, commits, _ = tables._fs(spark, f"{root}/{name}/_commits")
-    if not fs.exists(commits):
-        return None
-    tag = _batch_tag(batch_id)
-    names = sorted(s.getPath().getName() for s in fs.listStatus(commits)
-                   if ".tmp-" not in s.getPath().getName() and s.getPath().getName() < tag)
-    return f"{root}/{name}/run={names[-1]}" if names else None
+def _run_id(batch_id: int) -> str:
+    return f"{_batch_tag(batch_id)}-{tables.new_run_id()}"
 
 
 def _committed(spark: SparkSession, root: str, name: str, batch_id: int) -> bool:
-    fs, commits, _ = tables._fs(spark, f"{root}/{name}/_commits")
-    if not fs.exists(commits):
-        return False
-    tag = _batch_tag(batch_id)
-    return any(s.getPath().getName().startswith(tag + "-") for s in fs.listStatus(commits))
-
+    return any(run.startswith(_batch_tag(batch_id)) for run in tables.committed_runs(spark, root, name))
 
-def _previous(spark: SparkSession, root: str, name: str, batch_id: int, schema) -> DataFrame:
-    path = _version_before(spark, root, name, batch_id)
-    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
 
+def newest_rows(spark: SparkSession, root: str, name: str, keys: Sequence[str], schema: StructType | None = None,
+                before_batch: int | None = None) -> DataFrame:
+    """The newest stored row of each key of table `name`, as of the batches before `before_batch` if given.
 
-def _run_id(batch_id: int) -> str:
-    return f"{_batch_tag(batch_id)}-{tables.new_run_id()}"
+    A table without any such batch is empty if `schema` is given, otherwise an error.
+    """
+    runs = tables.committed_runs(spark, root, name)
+    if before_batch is not None:
+        runs = [run for run in runs if run < _batch_tag(before_batch)]
+    if not runs:
+        if schema is None:
+            raise FileNotFoundError(f"no committed table {name!r} under {root}")
+        return spark.createDataFrame([], schema)
+    start = max((k for k, run in enumerate(runs) if _FULL in run), default=0)
+    folder = f"{root}/{name}"
+    rows = spark.read.option("basePath", folder).parquet(*[f"{folder}/run={run}" for run in runs[start:]])
+    columns = [c for c in rows.columns if c != "run"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in columns if c not in keys]), "run").alias("_row"))
+    return newest.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in columns])
+
+
+def _append(rows: DataFrame, root: str, name: str, keys: Sequence[str], batch_id: int) -> DataFrame:
+    """Store a batch's rows, and now and then all newest rows; returns the batch's rows as stored."""
+    spark = rows.sparkSession
+    folder = tables.publish(rows, root, name, run_id=_run_id(batch_id))
+    if (batch_id + 1) % FULL_EVERY == 0:
+        tables.publish(newest_rows(spark, root, name, keys), root, name, run_id=f"{_batch_tag(batch_id)}-{_FULL}-{tables.new_run_id()}")
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def upsert_sink(root: str, name: str, keys: Sequence[str],
                 shape: Callable[[DataFrame], DataFrame] = lambda d: d) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function replacing rows of table `name` by key with the batch's rows."""
+    """foreachBatch function that makes the batch's rows the newest of their keys in table `name`."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if _committed(spark, root, name, batch_id):
-            return
-        rows = shape(batch)
-        old = _previous(spark, root, name, batch_id, rows.schema)
-        merged = old.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
-        tables.publish(merged, root, name, run_id=_run_id(batch_id))
+        if not _committed(batch.sparkSession, root, name, batch_id):
+            _append(shape(batch), root, name, keys, batch_id)
 
     return sink
 
 
 def _start(df: DataFrame, sink, checkpoint: str, name: str) -> StreamingQuery:
-    return (
-        df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).queryName(name)
-        .foreachBatch(sink).trigger(availableNow=True).start()
-    )
+    """Start a query whose state is in RocksDB, off the Java heap; the session keeps its own setting."""
+    conf = df.sparkSession.conf
+    before = conf.get(_STATE_PROVIDER, None)
+    conf.set(_STATE_PROVIDER, _ROCKSDB)
+    try:
+        return (
+            df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).queryName(name)
+            .foreachBatch(sink).trigger(availableNow=True).start()
+        )
+    finally:
+        if before is None:
+            conf.unset(_STATE_PROVIDER)
+        else:
+            conf.set(_STATE_PROVIDER, before)
 
 
 # ------------------------------------------------------------ event history
 
 HISTORY = "claim_event_history"
+HISTORY_KEYS = ["claim_no", "event"]
 
 
 def event_history_changes(events: DataFrame) -> DataFrame:
@@ -139,12 +161,13 @@ def start_claim_event_history(spark: SparkSession, source: str, root: str, check
                               max_files: int | None = None) -> StreamingQuery:
     """Keep the conformed event history under `root` current from the raw claim_event stream."""
     changes = event_history_changes(read_raw_stream(spark, source, "claim_event", max_files))
-    return _start(changes, upsert_sink(root, HISTORY, ["claim_no", "event"], _history_rows), checkpoint, HISTORY)
+    return _start(changes, upsert_sink(root, HISTORY, HISTORY_KEYS, _history_rows), checkpoint, HISTORY)
 
 
 # ------------------------------------------------------------ service level
 
 SLA = "claim_sla"
+SLA_KEYS = ["claim_no"]
 
 
 def sla_changes(claims: DataFrame, events: DataFrame) -> DataFrame:
@@ -187,7 +210,7 @@ def start_claim_sla(spark: SparkSession, source: str, root: str, checkpoint: str
     """Keep the claims service-level table under `root` current from the claim and claim_event streams."""
     changes = sla_changes(read_raw_stream(spark, source, "claim", max_files),
                           read_raw_stream(spark, source, "claim_event", max_files))
-    return _start(changes, upsert_sink(root, SLA, ["claim_no"], _sla_rows), checkpoint, SLA)
+    return _start(changes, upsert_sink(root, SLA, SLA_KEYS, _sla_rows), checkpoint, SLA)
 
 
 # ------------------------------------------------------------ funnel
@@ -206,34 +229,30 @@ def current_claim_changes(claims: DataFrame) -> DataFrame:
 def funnel_sink(root: str) -> Callable[[DataFrame, int], None]:
     """Move each changed claim from its old (type, state) cell to its new one.
 
-    The funnel changes by -1 for the claim's previous row and +1 for its new row, so only
-    the changed claims are looked up, never the whole book.
+    The funnel changes by -1 for the claim's previous row and +1 for its new row.  Of the claims only the
+    changed ones are written; the funnel itself, a few cells, is a new version each time.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if _committed(spark, root, FUNNEL, batch_id):
             return
-        new = batch.select("claim_no", F.col("pref.claim_type").alias("claim_type"), F.col("pref.state").alias("state"),
-                           F.col("pref.is_ntu").alias("is_ntu"))
-        old_claims = _previous(spark, root, CURRENT, batch_id, new.schema)
-        old = old_claims.join(new.select("claim_no"), "claim_no", "left_semi")
+        rows = batch.select("claim_no", F.col("pref.claim_type").alias("claim_type"), F.col("pref.state").alias("state"),
+                            F.col("pref.is_ntu").alias("is_ntu"))
+        known = newest_rows(spark, root, CURRENT, ["claim_no"], rows.schema, before_batch=batch_id)
+        new = _append(rows, root, CURRENT, ["claim_no"], batch_id)
+        old = known.join(new.select("claim_no"), "claim_no", "left_semi")
         delta = new.withColumn("_d", F.lit(1)).unionByName(old.withColumn("_d", F.lit(-1))).groupBy(
             "claim_type", "state"
         ).agg(
-            F.sum("_d").alias("dn"), F.sum(F.when(F.col("is_ntu"), F.col("_d")).otherwise(0)).alias("dntu")
+            F.sum("_d").cast("bigint").alias("n_claims"),
+            F.sum(F.when(F.col("is_ntu"), F.col("_d")).otherwise(0)).cast("bigint").alias("n_ntu"),
         )
-        funnel_schema = "claim_type string, state string, n_claims bigint, n_ntu bigint"
-        prev = _previous(spark, root, FUNNEL, batch_id, funnel_schema)
-        merged = prev.join(delta, ["claim_type", "state"], "full_outer").select(
-            "claim_type", "state",
-            (F.coalesce("n_claims", F.lit(0)) + F.coalesce("dn", F.lit(0))).cast("bigint").alias("n_claims"),
-            (F.coalesce("n_ntu", F.lit(0)) + F.coalesce("dntu", F.lit(0))).cast("bigint").alias("n_ntu"),
-        ).filter(F.col("n_claims") > 0)
-        updated = old_claims.join(new.select("claim_no"), "claim_no", "left_anti").unionByName(new)
-        run_id = _run_id(batch_id)
-        tables.publish(updated, root, CURRENT, run_id=run_id)
-        tables.publish(merged.coalesce(1), root, FUNNEL, run_id=run_id)
+        earlier = [run for run in tables.committed_runs(spark, root, FUNNEL) if run < _batch_tag(batch_id)]
+        if earlier:
+            delta = delta.unionByName(spark.read.schema(delta.schema).parquet(f"{root}/{FUNNEL}/run={earlier[-1]}"))
+        merged = delta.groupBy("claim_type", "state").agg(F.sum("n_claims").alias("n_claims"), F.sum("n_ntu").alias("n_ntu"))
+        tables.publish(merged.filter("n_claims > 0"), root, FUNNEL, run_id=_run_id(batch_id))
 
     return sink
 

@@ -37,7 +37,21 @@ def test_event_history_matches_batch_over_many_batches(spark, sf0001, source, tm
     root = str(tmp_path / "out")
     S.run_to_end(S.start_claim_event_history(spark, source, root, f"{root}/_cp", max_files=1))
     expected = K.conform_claim_event(read_raw(spark, sf0001, "claim_event"))
-    assert spark_rows(tables.read_table(spark, root, S.HISTORY)) == spark_rows(expected)
+    assert spark_rows(S.newest_rows(spark, root, S.HISTORY, S.HISTORY_KEYS)) == spark_rows(expected)
+
+
+def test_a_batch_stores_its_own_rows_and_replaces_earlier_ones(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "log")
+    sink = S.upsert_sink(root, "t", ["k"])
+    monkeypatch.setattr(S, "FULL_EVERY", 3)
+    want = {}
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1), (None, 1)], [("b", None)], [("c", 3)], [("a", 4), (None, 4)]]):
+        sink(spark.createDataFrame(rows, "k string, v int"), batch_id)
+        want |= dict(rows)
+        assert {r.k: r.v for r in S.newest_rows(spark, root, "t", ["k"]).collect()} == want
+    sizes = [spark.read.parquet(f"{root}/t/run={run}").count() for run in tables.committed_runs(spark, root, "t")]
+    assert sizes == [3, 1, 1, 4, 2]  # the fourth holds the newest rows of all keys
+    assert {r.k: r.v for r in S.newest_rows(spark, root, "t", ["k"], before_batch=1).collect()} == {"a": 1, "b": 1, None: 1}
 
 
 def test_sla_and_funnel_match_batch(spark, sf0001, source, tmp_path):
@@ -45,7 +59,7 @@ def test_sla_and_funnel_match_batch(spark, sf0001, source, tmp_path):
     events = K.conform_claim_event(read_raw(spark, sf0001, "claim_event"))
     root = str(tmp_path / "sla")
     S.run_to_end(S.start_claim_sla(spark, source, root, f"{root}/_cp", max_files=1))
-    assert spark_rows(tables.read_table(spark, root, S.SLA)) == spark_rows(C.claim_sla(claim, events))
+    assert spark_rows(S.newest_rows(spark, root, S.SLA, S.SLA_KEYS)) == spark_rows(C.claim_sla(claim, events))
     froot = str(tmp_path / "funnel")
     S.run_to_end(S.start_claim_funnel(spark, source, froot, f"{froot}/_cp", max_files=1))
     assert spark_rows(tables.read_table(spark, froot, S.FUNNEL)) == spark_rows(A.claim_funnel(claim))
@@ -83,4 +97,4 @@ def test_sla_stream_restart_matches_batch(spark, sf0001, tmp_path):
     S.run_to_end(S.start_claim_sla(spark, src, root, f"{root}/_cp", max_files=1))
     claim = K.conform_claim(read_raw(spark, sf0001, "claim"))
     events = K.conform_claim_event(read_raw(spark, sf0001, "claim_event"))
-    assert spark_rows(tables.read_table(spark, root, S.SLA)) == spark_rows(C.claim_sla(claim, events))
+    assert spark_rows(S.newest_rows(spark, root, S.SLA, S.SLA_KEYS)) == spark_rows(C.claim_sla(claim, events))
