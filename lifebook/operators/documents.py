@@ -61,7 +61,7 @@ BENEFIT_TYPE = ("array<struct<benefit_id:string,benefit_type:string,sum_assured:
 def policy_benefits(policy: DataFrame, benefit: DataFrame) -> DataFrame:
     """Each policy's benefits as a list sorted by benefit id; [] when none."""
     fields = ["benefit_id", "benefit_type", "sum_assured", "benefit_status", "loadings", "exclusions"]
-    lists = benefit.withColumnRenamed("status", "benefit_status").groupBy("policy_no").agg(
+    lists = benefit.filter(F.col("policy_no").isNotNull()).withColumnRenamed("status", "benefit_status").groupBy("policy_no").agg(
         _sorted_structs(["benefit_id"], fields).alias("benefits")
     )
     return policy.select("policy_no").join(lists, "policy_no", "left").select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -57,3 +57,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     Nothing is created here: Spark's writers make the folder on whatever storage it names.
     """
     return f"{checkpoint_base(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once to a new shared folder and read from there.
+
+    A join of stored tables shuffles both sides itself, which lets adaptive execution split a hot key.
+    """
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from lifebook.operators.cases import claim_benefit
 from lifebook.plans import claims as PC
 from lifebook.plans import underwriting as PU
 
@@ -32,3 +34,31 @@ def test_rules_join_on_an_equi_key(spark, sf0001):
     text = plan_text(PC.rule_results(spark, sf0001))
     assert "BroadcastNestedLoopJoin" not in text
     assert "BroadcastHashJoin" in text or "SortMergeJoin" in text
+
+
+def test_case_view_reads_no_document_text(spark, sf0001):
+    text = plan_text(PC.claim_cases(spark, sf0001))
+    assert "doc_id" in text
+    assert "parsed_text" not in text
+
+
+def test_a_policy_with_many_claims_is_split(spark):
+    few = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40k"}
+    before = {k: spark.conf.get(k, None) for k in few}
+    claim = spark.range(0, 40_000, 1, 8).select(
+        F.format_string("C%d", "id").alias("claim_no"), F.when(F.col("id") % 3 > 0, "P0").otherwise(F.format_string("P%d", "id")).alias("policy_no"),
+        F.lit("death").alias("claim_type"))
+    benefit = spark.range(0, 40_000, 3).select(
+        F.format_string("B%d", "id").alias("benefit_id"), F.format_string("P%d", "id").alias("policy_no"), F.lit("death").alias("benefit_type"),
+        F.lit(1.0).alias("sum_assured"), F.lit("in_force").alias("status"), F.lit("").alias("loadings"), F.lit("").alias("exclusions"))
+    try:
+        for k, v in few.items():
+            spark.conf.set(k, v)
+        paid = claim_benefit(claim, benefit)
+        assert len(paid.collect()) == 40_000
+        assert "skew=true" in plan_text(paid)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
