@@ -1,10 +1,11 @@
 """Find documents that quote benchmark items, even with small changes.
 
-Benchmark texts are cut into overlapping passages.  By the q-gram lemma, a text region within k
-edits of a passage of length m shares at least m - q + 1 - k * q of its q-grams, all near one
-diagonal (position in the text less position in the passage).  So shared q-grams are counted in
-overlapping bands of diagonals, bands that reach the bound are kept, and a banded alignment of the
-passage with that region tells the true number of edits.
+Benchmark texts are cut into overlapping passages, one from every eighth byte, so a verbatim excerpt
+of a passage's length or more holds one within the allowed edits wherever it begins.  By the q-gram
+lemma, a text region within k edits of a passage of length m shares at least m - q + 1 - k * q of its
+q-grams, all near one diagonal (position in the text less position in the benchmark).  So shared
+q-grams are counted in overlapping bands of diagonals, passages that reach the bound in a band are
+kept, and a banded alignment of the passage with that region tells the true number of edits.
 
 Texts are compared in lower case, with anything but letters and digits as single spaces, as UTF-8
 bytes.  Whole texts are searched.  NULL and empty texts quote nothing.  Items shorter than q
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +27,11 @@ from pyspark.sql import functions as F
 from lifebook.llm.textunits import small_batches, string_array
 
 Q = 8
-PASSAGE, STRIDE = 96, 48
+PASSAGE, STRIDE = 96, 8
 MAX_EDITS = 0.08
 BAND = 16
+# Passages that are aligned with their regions at once.
+ALIGNED = 20_000
 FILTER_BITS = 22
 # Benchmark text of one pass over the documents; a larger benchmark takes several passes.
 PASS_BYTES = 32 << 20
@@ -51,58 +55,65 @@ def _slot(values: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Passages:
-    """Benchmark passages with an index of their q-grams."""
+    """Benchmark passages with an index of the q-grams of the texts that they are cut from."""
 
     items: list
-    texts: list[np.ndarray]
-    gram: np.ndarray      # sorted q-grams; passage and offset stand beside them
-    passage: np.ndarray
-    offset: np.ndarray
-    seen: np.ndarray      # a quick filter: False means that no passage has the q-gram
+    data: np.ndarray      # all texts joined
+    gram: np.ndarray      # sorted q-grams; their places in `data` stand beside them
+    place: np.ndarray
+    seen: np.ndarray      # a quick filter: False means that no text has the q-gram
+    start: np.ndarray     # of each passage: place in `data`, length, and number of its item
+    size: np.ndarray
+    item: np.ndarray
 
     @classmethod
     def build(cls, items: list, texts: list[str | None]) -> Passages:
-        names, parts = [], []
+        numbers: dict[object, int] = {}
+        parts, found, places, starts, sizes, owners = [], [], [], [], [], []
+        end = 0
         for item, text in zip(items, plain(string_array(pa.array(texts, pa.string()))).to_pylist()):
             data = np.frombuffer(text.encode(), np.uint8)
+            if len(data) < Q:
+                continue
             last = max(0, len(data) - PASSAGE)
-            for lo in sorted({*range(0, last, STRIDE), last}):
-                if len(data) >= Q:
-                    names.append(item)
-                    parts.append(data[lo:lo + PASSAGE])
-        found = [grams(p) for p in parts]
-        gram = np.concatenate(found) if found else np.zeros(0, np.uint64)
+            cut = np.append(np.arange(0, last, STRIDE), last)
+            parts.append(data)
+            found.append(grams(data))
+            places.append(end + np.arange(len(found[-1])))
+            starts.append(end + cut)
+            sizes.append(np.full(len(cut), min(len(data), PASSAGE)))
+            owners.append(np.full(len(cut), numbers.setdefault(item, len(numbers))))
+            end += len(data)
+        join = lambda arrays, kind: np.concatenate(arrays) if arrays else np.zeros(0, kind)
+        gram = join(found, np.uint64)
         order = np.argsort(gram, kind="stable")
-        passage = np.repeat(np.arange(len(parts)), [len(g) for g in found])
-        offset = np.concatenate([np.arange(len(g)) for g in found]) if found else np.zeros(0, int)
         seen = np.zeros(1 << FILTER_BITS, bool)
         seen[_slot(gram)] = True
-        return cls(names, parts, gram[order], passage[order], offset[order], seen)
+        return cls(list(numbers), join(parts, np.uint8), gram[order], join(places, np.int64)[order], seen,
+                   join(starts, np.int64), join(sizes, np.int64), join(owners, np.int64))
 
-    def edits(self, p: int) -> int:
-        return int(MAX_EDITS * len(self.texts[p]))
+    @cached_property
+    def edits(self) -> np.ndarray:
+        return (MAX_EDITS * self.size).astype(np.int64)
 
-    def needed(self, p: int) -> int:
-        return max(1, len(self.texts[p]) - Q + 1 - self.edits(p) * Q)
+    @cached_property
+    def needed(self) -> np.ndarray:
+        return np.maximum(1, self.size - Q + 1 - self.edits * Q)
 
 
-def banded_edits(passage: np.ndarray, region: np.ndarray, reach: int) -> int:
-    """Fewest edits that turn `passage` into some part of `region`.
+def banded_edits(passages: np.ndarray, sizes: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """For each row, the fewest edits that turn the first `sizes` bytes of a passage into some part of its region.
 
-    The part starts within `2 * reach` of the region's start, and only diagonals of that band are
-    looked at.
+    Only as many diagonals are looked at as a region is longer than a passage.
     """
-    width = 2 * reach + 1
-    far = len(passage) + 1
-    padded = np.full(len(passage) + width, -1, np.int16)
-    padded[:min(len(region), len(padded))] = region[:len(padded)]
-    steps = np.arange(width)
-    row = np.zeros(width, np.int64)
-    for i, c in enumerate(passage):
-        best = row + (padded[i:i + width] != c)
-        best[:-1] = np.minimum(best[:-1], row[1:] + 1)
-        row = np.minimum.accumulate(best - steps) + steps
-    return int(min(row.min(), far))
+    width = regions.shape[1] - passages.shape[1]
+    steps = np.arange(width, dtype=np.int16)
+    row = np.zeros((len(passages), width), np.int16)
+    for i in range(passages.shape[1]):
+        best = row + (regions[:, i:i + width] != passages[:, i:i + 1])
+        best[:, :-1] = np.minimum(best[:, :-1], row[:, 1:] + 1)
+        row = np.where((i < sizes)[:, None], np.minimum.accumulate(best - steps, axis=1) + steps, row)
+    return row.min(axis=1).astype(np.int64)
 
 
 def _dense(at: np.ndarray, least: int, span: int) -> np.ndarray:
@@ -115,8 +126,26 @@ def _dense(at: np.ndarray, least: int, span: int) -> np.ndarray:
     return np.cumsum(mark[:-1]) > 0
 
 
+def _candidates(keys: np.ndarray, index: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(band, passage, shared q-grams) where a band shares enough; `keys` are sorted, band * benchmark size + place."""
+    keys = keys[_dense(keys, int(index.needed.min()), PASSAGE - Q)]
+    band, place = np.divmod(keys, len(index.data))
+    # Each shared q-gram lies in a run of passages; those that an earlier one of the band lies in are known.
+    low = np.searchsorted(index.start + index.size - Q, place, "left")
+    high = np.searchsorted(index.start, place, "right")
+    follows = np.append(False, band[1:] == band[:-1])[:len(band)]
+    low = np.where(follows, np.maximum(low, np.roll(high, 1)), low)
+    count = np.maximum(high - low, 0)
+    passage = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+    band = np.repeat(band, count)
+    first = band * len(index.data) + index.start[passage]
+    shared = np.searchsorted(keys, first + index.size[passage] - Q, "right") - np.searchsorted(keys, first, "left")
+    enough = shared >= index.needed[passage]
+    return band[enough], passage[enough], shared[enough]
+
+
 def find(texts: pa.StringArray, index: Passages) -> list[tuple[int, int, int, int]]:
-    """(row, passage, start in the plain text, edits) of the quoted passages: the closest one per row and item."""
+    """(row, item number, start in the plain text, edits) of the quoted passages: the closest one per row and item."""
     if not len(index.gram) or not len(texts):
         return []
     texts = plain(texts)
@@ -126,36 +155,59 @@ def find(texts: pa.StringArray, index: Passages) -> list[tuple[int, int, int, in
     every = grams(data)
     hits = np.concatenate([lo + np.flatnonzero(index.seen[_slot(every[lo:lo + (1 << 20)])])
                            for lo in range(0, max(len(every), 1), 1 << 20)])
-    least = min(index.needed(p) for p in range(len(index.texts)))
-    span = max(len(t) + index.edits(p) for p, t in enumerate(index.texts))
-    hits = hits[_dense(hits, least, span)]
+    hits = hits[_dense(hits, int(index.needed.min()), PASSAGE + int(index.edits.max()))]
     lo, hi = (np.searchsorted(index.gram, every[hits], side) for side in ("left", "right"))
     count = hi - lo
     position = np.repeat(hits, count)
-    entry = np.repeat(lo - np.cumsum(count) + count, count) + np.arange(count.sum())
+    place = index.place[np.repeat(lo - np.cumsum(count) + count, count) + np.arange(count.sum())]
     row = np.searchsorted(ends, position, "right")
     inside = position + Q <= ends[row]
-    position, entry, row = position[inside], entry[inside], row[inside]
-    # Rows are set apart, so that one number tells a diagonal's row too; no diagonal is negative.
-    apart = ends - lengths + (np.arange(len(ends)) + 1) * (PASSAGE + 2 * BAND)
-    diagonal = position - index.offset[entry] - (ends - lengths)[row] + apart[row]
-    needed, n = np.array([index.needed(p) for p in range(len(index.texts))]), len(index.texts)
-    found: dict[tuple[int, object], tuple[int, int, int]] = {}
+    position, place, row = position[inside], place[inside], row[inside]
+    # Rows are set apart, so that a passage's place on a diagonal tells the row too; no diagonal is negative.
+    gaps = (np.arange(len(ends)) + 1) * (PASSAGE + 2 * BAND)
+    diagonal = position + gaps[row] - place + len(index.data)
     # Bands overlap by half, so that any BAND / 2 neighbouring diagonals lie together in one of them.
+    likely = []
     for shift in (0, BAND // 2):
-        keys, counts = np.unique((diagonal + shift) // BAND * n + index.passage[entry], return_counts=True)
-        for key in keys[counts >= needed[keys % n]].tolist():
-            p, start = key % n, key // n * BAND - shift
-            r = int(np.searchsorted(apart, start + PASSAGE + BAND, "right")) - 1
-            start -= int(apart[r])
-            edits, first = index.edits(p), max(0, start - index.edits(p))
-            reach, origin = BAND // 2 + edits + 1, int(ends[r] - lengths[r])
-            text = data[origin + first:min(ends[r], origin + first + len(index.texts[p]) + 2 * reach)]
-            changes = banded_edits(index.texts[p], text, reach)
-            own = (r, index.items[p])
-            if changes <= edits and (own not in found or (changes, first) < (found[own][2], found[own][1])):
-                found[own] = (p, first, changes)
-    return [(r, p, s, e) for (r, _), (p, s, e) in found.items()]
+        band, passage, shared = _candidates(np.sort((diagonal + shift) // BAND * len(index.data) + place), index)
+        likely.append((band * BAND - shift - len(index.data) + index.start[passage], passage, shared))
+    start, passage, shared = (np.concatenate(x) for x in zip(*likely))
+    row = np.searchsorted(ends - lengths + gaps, start + PASSAGE + BAND, "right") - 1
+    start -= gaps[row]
+    # Every edit costs at most Q shared q-grams.
+    least = np.maximum(0, -(-(index.size[passage] - Q + 1 - shared) // Q))
+    own = row * len(index.items) + index.item[passage]
+    order = np.lexsort((start, least, own))
+    row, start, passage, least, own = (x[order] for x in (row, start, passage, least, own))
+    pairs, first, pair = np.unique(own, return_index=True, return_inverse=True)
+    rank = np.arange(len(own)) - first[pair]
+    closest, where = np.full(len(pairs), PASSAGE), np.zeros(len(pairs), np.int64)
+    done, step = 0, 1
+    while True:  # the likeliest passages first; the others only if they may be closer
+        left = np.flatnonzero((rank >= done) & (least < closest[pair]))
+        if not len(left):
+            break
+        now = left[rank[left] < done + step]
+        for lo in range(0, len(now), ALIGNED):
+            part = now[lo:lo + ALIGNED]
+            changes = _aligned(data, (ends - lengths)[row[part]], ends[row[part]], start[part], passage[part], index)
+            good = changes <= index.edits[passage[part]]
+            for k, n in zip(part[good].tolist(), changes[good].tolist()):
+                if n < closest[pair[k]]:
+                    closest[pair[k]], where[pair[k]] = n, max(0, start[k] - (ends - lengths)[row[k]] - index.edits[passage[k]])
+        done, step = done + step, 2 * step
+    found = np.flatnonzero(closest < PASSAGE)
+    return list(zip((pairs[found] // len(index.items)).tolist(), (pairs[found] % len(index.items)).tolist(),
+                    where[found].tolist(), closest[found].tolist()))
+
+
+def _aligned(data: np.ndarray, low: np.ndarray, high: np.ndarray, start: np.ndarray, passage: np.ndarray, index: Passages) -> np.ndarray:
+    """Edits between passages and the texts, from `low` to `high` in `data`, around the places where bands meet them."""
+    reach = int(index.edits.max())
+    at = (start - reach)[:, None] + np.arange(PASSAGE + BAND + 2 * reach)
+    regions = np.where((at >= low[:, None]) & (at < high[:, None]), data[np.clip(at, 0, len(data) - 1)], np.int16(-1))
+    at = index.start[passage][:, None] + np.arange(PASSAGE)
+    return banded_edits(index.data[np.minimum(at, len(index.data) - 1)].astype(np.int16), index.size[passage], regions)
 
 
 def _passes(docs: DataFrame, benchmark: DataFrame, item: str):

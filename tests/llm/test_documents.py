@@ -78,6 +78,14 @@ def test_quotes_are_found_with_small_changes_only(spark):
     assert decontaminate.find_quotes(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_excerpts_are_found_wherever_they_begin(spark):
+    rnd = random.Random(5)
+    item = " ".join(sentence(rnd, 100))[:394]
+    texts = [f"{' '.join(sentence(rnd, 20))} {item[lo:lo + 96]} {' '.join(sentence(rnd, 20))}" for lo in range(394 - 96 + 1)]
+    benchmark = spark.createDataFrame([(1, item)], "item_id int, text string")
+    assert {r.doc_id for r in decontaminate.find_quotes(table(spark, texts), benchmark).collect()} == set(range(len(texts)))
+
+
 def test_languages_are_told_apart(spark):
     rnd = random.Random(3)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["schr", "eng", "ung", "ach"], "cc": ["éau", "oux", "ière", "çon"]}
