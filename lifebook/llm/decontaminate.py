@@ -9,7 +9,11 @@ kept, and a banded alignment of the passage with that region tells the true numb
 
 Texts are compared in lower case, with anything but letters and digits as single spaces, as UTF-8
 bytes.  Whole texts are searched.  NULL and empty texts quote nothing.  Items shorter than q
-characters after this are ignored, and items shorter than a passage are one passage.
+bytes after this are ignored, and items shorter than a passage are one passage.
+
+Items under 50 bytes, such as a name that answers a question, occur in many texts that don't quote them.
+So they count only where they are a whole line or sentence of the document, or several in a row, again
+with a share of edits.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +34,8 @@ from lifebook.llm.textunits import small_batches, string_array
 Q = 8
 PASSAGE, STRIDE = 96, 8
 MAX_EDITS = 0.08
+# Items with fewer bytes must be whole lines or sentences.
+SHORT = 50
 BAND = 16
 # Passages that are aligned with their regions at once.
 ALIGNED = 20_000
@@ -42,6 +49,13 @@ def plain(texts: pa.StringArray) -> pa.StringArray:
     return pc.ascii_trim(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN]+", " "), characters=" ")
 
 
+def sentences(texts: pa.StringArray) -> pa.StringArray:
+    """Plain texts with a line feed in place of the space where a line or sentence ends."""
+    texts = pc.replace_substring_regex(pc.utf8_lower(texts), r"[.!?…]+\pP*\s|[。！？؟।\r\x{2028}\x{2029}]", "\n")
+    texts = pc.replace_substring_regex(texts, r"[^\pL\pM\pN\n]+", " ")
+    return pc.ascii_trim(pc.replace_substring_regex(texts, r" ?\n[ \n]*", "\n"), characters=" \n")
+
+
 def grams(data: np.ndarray) -> np.ndarray:
     """Every run of 8 bytes as one number."""
     if len(data) < Q:
@@ -53,6 +67,87 @@ def _slot(values: np.ndarray) -> np.ndarray:
     return ((values * _MIX) >> np.uint64(64 - FILTER_BITS)).astype(np.int32)
 
 
+@dataclass
+class ShortItems:
+    """Items that are looked for as whole lines or sentences.
+
+    An item with k edits allowed is cut into k + 1 pieces, one of which a quote leaves as it is and moves by k
+    bytes at most.  So the first 6 bytes of each piece, with the places where they may stand, lead to the item.
+    """
+
+    text: np.ndarray      # a row per item, between END marks
+    size: np.ndarray
+    item: np.ndarray      # number of each one's item
+    key: np.ndarray       # sorted: 6 bytes and their place in a sentence; the row in `text` stands beside them
+    owner: np.ndarray
+
+    END, MARKS, MOST = 10, 4, int(MAX_EDITS * (SHORT - 1))
+
+    @classmethod
+    def build(cls, parts: list[bytes], numbers: list[int]) -> ShortItems:
+        keys = []
+        for n, part in enumerate(parts):
+            edits = int(MAX_EDITS * len(part))
+            for piece in range(edits + 1):
+                at = piece * len(part) // (edits + 1)
+                keys += [(int.from_bytes(part[at:at + 6], "little") | to << 48, n) for to in range(max(0, at - edits), at + edits + 1)]
+        keys.sort()
+        return cls(cls.framed(parts), np.array([len(p) for p in parts], np.int64), np.array(numbers, np.int64),
+                   np.array([k for k, _ in keys], np.uint64), np.array([n for _, n in keys], np.int64))
+
+    @classmethod
+    def framed(cls, parts: list[bytes]) -> np.ndarray:
+        mark = bytes([cls.END]) * cls.MARKS
+        width = SHORT + cls.MOST + 2 * cls.MARKS
+        return np.frombuffer(b"".join((mark + p + mark).ljust(width, b"\0") for p in parts), np.uint8).reshape(len(parts), width)
+
+    def find(self, texts: pa.StringArray) -> Iterator[tuple[int, int, int, int]]:
+        """(row, item number, start in the plain text, edits) of every quote."""
+        if not len(self.size):
+            return
+        texts = sentences(texts)
+        data = b"\n".join(texts.cast(pa.binary()).to_pylist())
+        codes = np.frombuffer(data + bytes(Q), np.uint8)
+        breaks = np.flatnonzero(codes[:len(data)] == self.END)
+        starts, stops = np.append(0, breaks + 1), np.append(breaks, len(data))
+        spans, sizes, longest = [], [], int(self.size.max()) + self.MOST
+        for more in range(longest + 1):  # one sentence, two in a row, and so on
+            size = stops[more:] - starts[:len(starts) - more]
+            fits = size <= longest
+            if not fits.any():
+                break
+            spans.append(starts[:len(starts) - more][fits])
+            sizes.append(size[fits])
+        if not spans:
+            return
+        span, size = np.concatenate(spans), np.concatenate(sizes)
+        every = grams(codes) & np.uint64((1 << 48) - 1)
+        pairs = []
+        for at in range(longest - 5):
+            reach = np.flatnonzero(size >= at + 6)
+            keys = every[span[reach] + at] | np.uint64(at << 48)
+            lo, hi = (np.searchsorted(self.key, keys, side) for side in ("left", "right"))
+            count = hi - lo
+            owner = self.owner[np.repeat(lo - np.cumsum(count) + count, count) + np.arange(count.sum())]
+            place = np.repeat(reach, count)
+            near = np.abs(size[place] - self.size[owner]) <= (MAX_EDITS * self.size[owner]).astype(np.int64)
+            pairs.append(place[near] * len(self.size) + owner[near])
+        place, owner = np.divmod(np.unique(np.concatenate(pairs)), len(self.size))
+        lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = np.cumsum(lengths + 1)
+        row = np.searchsorted(ends, span[place], "right")
+        inside = span[place] + size[place] < ends[row]
+        place, owner, row = place[inside], owner[inside], row[inside]
+        for lo in range(0, len(place), ALIGNED):
+            p, o = place[lo:lo + ALIGNED], owner[lo:lo + ALIGNED]
+            found = self.framed([data[a:a + n].replace(b"\n", b" ") for a, n in zip(span[p].tolist(), size[p].tolist())])
+            regions = np.pad(found.astype(np.int16), ((0, 0), (self.MOST, self.MOST + 1)), constant_values=-1)
+            changes = banded_edits(self.text[o].astype(np.int16), self.size[o] + 2 * self.MARKS, regions)
+            for k in np.flatnonzero(changes <= (MAX_EDITS * self.size[o]).astype(np.int64)).tolist():
+                r = int(row[lo + k])
+                yield r, int(self.item[o[k]]), int(span[p[k]] - ends[r] + lengths[r] + 1), int(changes[k])
+
+
 @dataclass
 class Passages:
     """Benchmark passages with an index of the q-grams of the texts that they are cut from."""
@@ -65,16 +160,22 @@ class Passages:
     start: np.ndarray     # of each passage: place in `data`, length, and number of its item
     size: np.ndarray
     item: np.ndarray
+    short: ShortItems
 
     @classmethod
     def build(cls, items: list, texts: list[str | None]) -> Passages:
         numbers: dict[object, int] = {}
         parts, found, places, starts, sizes, owners = [], [], [], [], [], []
-        end = 0
+        short, short_items, end = [], [], 0
         for item, text in zip(items, plain(string_array(pa.array(texts, pa.string()))).to_pylist()):
             data = np.frombuffer(text.encode(), np.uint8)
             if len(data) < Q:
                 continue
+            number = numbers.setdefault(item, len(numbers))
+            if len(data) < SHORT:
+                short.append(data.tobytes())
+                short_items.append(number)
+                continue
             last = max(0, len(data) - PASSAGE)
             cut = np.append(np.arange(0, last, STRIDE), last)
             parts.append(data)
@@ -82,7 +183,7 @@ class Passages:
             places.append(end + np.arange(len(found[-1])))
             starts.append(end + cut)
             sizes.append(np.full(len(cut), min(len(data), PASSAGE)))
-            owners.append(np.full(len(cut), numbers.setdefault(item, len(numbers))))
+            owners.append(np.full(len(cut), number))
             end += len(data)
         join = lambda arrays, kind: np.concatenate(arrays) if arrays else np.zeros(0, kind)
         gram = join(found, np.uint64)
@@ -90,7 +191,7 @@ class Passages:
         seen = np.zeros(1 << FILTER_BITS, bool)
         seen[_slot(gram)] = True
         return cls(list(numbers), join(parts, np.uint8), gram[order], join(places, np.int64)[order], seen,
-                   join(starts, np.int64), join(sizes, np.int64), join(owners, np.int64))
+                   join(starts, np.int64), join(sizes, np.int64), join(owners, np.int64), ShortItems.build(short, short_items))
 
     @cached_property
     def edits(self) -> np.ndarray:
@@ -98,7 +199,7 @@ class Passages:
 
     @cached_property
     def needed(self) -> np.ndarray:
-        return np.maximum(1, self.size - Q + 1 - self.edits * Q)
+        return self.size - Q + 1 - self.edits * Q
 
 
 def banded_edits(passages: np.ndarray, sizes: np.ndarray, regions: np.ndarray) -> np.ndarray:
@@ -145,7 +246,14 @@ def _candidates(keys: np.ndarray, index: Passages) -> tuple[np.ndarray, np.ndarr
 
 
 def find(texts: pa.StringArray, index: Passages) -> list[tuple[int, int, int, int]]:
-    """(row, item number, start in the plain text, edits) of the quoted passages: the closest one per row and item."""
+    """(row, item number, start in the plain text, edits) of the quotes: the closest one per row and item."""
+    closest: dict[tuple[int, int], tuple[int, int]] = {}
+    for row, item, start, edits in chain(_find_passages(texts, index), index.short.find(texts)):
+        closest[row, item] = min(closest.get((row, item), (edits, start)), (edits, start))
+    return [(row, item, start, edits) for (row, item), (edits, start) in closest.items()]
+
+
+def _find_passages(texts: pa.StringArray, index: Passages) -> list[tuple[int, int, int, int]]:
     if not len(index.gram) or not len(texts):
         return []
     texts = plain(texts)

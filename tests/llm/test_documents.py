@@ -86,6 +86,14 @@ def test_excerpts_are_found_wherever_they_begin(spark):
     assert {r.doc_id for r in decontaminate.find_quotes(table(spark, texts), benchmark).collect()} == set(range(len(texts)))
 
 
+def test_short_items_count_as_whole_lines_or_sentences_only(spark):
+    texts = ["We flew to New York in May.", "Where?\n - New York\nWhen?", "Where is it? New York. Yes!", "New York", "New Yorks", "in New York",
+             "He asked. What is the capitol of Peru? Lima.", "So what is the capital of Peru?", "It is old. Who? Dr. Ann Lee! Yes", "", None]
+    items = [(1, "New York"), (2, "What is the capital of Peru?"), (3, "Who? Dr. Ann Lee")]
+    got = decontaminate.find_quotes(table(spark, texts), spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in got) == [(1, 1, 0), (2, 1, 0), (3, 1, 0), (6, 2, 1), (8, 3, 0)]
+
+
 def test_languages_are_told_apart(spark):
     rnd = random.Random(3)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["schr", "eng", "ung", "ach"], "cc": ["éau", "oux", "ière", "çon"]}
