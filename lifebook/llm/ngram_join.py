@@ -13,8 +13,8 @@ Work goes in three steps.
    and shared bits leave room for a link.  Sets themselves decide at the end.
 
 A neighbourhood of any size is dealt out in groups of bounded size, see `_linked`.  NULL and empty texts
-have an empty set and link with nothing, and so does a NULL doc_id.  Texts that come under one doc_id count
-as linked, and the first of them in order stands for all where they are compared with others.
+have an empty set and link with nothing, and so does a NULL doc_id.  Every row is compared by itself, known
+by a number, so a doc_id may have several texts; in groups of doc_ids these count as linked.
 """
 
 from __future__ import annotations
@@ -83,9 +83,9 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands[:, k // PER_BAND] = (bands[:, k // PER_BAND] ^ least) * _STEP + np.uint64(k // PER_BAND)
         offsets = np.append(0, np.cumsum((sizes > 0) * BANDS)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes), *(pa.array(out[:, k].view(np.int64)) for k in range(2)),
+            [batch.column("doc_id"), batch.column("_row"), pa.array(sizes), *(pa.array(out[:, k].view(np.int64)) for k in range(2)),
              pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel().view(np.int64)))],
-            ["doc_id", "n_shingles", "_key1", "_key2", "_bands"])
+            ["doc_id", "_row", "n_shingles", "_key1", "_key2", "_bands"])
 
 
 def _first_of_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -177,7 +177,7 @@ def _linked(dealt: DataFrame, percent: int) -> DataFrame:
     def compare(f: pd.DataFrame) -> pd.DataFrame:
         out, encoder = [], word_encoder()
         for _, g in f.groupby("place", sort=False):
-            g = g.sort_values(["entry", "text"]).drop_duplicates("entry")
+            g = g.sort_values("entry")
             if len(g) > 1:
                 flat, ends = shingle_sets(pa.array(g["text"], pa.string()), encoder)
                 ids = g["entry"].to_numpy()
@@ -189,23 +189,41 @@ def _linked(dealt: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy(F.pmod(F.xxhash64("place"), shards).alias("shard")).applyInPandas(compare, "a long, b long").filter("a != b")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with a number for each row, stored so that it stays the same."""
+    checkpoint_base(docs.sparkSession)
+    return docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+
+
 def group(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of `docs` (doc_id, text).
 
     `component_id` is the smallest doc_id that links lead to.
     """
-    checkpoint_base(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    profiles, member, links = _row_links(_numbered(docs.select("doc_id", "text")), percent)
+    # From rows to doc_ids: rows with equal sets, linked rows, and the texts that a repeated doc_id has.
+    first = member.groupBy("entry").agg(F.min("doc_id").alias("first")).checkpoint()
+    across = links.join(first.select(F.col("entry").alias("a"), F.col("first").alias("x")), "a").join(
+        first.select(F.col("entry").alias("b"), F.col("first").alias("y")), "b").select("x", "y")
+    own = member.join(first, "entry").filter("doc_id != first").select("doc_id", "first")
+    linked = connected_components(across.union(own).toDF("a", "b"))
+    out = profiles.select("doc_id", "n_shingles").join(linked, profiles["doc_id"] == linked["node"], "left")
+    return out.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def _row_links(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Profiles of all rows, the entry (first row with an equal set) of each filled row, and links (a, b) of entries."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "_row", "text")
     profiles = docs.mapInArrow(
-        _profiles, "doc_id long, n_shingles long, _key1 long, _key2 long, _bands array<long>").checkpoint()
+        _profiles, "doc_id long, _row long, n_shingles long, _key1 long, _key2 long, _bands array<long>").checkpoint()
     same = ["_key1", "_key2", "n_shingles"]
     filled = profiles.filter("n_shingles > 0 and doc_id is not null")
-    entries = filled.groupBy(*same).agg(F.min("doc_id").alias("entry"), F.first("_bands").alias("_bands")).checkpoint()
+    entries = filled.groupBy(*same).agg(F.min("_row").alias("entry"), F.first("_bands").alias("_bands")).checkpoint()
 
     bands = entries.select("entry", F.explode("_bands").alias("band"))
     near = bands.repartition("band").sortWithinPartitions("band", "entry").mapInPandas(_first_of_runs, "a long, b long")
     hoods = connected_components(near).withColumnRenamed("node", "entry").withColumnRenamed("component", "hood")
-    texts = docs.join(hoods, docs["doc_id"] == hoods["entry"]).select("entry", "hood", "text").checkpoint()
+    texts = docs.join(hoods, docs["_row"] == hoods["entry"]).select("entry", "hood", "text").checkpoint()
 
     # Each group of a neighbourhood also gets the neighbourhood's first document.  What is linked with that
     # one needs no more comparing; every other document then meets all groups of its neighbourhood.
@@ -218,11 +236,8 @@ def group(docs: DataFrame, percent: int = 80) -> DataFrame:
     if not sizes.filter("groups > 1").isEmpty():
         links = links.union(_across(dealt.filter("groups > 1"), links, percent))
 
-    # Links between entries, and between the texts that a repeated doc_id has.
-    member = filled.join(entries.select(*same, "entry"), same).select("doc_id", "entry")
-    linked = connected_components(links.union(member.filter("doc_id != entry").select("doc_id", "entry")))
-    out = profiles.select("doc_id", "n_shingles").join(linked, profiles["doc_id"] == linked["node"], "left")
-    return out.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    member = filled.join(entries.select(*same, "entry"), same).select("doc_id", "_row", "entry").checkpoint()
+    return profiles, member, links
 
 
 def _across(dealt: DataFrame, links: DataFrame, percent: int) -> DataFrame:
@@ -241,9 +256,15 @@ def _across(dealt: DataFrame, links: DataFrame, percent: int) -> DataFrame:
 
 
 def keep_first(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """`docs` without the documents that another one of their group stands for: the smallest doc_id stays.
+    """`docs` without the rows that another one of their group stands for: the one with the smallest doc_id stays.
 
-    Rows without a doc_id stay, and of rows with the same doc_id all stay or go.
+    Rows without a doc_id stay.  Different texts of one doc_id stay or go each by itself.
     """
-    gone = group(docs, percent).filter("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    docs = _numbered(docs)
+    _, member, links = _row_links(docs, percent)
+    linked = connected_components(links)
+    grouped = member.join(linked, member["entry"] == linked["node"], "left").select(
+        "doc_id", "_row", F.coalesce("component", "entry").alias("component")).checkpoint()
+    first = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("first")).checkpoint()
+    gone = grouped.join(first, "component").filter("_row != first").select(F.col("_row").alias("_gone"))
+    return docs.join(gone, docs["_row"] == gone["_gone"], "left_anti").drop("_row")

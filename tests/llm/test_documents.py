@@ -64,6 +64,15 @@ def test_similar_documents_equal_all_pairs(spark, monkeypatch):
     assert kept == set(root)
 
 
+def test_texts_of_a_repeated_id_are_compared_each_by_itself(spark):
+    rnd = random.Random(6)
+    a, b = (" ".join(sentence(rnd, 60)) for _ in range(2))
+    rows = [(2, b), (1, a), (2, a), (3, b + " more"), (4, None), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, ngram_join.keep_first(docs).collect()), key=str) == sorted([(1, a), (2, b), (4, None), (None, a)], key=str)
+    assert {(r.doc_id, r.component_id) for r in ngram_join.group(docs).collect()} == {(1, 1), (2, 1), (3, 1), (4, 4), (None, None)}
+
+
 def test_quotes_are_found_with_small_changes_only(spark):
     rnd = random.Random(2)
     item = " ".join(sentence(rnd, 45))
