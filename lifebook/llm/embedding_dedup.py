@@ -4,7 +4,8 @@ Iterative quantisation learns, from a bounded sample, rotations after which the
 coordinates make a balanced binary code.  The code is cut into parts; each part is the key of a hash
 table.  Two close vectors differ in few bits, so they nearly always share a whole part and meet in
 some table, where the original vectors decide in double precision.  A pair counts in the first table
-in which it meets.
+in which it meets.  Codes are taken around the vectors' mean, which sets close vectors apart the more,
+the more all of them share a direction; so the number of tables is measured on the sample.
 
 Equal vectors with equal labels are one entry with a number of copies.  Tables' buckets are dealt out
 in blocks, so none of them has to fit in one task.  Vectors that are NULL, zero or hold a NULL or
@@ -25,6 +26,8 @@ from lifebook.session import checkpoint_base
 SAMPLE = 10_000
 # Chance that a pair just at the threshold meets in no table.
 MISS = 0.001
+# Tables above which codes get shorter instead.
+MOST_TABLES = 64
 # Vectors of a bucket that one task compares with as many others.
 BLOCK = 2_000
 # Rows, about, that one task takes at once.
@@ -47,12 +50,43 @@ def quantise(sample: np.ndarray, bits: int, rounds: int = 30) -> tuple[np.ndarra
 
 
 def table_shape(vectors: int, min_cosine: float) -> tuple[int, int]:
-    """(tables, bits of each): buckets get narrower as vectors get more, and tables more in turn."""
+    """(tables, bits of each) if the mean is zero: buckets get narrower as vectors get more, and tables more in turn.
+
+    A few vectors share one bucket.
+    """
+    if vectors <= 250:
+        return 1, 0
     width = int(np.clip(np.ceil(np.log2(max(vectors, 1) / 250)), 8, 24))
     meet = (1 - np.arccos(min_cosine) / np.pi) ** width
     return int(np.ceil(np.log(MISS) / np.log(1 - meet))), width
 
 
+def fitted_tables(sample: np.ndarray, vectors: int, min_cosine: float) -> tuple[int, int, np.ndarray, np.ndarray]:
+    """(tables, bits of each, mean, projection) with which pairs just at the threshold are missed less than MISS.
+
+    Each vector of the sample gets a partner at exactly that cosine, and what counts is how many of them meet.
+    """
+    tables, width = table_shape(vectors, min_cosine)
+    aside = np.random.default_rng(0).normal(size=sample.shape)
+    aside -= (aside * sample).sum(axis=1, keepdims=True) * sample
+    partners = min_cosine * sample + np.sqrt(1 - min_cosine ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    mean, axes = quantise(sample, max(1, tables * width))
+    while width:
+        if axes.shape[1] < tables * width:
+            axes = quantise(sample, tables * width)[1]
+        missed = np.ones(len(sample), bool)
+        for lo in range(0, tables * width, width):
+            part = axes[:, lo:lo + width]
+            missed &= (((sample - mean) @ part >= 0) != ((partners - mean) @ part >= 0)).any(axis=1)
+        if missed.mean() < MISS:
+            break
+        if tables < MOST_TABLES:
+            tables = min(MOST_TABLES, tables + max(1, tables // 2))
+        else:
+            width -= 1
+    return tables if width else 1, width, mean, axes[:, :tables * width]
+
+
 def _unit(vectors) -> np.ndarray:
     x = np.stack([np.asarray(v, np.float64) for v in vectors])
     x = x / np.abs(x).max(axis=1, keepdims=True)
@@ -113,8 +147,8 @@ def _links(entries: DataFrame, count: int, min_cosine: float) -> DataFrame:
     """(entry, n, root): links of an entry to others found in one bucket, and the smallest entry they lead to there."""
     spark = entries.sparkSession
     sample = entries.orderBy(F.xxhash64("entry"), "entry").limit(SAMPLE).select("_vector").collect()
-    tables, width = table_shape(count, min_cosine)
-    sent = spark.sparkContext.broadcast(quantise(_unit([r[0] for r in sample]), tables * width))
+    tables, width, *code = fitted_tables(_unit([r[0] for r in sample]), count, min_cosine)
+    sent = spark.sparkContext.broadcast(code)
 
     def encode(frames):
         mean, axes = sent.value

@@ -50,3 +50,21 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
         assert [got[i].component_id for i in range(len(x))] == root.tolist()
         assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, *_ in odd)
     assert embedding_dedup.link(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_links_are_found_among_vectors_that_share_a_direction(spark):
+    rnd = np.random.default_rng(1)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    x = unit(rnd.normal(size=(2000, 32)) / 32 ** 0.5 + 2 * np.eye(32)[0])
+    aside = rnd.normal(size=x.shape)
+    aside = unit(aside - (aside * x).sum(axis=1, keepdims=True) * x)
+    x = np.vstack([x, 0.981 * x + (1 - 0.981 ** 2) ** 0.5 * aside])
+    close = x @ x.T >= 0.98
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = sum(r.n_links for r in embedding_dedup.link(rows).collect())
+    assert found >= 0.998 * (close.sum() - len(x))
+
+
+def test_two_close_vectors_alone_are_linked(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0, 0.0], 1), (2, [1.0, 0.1, 0.0], 1)], "vec_id long, embedding array<double>, label int")
+    assert [r.n_links for r in embedding_dedup.link(rows).collect()] == [1, 1]
