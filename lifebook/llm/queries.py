@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifebook.llm import (
-    decontaminate, embedding_dedup, language_id, line_dedup, ngram_join, quality, sentencepieces, token_files, toxicity,
+    decontaminate, embedding_dedup, language_id, line_dedup, ngram_join, personal_data, quality, sentencepieces, token_alignment,
+    token_files, toxicity,
 )
 from lifebook.session import work_dir
 
@@ -86,3 +87,20 @@ def embedding_links(spark: SparkSession, path: str) -> DataFrame:
 def similar_documents(spark: SparkSession, path: str) -> DataFrame:
     """Groups of documents that share four fifths of their runs of five words."""
     return ngram_join.group(read(spark, path, "documents"), percent=80)
+
+
+def personal_spans(spark: SparkSession, path: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what fixed patterns find, and all spans."""
+    found = personal_data.find(read(spark, path, "documents").select("doc_id", "text"), personal_data.learn())
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer meet in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align(read(spark, path, "documents").select("doc_id", "text"),
+                                  os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
