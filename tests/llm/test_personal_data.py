@@ -49,6 +49,8 @@ def test_long_runs_take_no_longer():
 def test_decoding_equals_plain_viterbi(tagger):
     words = [w for line in P.read_marks(MARKED)[0] for w in line]
     random.Random(3).shuffle(words)
+    # Stretches of plain text between the sentences' words.
+    words = [w for lo in range(0, len(words), 20) for w in [*words[lo:lo + 20], *["and", "so", "it", "went", "on."] * 20]]
     bounds = [0, 1, 40, 300, len(words)]
     first = np.zeros(len(words), bool)
     first[bounds[:-1]] = True
