@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifebook.llm import (
-    decontaminate, embedding_dedup, language_id, line_dedup, ngram_join, personal_data, quality, sentencepieces, token_alignment,
-    token_files, toxicity,
+    decontaminate, embedding_dedup, language_id, line_dedup, ngram_join, personal_data, prefix_trie, quality, sentencepieces,
+    token_alignment, token_files, toxicity,
 )
 from lifebook.session import work_dir
 
@@ -104,3 +104,10 @@ def aligned_tokens(spark: SparkSession, path: str) -> DataFrame:
                                   os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def conversation_trie(spark: SparkSession, path: str) -> DataFrame:
+    """The prefix trie of all conversations, each begun with up to eight turns of the first one of its five."""
+    nodes = prefix_trie.build(read(spark, path, "conversations"), "conv_id - conv_id % 5", "crc32(string(conv_id)) % 9")
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+                        F.col("saved_bytes").alias("saved_tokens"), "ends_sha256")

@@ -34,6 +34,8 @@ SPACE = "▁"
 NEVER = -np.inf
 # Documents of more characters than this are dealt out in chunks of this length.
 CHUNK_CHARS = 1 << 16
+# Texts are encoded in slices of about so many bytes, ids are decoded so many documents at a time.
+SLICE_BYTES, SLICE_ROWS = 1 << 20, 200
 
 
 def maxplus(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -63,12 +65,6 @@ class Pieces:
         # How each piece grows at its two ends while it is merged; pieces that merging never makes are left out.
         self.grown = {p: g for p in self.ids if (g := self._growth(p))}
         self._stable: dict[tuple[str, str], bool] = {}
-        self.written = [b""] * len(every)
-        for p, i in self.ids.items():
-            self.written[i] = p.replace(SPACE, " ").encode()
-        for b, i in self.bytes.items():
-            self.written[i] = bytes([b])
-        self.written[self.unknown] = " ⁇ ".encode()
 
     def _growth(self, piece: str) -> tuple[list[str], list[str]] | None:
         parts = list(piece)
@@ -183,10 +179,25 @@ def load_pieces(model_path: str) -> Pieces:
     return Pieces(model_path)
 
 
+@lru_cache(maxsize=2)
+def written_pieces(model_path: str) -> pa.Array:
+    """The bytes that each id stands for."""
+    from sentencepiece import SentencePieceProcessor
+
+    sp = SentencePieceProcessor(model_file=model_path)
+
+    def written(i: int) -> bytes:
+        if sp.is_byte(i):
+            return bytes([int(sp.id_to_piece(i)[1:-1], 16)])
+        return b"" if sp.is_control(i) or sp.is_unused(i) else sp.id_to_piece(i).replace(SPACE, " ").encode()
+
+    return pa.array([" \u2047 ".encode() if sp.is_unknown(i) else written(i) for i in range(sp.get_piece_size())], pa.binary())
+
+
 @lru_cache(maxsize=2)
 def _encoder(model_path: str) -> UnitEncoder:
     pieces = load_pieces(model_path)
-    return UnitEncoder(lambda units: [pieces.encode_unit(u) for u in units], np.int32)
+    return UnitEncoder(lambda units: [pieces.encode_unit(u) for u in units], np.int32, limit=300_000)
 
 
 def transfer(pieces: Pieces, text: str, left: int, right: int) -> tuple[list, list, np.ndarray]:
@@ -275,7 +286,7 @@ def encode(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) ->
     def run(text_column: str, keep: list[str]):
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces, encoder = load_pieces(model_path), _encoder(model_path)
-            for batch in small_batches(batches, text_column):
+            for batch in small_batches(batches, text_column, SLICE_BYTES):
                 units = pieces.split(string_array(batch.column(text_column)))
                 codes, ends = encoder.encode(units)
                 ids = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(codes))
@@ -304,8 +315,8 @@ def decode(encoded: DataFrame, model_path: str, into: str = "decoded") -> DataFr
     keep = encoded.columns
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = pa.array(load_pieces(model_path).written, pa.binary())
-        for batch in (b.slice(lo, 500) for b in batches for lo in range(0, max(b.num_rows, 1), 500)):
+        written = written_pieces(model_path)
+        for batch in (b.slice(lo, SLICE_ROWS) for b in batches for lo in range(0, max(b.num_rows, 1), SLICE_ROWS)):
             ids = batch.column("ids")
             flat = written.take(ids.flatten())
             sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from lifebook.llm import token_files
+from lifebook.llm.sentencepieces import written_pieces
 from lifebook.llm.textunits import UnitEncoder, small_batches, string_array
 from lifebook.session import checkpoint_base
 
@@ -61,18 +62,13 @@ class Vocabularies:
         tokenizer, to_byte = token_files.load_tokenizer(byte_path), byte_values()
         self.pieces = SentencePieceProcessor(model_file=piece_path)
         written_a = [bytes(to_byte.get(c, 63) for c in tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())]
-        written_b = [self._piece_bytes(i) for i in range(self.pieces.get_piece_size())]
-        self.count_b = len(written_b)
-        self.bytes_a, self.bytes_b = pa.array(written_a, pa.binary()), pa.array(written_b, pa.binary())
-        self.size_a, self.size_b = (np.array([len(w) for w in ws], np.int64) for ws in (written_a, written_b))
+        self.bytes_a, self.bytes_b = pa.array(written_a, pa.binary()), written_pieces(piece_path)
+        self.count_b = len(self.bytes_b)
+        self.size_a, self.size_b = (pc.binary_length(w).to_numpy().astype(np.int64) for w in (self.bytes_a, self.bytes_b))
         self.encoder_a = UnitEncoder(lambda units: [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)],
                                      np.int32, limit=200_000)
         # Decimal ids followed by each of the signs that may come after one.
-        self.labels = pa.array([f"{i}{sign}" for i in range(max(len(written_a), len(written_b))) for sign in ",|;"], pa.string())
-
-    def _piece_bytes(self, i: int) -> bytes:
-        piece = self.pieces.id_to_piece(i)
-        return bytes([int(piece[1:-1], 16)]) if self.pieces.is_byte(i) else piece.replace("\u2581", " ").encode()
+        self.labels = pa.array([f"{i}{sign}" for i in range(max(len(written_a), self.count_b)) for sign in ",|;"], pa.string())
 
     def encode(self, texts: pa.StringArray) -> tuple[pa.ListArray, pa.ListArray]:
         """Ids of A and B for each text; none for texts that either of them doesn't give back."""
