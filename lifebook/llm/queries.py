@@ -93,7 +93,8 @@ def personal_spans(spark: SparkSession, path: str) -> DataFrame:
     """Personal data in every document: counts and a digest of what fixed patterns find, and all spans."""
     found = personal_data.find(read(spark, path, "documents").select("doc_id", "text"), personal_data.learn())
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    others = lambda kind: F.size(F.array_remove(F.transform("base", lambda s: s["kind"]), kind))
+    counts = [(F.size("base") - others(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
