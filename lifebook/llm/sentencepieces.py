@@ -65,6 +65,11 @@ class Pieces:
         # How each piece grows at its two ends while it is merged; pieces that merging never makes are left out.
         self.grown = {p: g for p in self.ids if (g := self._growth(p))}
         self._stable: dict[tuple[str, str], bool] = {}
+        # Length of the longest piece that begins with three characters; with others, no piece is longer than two.
+        self.reach: dict[str, int] = {}
+        for p in self.grown:
+            if len(p) > self.reach.get(p[:3], 2):
+                self.reach[p[:3]] = len(p)
 
     def _growth(self, piece: str) -> tuple[list[str], list[str]] | None:
         parts = list(piece)
@@ -135,10 +140,10 @@ class Pieces:
         A text has one stable encoding, so a position that leads nowhere once never does.
         """
         n, at, found, dead = len(unit), 0, [], set()
-        grown, known, stable, longest = self.grown, self._stable, self.stable, self.longest
+        grown, known, stable, reach = self.grown, self._stable, self.stable, self.reach
         while at < n:
             before = found[-1] if found else None
-            for end in range(min(n, at + longest), at, -1):
+            for end in range(min(n, at + reach.get(unit[at:at + 3], 2)), at, -1):
                 p = unit[at:end]
                 if (p in grown or end == at + 1) and end not in dead:
                     if before is None or (ok := known.get((before, p))) or ok is None and stable(before, p):
