@@ -12,7 +12,7 @@ import pandas as pd
 
 RAW_TABLES = (
     "policy", "life", "benefit", "claim", "claim_event", "requirement", "document",
-    "application", "uw_life", "uw_requirement", "bpm_task", "ntu",
+    "application", "uw_life", "uw_requirement", "bpm_task", "ntu", "tp_verification",
 )
 
 

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from lifebook.plans import claims, claims_sql, overview, overview_sql, pipelines, underwriting, underwriting_sql
+from lifebook.plans import claims, claims_sql, history, history_sql, overview, overview_sql, pipelines, underwriting, underwriting_sql
 from tests.frames import diff, duck, duck_rows, spark_rows
 
 
 def _job(name: str):
-    for module in (claims, underwriting, pipelines, overview):
+    for module in (claims, underwriting, pipelines, overview, history):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
 
 
 CASES = [(n, _job(n), sql) for n, sql in
-         {**claims_sql.REFERENCE_SQL, **underwriting_sql.REFERENCE_SQL, **overview_sql.REFERENCE_SQL}.items()]
+         {**claims_sql.REFERENCE_SQL, **underwriting_sql.REFERENCE_SQL, **overview_sql.REFERENCE_SQL,
+          **history_sql.REFERENCE_SQL}.items()]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
