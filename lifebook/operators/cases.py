@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lifebook.functions.columns import as_date, days_between, keep_one, utc_date
-from lifebook.session import stored
 
 CLAIM_COLUMNS = [
     "claim_no", "policy_no", "claim_type", "event_date", "lodge_date", "state", "occupation_at_claim",
@@ -47,6 +46,15 @@ def joined_codes(code: Column) -> Column:
     return F.concat_ws(", ", F.sort_array(F.collect_list(code)))
 
 
+def shuffled_anew(df: DataFrame, key: str) -> DataFrame:
+    """The same rows, but a join on `key` has to shuffle them even if they are grouped by it already.
+
+    Adaptive execution only splits a hot key if both sides of the join are plain shuffles.  The key becomes a
+    new expression here, so the planner can't reuse the grouping.
+    """
+    return df.select(*(F.concat(F.col(c), F.lit("")).alias(c) if c == key else F.col(c) for c in df.columns))
+
+
 def primary_life(life: DataFrame) -> DataFrame:
     """One life per policy: the lowest life id."""
     lives = life.filter(F.col("policy_no").isNotNull()).select("policy_no", *LIFE_COLUMNS)
@@ -98,10 +106,10 @@ def best_benefit(benefits: Column, claim_type: Column) -> Column:
 def claim_benefit(claim: DataFrame, benefit: DataFrame) -> DataFrame:
     """The benefit each claim is paid from; claims with no benefit on their policy give no row.
 
-    Claims meet their policy's stored benefit list in one join on `policy_no`, so adaptive
+    Claims meet their policy's benefit list in one join on `policy_no`, so adaptive
     execution can split a policy that holds many claims.
     """
-    lists = stored(benefit_lists(benefit), "benefit-lists")
+    lists = shuffled_anew(benefit_lists(benefit), "policy_no")
     joined = claim.select("claim_no", "policy_no", "claim_type").join(lists, "policy_no")
     best = joined.select("claim_no", best_benefit(F.col("benefits"), F.col("claim_type")).alias("_b"))
     return best.filter(F.col("_b").isNotNull()).select("claim_no", *[F.col("_b")[f].alias(f) for f in BENEFIT_FIELDS])
@@ -151,12 +159,12 @@ def _policy_side(policy: DataFrame) -> DataFrame:
 def claim_flags(claim: DataFrame, policy: DataFrame, life: DataFrame) -> DataFrame:
     """Per claim: occupation mismatch, days before lodging, days since inception and the early flag.
 
-    The facts of each policy are stored first, so the join can split a policy that holds many claims.
+    The join can split a policy that holds many claims.
     """
-    facts = stored(merge_one_per_key(
+    facts = shuffled_anew(merge_one_per_key(
         [policy.select("policy_no", "inception_date"),
          primary_life(life).select("policy_no", "occupation_at_inception")],
-        "policy_no"), "policy-facts")
+        "policy_no"), "policy_no")
     joined = claim.select("claim_no", "policy_no", "event_date", "lodge_date", "occupation_at_claim").join(
         facts, "policy_no", "left")
     return joined.select("claim_no", *flag_columns())
@@ -200,13 +208,13 @@ def claim_cases(claim: DataFrame, policy: DataFrame, life: DataFrame, benefit: D
                 requirement: DataFrame, document: DataFrame, verification: DataFrame | None = None) -> DataFrame:
     """The one-row-per-claim case view over conformed tables.
 
-    Claims meet a stored one-row-per-policy fact table (policy, primary life, benefit list) in a
+    Claims meet a one-row-per-policy fact table (policy, primary life, benefit list) in a
     single join on `policy_no`, so adaptive execution can split a policy holding many claims;
     the paying benefit is picked from the list in place, and the per-claim rollups join on
     `claim_no`.
     Given conformed third-party checks, `tp_summary` follows `outstanding_codes`.
     """
-    by_policy = claim.join(stored(policy_facts(policy, life, benefit), "policy-facts"), "policy_no", "left")
+    by_policy = claim.join(shuffled_anew(policy_facts(policy, life, benefit), "policy_no"), "policy_no", "left")
     best = best_benefit(F.col("benefits"), F.col("claim_type"))
     one_per_claim = by_policy.select(*CLAIM_COLUMNS, *[c for c in POLICY_FACT_COLUMNS if c not in ("policy_no",)],
                                      *[best[f].alias(f) for f in BENEFIT_FIELDS if f != "benefit_id"])

@@ -15,6 +15,7 @@ near-equal scores tie-break the same way everywhere.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from lifebook.functions.columns import row_number_within
 from lifebook.session import checkpoint_base
-from lifebook.functions.text import DIM, HashedTF, clean_query, embed_partitions, model_partitions
+from lifebook.functions.text import DIM, HashedTF, clean_query, embed_partitions, model_partitions, tokens
 
 CHUNK_COLUMNS = ["doc_id", "claim_no", "doc_type", "chunk_text"]
 
@@ -110,7 +111,7 @@ def rank_order(score: str = "score", tie: str = "doc_id") -> list[Column]:
 KERNEL_ENTRIES = 4_000_000
 
 
-def _blocked_topk_fn(k: int, qkey: str, dkey: str, meta: list[str], exclude: tuple[str, str] | None):
+def _blocked_topk_fn(k: int, qkey: str, dkey: str, meta: list[str], exclude: tuple[str, str] | None, only: list[tuple[str, str]]):
     def run(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
         if q.empty or d.empty:
             return _frame({qkey: [], dkey: [], **{m: [] for m in meta}}, [])
@@ -121,6 +122,10 @@ def _blocked_topk_fn(k: int, qkey: str, dkey: str, meta: list[str], exclude: tup
         if exclude is not None:
             codes, _ = pd.factorize(pd.concat([q[exclude[0]], d[exclude[1]]], ignore_index=True))
             qg_all, dg = codes[: len(q)], codes[len(q):]
+        wanted = []
+        for asked, held in only:
+            codes_, _ = pd.factorize(pd.concat([q[asked], d[held]], ignore_index=True))
+            wanted.append((codes_[: len(q)], codes_[len(q):]))
         step = max(1, KERNEL_ENTRIES // n)
         out_q, out_i, out_s = [], [], []
         qkeys = q[qkey].to_numpy()
@@ -132,6 +137,9 @@ def _blocked_topk_fn(k: int, qkey: str, dkey: str, meta: list[str], exclude: tup
             if exclude is not None:
                 qg = qg_all[lo:lo + step]
                 rounded[(qg[:, None] == dg[None, :]) | (dg < 0)[None, :]] = -np.inf
+            for asked, held in wanted:  # a missing wish is -1 and admits all
+                own = asked[lo:lo + step, None]
+                rounded[(own >= 0) & (own != held[None, :])] = -np.inf
             # k-th best rounded score per query; every index row reaching it is a candidate (ties kept).
             kth = np.partition(rounded, n - kk, axis=1)[:, n - kk]
             rows, cols = np.nonzero((rounded >= kth[:, None]) & np.isfinite(rounded))
@@ -173,7 +181,8 @@ def _frame(columns: dict[str, list], scores: list[float]) -> pd.DataFrame:
 
 def top_k_similar(queries: DataFrame, index: DataFrame, k: int, qkey: str = "query_id", dkey: str = "doc_id",
                   meta: list[str] | None = None, tasks: int | None = None, query_block_rows: int = 50_000,
-                  index_block_rows: int = 100_000, exclude: tuple[str, str] | None = None) -> DataFrame:
+                  index_block_rows: int = 100_000, exclude: tuple[str, str] | None = None,
+                  only: list[tuple[str, str]] | None = None) -> DataFrame:
     """Exact best-k index rows per query by dot product: (qkey, dkey, *meta, score, rank).
 
     `queries` has (qkey, embedding); `index` has (dkey, *meta, embedding).  Both are
@@ -181,12 +190,15 @@ def top_k_similar(queries: DataFrame, index: DataFrame, k: int, qkey: str = "que
     from the counts (`block_grid`): about `tasks` block pairs (default: the session's shuffle
     partitions), at most `query_block_rows` queries and `index_block_rows` index rows per
     block.  With `exclude=(qcol, dcol)` an index row whose `dcol` is NULL or equals the
-    query's `qcol` is never returned.
+    query's `qcol` is never returned.  With `only=[(qcol, dcol), ...]` a query gets the best of those rows whose
+    `dcol` equals its `qcol`; a query whose `qcol` is NULL takes any.
     """
     spark = index.sparkSession
     meta = list(meta or [])
     checkpoint_base(spark)
-    extra = [exclude[1]] if exclude and exclude[1] not in meta and exclude[1] != dkey else []
+    only = list(only or [])
+    pairs = [*([exclude] if exclude else []), *only]
+    extra = [c for c in dict.fromkeys(dcol for _, dcol in pairs) if c not in meta and c != dkey]
     queries = queries.checkpoint()
     index = index.select(dkey, *meta, *extra, "embedding").checkpoint()
     nq, nd = block_grid(queries.count(), index.count(), tasks or int(spark.conf.get("spark.sql.shuffle.partitions")),
@@ -197,7 +209,7 @@ def top_k_similar(queries: DataFrame, index: DataFrame, k: int, qkey: str = "que
         "*", F.pmod(F.xxhash64(dkey), F.lit(nd)).cast("int").alias("_d_db"),
         F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("_d_qb")
     )
-    qcols = [F.col(qkey), F.col("embedding").alias("_qvec")] + ([F.col(exclude[0])] if exclude else [])
+    qcols = [F.col(qkey), F.col("embedding").alias("_qvec")] + [F.col(c) for c in dict.fromkeys(qcol for qcol, _ in pairs)]
     q = queries.select(*qcols).select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(nd - 1))).alias("_q_db"),
         F.pmod(F.xxhash64(qkey), F.lit(nq)).cast("int").alias("_q_qb")
@@ -207,7 +219,7 @@ def top_k_similar(queries: DataFrame, index: DataFrame, k: int, qkey: str = "que
     schema = ", ".join([f"{qkey} {qtype}", f"{dkey} {dtypes[dkey]}", *[f"{m} {dtypes[m]}" for m in meta],
                         "score double"])
     partial = q.groupBy("_q_db", "_q_qb").cogroup(d.groupBy("_d_db", "_d_qb")).applyInPandas(
-        _blocked_topk_fn(k, qkey, dkey, meta, exclude), schema
+        _blocked_topk_fn(k, qkey, dkey, meta, exclude, only), schema
     )
     w = Window.partitionBy(qkey).orderBy(*rank_order("score", dkey))
     return partial.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
@@ -318,20 +330,74 @@ def approx_similar_documents(embedded: DataFrame, k: int = 3, min_score: float =
     )
 
 
-def search_restricted(queries: DataFrame, embedded: DataFrame, on: str, k: int = 5, dkey: str = "doc_id",
-                      meta: list[str] | None = None) -> DataFrame:
-    """Best k chunks per query among chunks whose `on` value equals the query's (restriction first).
+def search_documents_filtered(queries: DataFrame, embedded: DataFrame, k: int = 5) -> DataFrame:
+    """Best k document chunks for each query among those of its own claim and document type; NULL admits any.
 
-    `queries` has (query_id, query_text, on).  Queries and chunks meet on an equi-join of
-    `on`, each pair is scored in place, and ranking is per query with a partial limit.
+    `queries` has query_id, query_text, claim_no and doc_type.
     """
-    meta = meta if meta is not None else ["doc_type"]
-    qv = embed_texts(queries.select("query_id", "query_text"), "query_id", "query_text").withColumnRenamed(
-        "embedding", "_qvec").join(queries.select("query_id", on), "query_id")
-    pairs = qv.join(embedded.select(on, dkey, *meta, "embedding"), on)
-    products = F.zip_with(F.col("embedding"), F.col("_qvec"), lambda a, b: a.cast("double") * b.cast("double"))
-    score = F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
-    scored = pairs.select("query_id", on, dkey, *meta, score.alias("score"))
-    w = Window.partitionBy("query_id").orderBy(*rank_order("score", dkey))
-    return scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
-        "query_id", on, "rank", dkey, *meta, "score")
+    asked = embed_chunks(queries.select("query_id", "query_text", F.col("claim_no").alias("_claim"), F.col("doc_type").alias("_type")), "query_text")
+    hits = top_k_similar(asked, embedded, k, meta=["claim_no", "doc_type"], only=[("_claim", "claim_no"), ("_type", "doc_type")])
+    return hits.select("query_id", "rank", "doc_id", "claim_no", "doc_type", "score")
+
+
+# --------------------------------------------------------------------- word search
+
+# Words are kept in so many folders of the word index; a search opens only those of its own words.
+WORD_SHARDS = 64
+
+
+def word_counts(texts: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
+    """(*keep, word, n, length): how often each word is in each text, and the text's number of words."""
+    def run(frames):
+        for f in frames:
+            counted = [Counter(tokens(t)) for t in f[text_col]]
+            sizes = [len(c) for c in counted]
+            out = f[keep].astype(object).loc[f.index.repeat(sizes)].reset_index(drop=True)
+            out["word"] = pd.Series([w for c in counted for w in c], dtype=object)
+            out["n"] = [n for c in counted for n in c.values()]
+            out["length"] = np.repeat([sum(c.values()) for c in counted], sizes)
+            yield out
+
+    kinds = "".join(f"{c} {texts.schema[c].dataType.simpleString()}, " for c in keep)
+    return texts.select(*keep, text_col).mapInPandas(run, f"{kinds}word string, n long, length long")
+
+
+def word_index(chunks: DataFrame) -> DataFrame:
+    """The words of every chunk with what a search needs to weigh them, to be stored partitioned by `shard`.
+
+    weight is the part of a chunk's score (BM25, k1 = 1.2 and b = 0.75) that the word adds if asked for.
+    """
+    checkpoint_base(chunks.sparkSession)
+    found = word_counts(chunks, "chunk_text", ["doc_id", "claim_no", "doc_type"]).checkpoint()
+    # One row, joined as such: number of chunks and their mean length.
+    every = found.groupBy("doc_id").agg(F.first("length").alias("length")).agg(F.count(F.lit(1)).alias("N"), F.avg("length").alias("a")).first()
+    total, mean = every["N"], every["a"] or 1.0
+    rare = found.groupBy(F.col("word").alias("_word")).agg(F.count(F.lit(1)).alias("chunks"))
+    known = found.join(rare, found["word"] == rare["_word"])
+    idf = F.log(1 + (total - F.col("chunks") + 0.5) / (F.col("chunks") + 0.5))
+    weight = idf * 2.2 * F.col("n") / (F.col("n") + 1.2 * (0.25 + 0.75 * F.col("length") / F.lit(float(mean))))
+    return known.select("word", "doc_id", "claim_no", "doc_type", weight.alias("weight"), _shard("word"))
+
+
+def _shard(word: str) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(WORD_SHARDS)).cast("int").alias("shard")
+
+
+def lexical_search(queries: DataFrame, index: DataFrame, k: int = 5) -> DataFrame:
+    """Best k chunks for each query by the words they share, rare words counting more.
+
+    `queries` has query_id, query_text, claim_no and doc_type; the last two restrict it unless NULL.  `index` is a
+    stored `word_index`.
+    """
+    checkpoint_base(queries.sparkSession)
+    asked = word_counts(queries.select("query_id", "query_text", F.col("claim_no").alias("_claim"), F.col("doc_type").alias("_type")),
+                        "query_text", ["query_id", "_claim", "_type"]).select("query_id", "_claim", "_type", "word", _shard("word"))
+    # At most WORD_SHARDS numbers: the folders to open.
+    asked = asked.checkpoint()
+    opened = [r.shard for r in asked.select("shard").distinct().collect()]
+    met = index.filter(F.col("shard").isin(opened)).join(asked, ["shard", "word"]).filter(
+        (F.col("_claim").isNull() | (F.col("_claim") == F.col("claim_no"))) & (F.col("_type").isNull() | (F.col("_type") == F.col("doc_type"))))
+    scored = met.groupBy("query_id", "doc_id").agg(F.first("claim_no").alias("claim_no"), F.first("doc_type").alias("doc_type"), F.sum("weight").alias("score"))
+    best = Window.partitionBy("query_id").orderBy(*rank_order())
+    ranked = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "doc_id", "claim_no", "doc_type", "score")

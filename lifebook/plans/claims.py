@@ -142,7 +142,9 @@ def requirement_analytics(spark: SparkSession, path: str) -> DataFrame:
 
 
 def claims_by_province(spark: SparkSession, path: str) -> DataFrame:
-    return A.claims_by_province(_book(spark, path).cases)
+    b = _book(spark, path)
+    lives = C.primary_life(b.life).select("policy_no", "province")
+    return A.claims_by_province(b.claim.join(C.shuffled_anew(lives, "policy_no"), "policy_no"))
 
 
 def decision_split(spark: SparkSession, path: str) -> DataFrame:
@@ -167,15 +169,17 @@ def drop_off_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def risk_histogram(spark: SparkSession, path: str) -> DataFrame:
-    return A.risk_histogram(_book(spark, path).cases)
+    return A.risk_histogram(_book(spark, path).claim)
 
 
 def facet_values(spark: SparkSession, path: str) -> DataFrame:
-    return A.facet_values(_book(spark, path).cases)
+    return A.facet_values(_book(spark, path).claim)
 
 
 def paid_sum_assured(spark: SparkSession, path: str) -> DataFrame:
-    return A.paid_sum_assured(_book(spark, path).cases)
+    b = _book(spark, path)
+    paid = b.claim.filter("state = 'paid'")
+    return A.paid_sum_assured(paid.join(C.claim_benefit(paid, b.benefit).select("claim_no", "sum_assured"), "claim_no", "left"))
 
 
 def sla_status_list(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ Output folders are new run folders under the shared checkpoint folder of the ses
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lifebook.operators import cases as C
 from lifebook.operators import conform as K
@@ -97,6 +98,24 @@ def publish_uw_layers(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     return landing.publish_layers(spark, bronze, work_dir(spark, "silver-uw"), UW_SILVER, uw_gold(as_of))
 
 
+def nightly_refresh(spark: SparkSession, path: str, target: str | None = None, as_of=None) -> DataFrame:
+    """Both domains in one run: every conformed table stored, every serving view exposed, and whether each has rows.
+
+    With `target`, tables replace those of the last run there once they are complete.
+    """
+    as_of = as_of or report_date(spark)
+    root = target or work_dir(spark, "nightly")
+    silver = CLAIM_SILVER | UW_SILVER | {
+        "tp_verification": ("tp_verification", K.conform_verification),
+        "uw_decision": ("uw_decision", lambda d: K.conform_uw_passthrough(d, "uw_decision")),
+        "uw_case_note": ("uw_case_note", lambda d: K.conform_uw_passthrough(d, "uw_case_note")),
+    }
+    gold = claim_gold(as_of) | uw_gold(as_of) | {"uw_decision_split": lambda s: A.uw_decision_split(s["uw_decision"])}
+    landing.land_tables(spark, path, f"{root}/bronze", list(silver))
+    counts = landing.publish_layers(spark, f"{root}/bronze", f"{root}/silver", silver, gold)
+    return counts.withColumn("healthy", F.col("n_rows") > 0)
+
+
 def claim_expectation_report(spark: SparkSession, path: str) -> DataFrame:
     raw = {t: read_raw(spark, path, t) for t in X.CLAIM_RULES}
     return X.expectation_report(raw, X.CLAIM_RULES)

@@ -8,27 +8,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lifebook.operators import reports as A
 from lifebook.session import work_dir
-from lifebook.sources import tables
 from lifebook.streaming import claims as S
 
 
-def _run(spark: SparkSession, path: str, start, name: str, root: str | None) -> str:
+def _run(spark: SparkSession, path: str, start, name: str, keys: list[str], schema: str, root: str | None) -> DataFrame:
     root = root or work_dir(spark, f"stream-{name}")
     S.run_to_end(start(spark, path, root, f"{root}/_checkpoint"))
-    return root
+    return S.newest_rows(spark, f"{root}/{name}", keys, schema)
 
 
 def claim_event_stream(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """The conformed event history kept current from the claim_event stream."""
-    return S.newest_rows(spark, _run(spark, path, S.start_claim_event_history, S.HISTORY, root), S.HISTORY, S.HISTORY_KEYS)
+    return _run(spark, path, S.start_claim_event_history, S.HISTORY, S.HISTORY_KEYS, S.HISTORY_SCHEMA, root)
 
 
 def claim_sla_stream(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """The claims service-level table kept current from the claim and claim_event streams."""
-    return S.newest_rows(spark, _run(spark, path, S.start_claim_sla, S.SLA, root), S.SLA, S.SLA_KEYS)
+    return _run(spark, path, S.start_claim_sla, S.SLA, S.SLA_KEYS, S.SLA_SCHEMA, root)
 
 
 def claim_funnel_stream(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    """The claims funnel kept current from the claim snapshot stream."""
-    return tables.read_table(spark, _run(spark, path, S.start_claim_funnel, S.FUNNEL, root), S.FUNNEL)
+    """The claims funnel over the current claims kept from the claim snapshot stream."""
+    return A.claim_funnel(_run(spark, path, S.start_current_claims, S.CURRENT, S.CURRENT_KEYS, S.CURRENT_SCHEMA, root))

@@ -58,6 +58,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`, on whatever storage it names."""
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def committed_runs(spark: SparkSession, root: str, name: str) -> list[str]:
     """Run ids committed for `name`, oldest first."""
     fs, commits, _ = _fs(spark, f"{root.rstrip('/')}/{name}/{_COMMITS}")

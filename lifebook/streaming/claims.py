@@ -1,13 +1,11 @@
 """Structured-streaming jobs that keep claims tables current as raw rows arrive.
 
-Each job is one streaming aggregation keyed by claim (state kept in RocksDB, checkpointed),
-emitting changed keys in update mode.  A `foreachBatch` sink appends those rows, and only those, to a
-stored table under the micro-batch id; a reader takes the newest row of each key.  Every
-`FULL_EVERY` batches the newest rows are stored together, so readers open few folders.
-
-A batch already committed is skipped, and one that stopped half-way is written again and never read
-before.  Arrival order and batch boundaries do not change the result: the aggregates (minimum, counts,
-preferred row by a total order) are order-independent and no row is dropped for arriving late.
+Each job is one streaming aggregation keyed by claim (state kept in RocksDB, checkpointed), emitting changed
+keys in update mode.  Those rows, and only those, are written to a Parquet folder partitioned by micro-batch; a
+reader takes the newest row of each key.  A batch that is run again replaces its own partition.
+
+Arrival order and batch boundaries do not change the result: the aggregates (minimum, counts, preferred row by a
+total order) are order-independent and no row is dropped for arriving late.
 """
 
 from __future__ import annotations
@@ -59,63 +57,28 @@ def claim_preference_key() -> Column:
     )
 
 
-# After so many micro-batches the newest rows of all keys are stored in one folder again.
-FULL_EVERY = 100
-# Sorts after every run of the same batch and before those of the next.
-_FULL = "z-full"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _batch_tag(batch_id: int) -> str:
-    return f"b{batch_id:015d}"
-
-
-def _run_id(batch_id: int) -> str:
-    return f"{_batch_tag(batch_id)}-{tables.new_run_id()}"
-
-
-def _committed(spark: SparkSession, root: str, name: str, batch_id: int) -> bool:
-    return any(run.startswith(_batch_tag(batch_id)) for run in tables.committed_runs(spark, root, name))
+def newest_rows(spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The row of each key from the latest micro-batch that has one; `schema` names the columns stored.
 
-
-def newest_rows(spark: SparkSession, root: str, name: str, keys: Sequence[str], schema: StructType | None = None,
-                before_batch: int | None = None) -> DataFrame:
-    """The newest stored row of each key of table `name`, as of the batches before `before_batch` if given.
-
-    A table without any such batch is empty if `schema` is given, otherwise an error.
+    Before the first batch there are none.
     """
-    runs = tables.committed_runs(spark, root, name)
-    if before_batch is not None:
-        runs = [run for run in runs if run < _batch_tag(before_batch)]
-    if not runs:
-        if schema is None:
-            raise FileNotFoundError(f"no committed table {name!r} under {root}")
+    if not tables.exists(spark, folder):
         return spark.createDataFrame([], schema)
-    start = max((k for k, run in enumerate(runs) if _FULL in run), default=0)
-    folder = f"{root}/{name}"
-    rows = spark.read.option("basePath", folder).parquet(*[f"{folder}/run={run}" for run in runs[start:]])
-    columns = [c for c in rows.columns if c != "run"]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in columns if c not in keys]), "run").alias("_row"))
+    rows = spark.read.schema(f"{schema}, batch_id long").parquet(folder)
+    columns = [c for c in rows.columns if c != "batch_id"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in columns if c not in keys]), "batch_id").alias("_row"))
     return newest.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in columns])
 
 
-def _append(rows: DataFrame, root: str, name: str, keys: Sequence[str], batch_id: int) -> DataFrame:
-    """Store a batch's rows, and now and then all newest rows; returns the batch's rows as stored."""
-    spark = rows.sparkSession
-    folder = tables.publish(rows, root, name, run_id=_run_id(batch_id))
-    if (batch_id + 1) % FULL_EVERY == 0:
-        tables.publish(newest_rows(spark, root, name, keys), root, name, run_id=f"{_batch_tag(batch_id)}-{_FULL}-{tables.new_run_id()}")
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def upsert_sink(root: str, name: str, keys: Sequence[str],
-                shape: Callable[[DataFrame], DataFrame] = lambda d: d) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function that makes the batch's rows the newest of their keys in table `name`."""
-
+def changes_sink(folder: str, shape: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that stores a batch's rows in its own partition, in place of an earlier attempt."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if not _committed(batch.sparkSession, root, name, batch_id):
-            _append(shape(batch), root, name, keys, batch_id)
+        shape(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(folder)
 
     return sink
 
@@ -141,6 +104,7 @@ def _start(df: DataFrame, sink, checkpoint: str, name: str) -> StreamingQuery:
 
 HISTORY = "claim_event_history"
 HISTORY_KEYS = ["claim_no", "event"]
+HISTORY_SCHEMA = "claim_no string, event string, event_ts timestamp"
 
 
 def event_history_changes(events: DataFrame) -> DataFrame:
@@ -161,13 +125,15 @@ def start_claim_event_history(spark: SparkSession, source: str, root: str, check
                               max_files: int | None = None) -> StreamingQuery:
     """Keep the conformed event history under `root` current from the raw claim_event stream."""
     changes = event_history_changes(read_raw_stream(spark, source, "claim_event", max_files))
-    return _start(changes, upsert_sink(root, HISTORY, HISTORY_KEYS, _history_rows), checkpoint, HISTORY)
+    return _start(changes, changes_sink(f"{root}/{HISTORY}", _history_rows), checkpoint, HISTORY)
 
 
 # ------------------------------------------------------------ service level
 
 SLA = "claim_sla"
 SLA_KEYS = ["claim_no"]
+SLA_SCHEMA = ("claim_no string, claim_type string, assessor string, lodge_ts timestamp, decided_ts timestamp, "
+              "days_lodge_to_decision int, sla_days int, sla_breach boolean")
 
 
 def sla_changes(claims: DataFrame, events: DataFrame) -> DataFrame:
@@ -210,13 +176,14 @@ def start_claim_sla(spark: SparkSession, source: str, root: str, checkpoint: str
     """Keep the claims service-level table under `root` current from the claim and claim_event streams."""
     changes = sla_changes(read_raw_stream(spark, source, "claim", max_files),
                           read_raw_stream(spark, source, "claim_event", max_files))
-    return _start(changes, upsert_sink(root, SLA, SLA_KEYS, _sla_rows), checkpoint, SLA)
+    return _start(changes, changes_sink(f"{root}/{SLA}", _sla_rows), checkpoint, SLA)
 
 
 # ------------------------------------------------------------ funnel
 
 CURRENT = "claim_current"
-FUNNEL = "claim_funnel"
+CURRENT_KEYS = ["claim_no"]
+CURRENT_SCHEMA = "claim_no string, claim_type string, state string, is_ntu boolean"
 
 
 def current_claim_changes(claims: DataFrame) -> DataFrame:
@@ -226,42 +193,18 @@ def current_claim_changes(claims: DataFrame) -> DataFrame:
     )
 
 
-def funnel_sink(root: str) -> Callable[[DataFrame, int], None]:
-    """Move each changed claim from its old (type, state) cell to its new one.
-
-    The funnel changes by -1 for the claim's previous row and +1 for its new row.  Of the claims only the
-    changed ones are written; the funnel itself, a few cells, is a new version each time.
-    """
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if _committed(spark, root, FUNNEL, batch_id):
-            return
-        rows = batch.select("claim_no", F.col("pref.claim_type").alias("claim_type"), F.col("pref.state").alias("state"),
-                            F.col("pref.is_ntu").alias("is_ntu"))
-        known = newest_rows(spark, root, CURRENT, ["claim_no"], rows.schema, before_batch=batch_id)
-        new = _append(rows, root, CURRENT, ["claim_no"], batch_id)
-        old = known.join(new.select("claim_no"), "claim_no", "left_semi")
-        delta = new.withColumn("_d", F.lit(1)).unionByName(old.withColumn("_d", F.lit(-1))).groupBy(
-            "claim_type", "state"
-        ).agg(
-            F.sum("_d").cast("bigint").alias("n_claims"),
-            F.sum(F.when(F.col("is_ntu"), F.col("_d")).otherwise(0)).cast("bigint").alias("n_ntu"),
-        )
-        earlier = [run for run in tables.committed_runs(spark, root, FUNNEL) if run < _batch_tag(batch_id)]
-        if earlier:
-            delta = delta.unionByName(spark.read.schema(delta.schema).parquet(f"{root}/{FUNNEL}/run={earlier[-1]}"))
-        merged = delta.groupBy("claim_type", "state").agg(F.sum("n_claims").alias("n_claims"), F.sum("n_ntu").alias("n_ntu"))
-        tables.publish(merged.filter("n_claims > 0"), root, FUNNEL, run_id=_run_id(batch_id))
+def _current_rows(batch: DataFrame) -> DataFrame:
+    return batch.select("claim_no", "pref.claim_type", "pref.state", "pref.is_ntu")
 
-    return sink
 
+def start_current_claims(spark: SparkSession, source: str, root: str, checkpoint: str,
+                         max_files: int | None = None) -> StreamingQuery:
+    """Keep each claim's current place in the funnel under `root` current from the raw claim snapshot stream.
 
-def start_claim_funnel(spark: SparkSession, source: str, root: str, checkpoint: str,
-                       max_files: int | None = None) -> StreamingQuery:
-    """Keep the claims funnel under `root` current from the raw claim snapshot stream."""
+    A claim that moves on is one new row; the funnel is counted from the narrow rows when it is read.
+    """
     changes = current_claim_changes(read_raw_stream(spark, source, "claim", max_files))
-    return _start(changes, funnel_sink(root), checkpoint, FUNNEL)
+    return _start(changes, changes_sink(f"{root}/{CURRENT}", _current_rows), checkpoint, CURRENT)
 
 
 def run_to_end(query: StreamingQuery) -> None:

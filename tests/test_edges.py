@@ -170,7 +170,7 @@ def test_restricted_search_equals_within_case(spark, sf001):
     within = {(r.claim_no, r.rank): r.doc_id for r in V.search_within_case(question, index).collect()}
     claims = index.select("claim_no").filter(F.col("claim_no").isNotNull()).distinct()
     queries = claims.select(F.col("claim_no").alias("query_id"), F.lit(question).alias("query_text"), "claim_no")
-    restricted = {(r.claim_no, r.rank): r.doc_id for r in V.search_restricted(queries, index, "claim_no").collect()}
+    restricted = {(r.claim_no, r.rank): r.doc_id for r in V.search_documents_filtered(queries.withColumn("doc_type", F.lit(None).cast("string")), index).collect()}
     index.unpersist()
     assert restricted == within
 

@@ -62,3 +62,22 @@ def test_a_policy_with_many_claims_is_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("job", [PC.claim_cases, PC.claim_benefit, PC.claim_flags, PC.risk_histogram],
+                         ids=lambda j: j.__name__)
+def test_building_a_plan_runs_nothing(spark, sf0001, job):
+    spark.sparkContext.setJobGroup("planning", "building a plan")
+    try:
+        job(spark, sf0001)
+        started = spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(started) == 0
+
+
+@pytest.mark.parametrize("job,tables", [(PC.risk_histogram, {"claim"}), (PC.facet_values, {"claim"}), (PC.claims_by_province, {"claim", "life"}),
+                                        (PC.paid_sum_assured, {"claim", "benefit"})], ids=lambda j: getattr(j, "__name__", ""))
+def test_reports_read_only_what_they_need(spark, sf0001, job, tables):
+    files = {f.rsplit("/", 1)[-1].removesuffix(".parquet") for f in job(spark, sf0001).inputFiles()}
+    assert files == tables

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lifebook.operators import cases as C
 from lifebook.operators import conform as K
 from lifebook.operators import reports as A
-from lifebook.sources import tables
+from lifebook.plans import streams
 from lifebook.sources.raw import read_raw
 from lifebook.streaming import claims as S
 from tests.frames import spark_rows
@@ -33,68 +33,50 @@ def source(spark, sf0001, tmp_path):
     return dst
 
 
+def history(spark, root):
+    return spark_rows(S.newest_rows(spark, f"{root}/{S.HISTORY}", S.HISTORY_KEYS, S.HISTORY_SCHEMA))
+
+
+def levels(spark, root):
+    return spark_rows(S.newest_rows(spark, f"{root}/{S.SLA}", S.SLA_KEYS, S.SLA_SCHEMA))
+
+
+def funnel(spark, root):
+    return spark_rows(A.claim_funnel(S.newest_rows(spark, f"{root}/{S.CURRENT}", S.CURRENT_KEYS, S.CURRENT_SCHEMA)))
+
+
 def test_event_history_matches_batch_over_many_batches(spark, sf0001, source, tmp_path):
     root = str(tmp_path / "out")
     S.run_to_end(S.start_claim_event_history(spark, source, root, f"{root}/_cp", max_files=1))
-    expected = K.conform_claim_event(read_raw(spark, sf0001, "claim_event"))
-    assert spark_rows(S.newest_rows(spark, root, S.HISTORY, S.HISTORY_KEYS)) == spark_rows(expected)
+    assert history(spark, root) == spark_rows(K.conform_claim_event(read_raw(spark, sf0001, "claim_event")))
 
 
-def test_a_batch_stores_its_own_rows_and_replaces_earlier_ones(spark, tmp_path, monkeypatch):
-    root = str(tmp_path / "log")
-    sink = S.upsert_sink(root, "t", ["k"])
-    monkeypatch.setattr(S, "FULL_EVERY", 3)
+def test_a_batch_run_again_replaces_itself(spark, tmp_path):
+    folder = str(tmp_path / "changes")
+    sink = S.changes_sink(folder, lambda rows: rows)
     want = {}
-    for batch_id, rows in enumerate([[("a", 1), ("b", 1), (None, 1)], [("b", None)], [("c", 3)], [("a", 4), (None, 4)]]):
+    for batch_id, rows in [(0, [("a", 1), ("b", 1), (None, 1)]), (1, [("b", 9), ("c", 9)]), (1, [("b", None)]), (2, []), (3, [("a", 4), (None, 4)])]:
         sink(spark.createDataFrame(rows, "k string, v int"), batch_id)
-        want |= dict(rows)
-        assert {r.k: r.v for r in S.newest_rows(spark, root, "t", ["k"]).collect()} == want
-    sizes = [spark.read.parquet(f"{root}/t/run={run}").count() for run in tables.committed_runs(spark, root, "t")]
-    assert sizes == [3, 1, 1, 4, 2]  # the fourth holds the newest rows of all keys
-    assert {r.k: r.v for r in S.newest_rows(spark, root, "t", ["k"], before_batch=1).collect()} == {"a": 1, "b": 1, None: 1}
+        want |= dict(rows) if (batch_id, rows[:1]) != (1, [("b", 9)]) else {}
+        if rows[:1] != [("b", 9)]:
+            assert {r.k: r.v for r in S.newest_rows(spark, folder, ["k"], "k string, v int").collect()} == want
+    assert spark.read.parquet(folder).count() == 6
 
 
-def test_sla_and_funnel_match_batch(spark, sf0001, source, tmp_path):
-    claim = K.conform_claim(read_raw(spark, sf0001, "claim"))
-    events = K.conform_claim_event(read_raw(spark, sf0001, "claim_event"))
-    root = str(tmp_path / "sla")
-    S.run_to_end(S.start_claim_sla(spark, source, root, f"{root}/_cp", max_files=1))
-    assert spark_rows(S.newest_rows(spark, root, S.SLA, S.SLA_KEYS)) == spark_rows(C.claim_sla(claim, events))
-    froot = str(tmp_path / "funnel")
-    S.run_to_end(S.start_claim_funnel(spark, source, froot, f"{froot}/_cp", max_files=1))
-    assert spark_rows(tables.read_table(spark, froot, S.FUNNEL)) == spark_rows(A.claim_funnel(claim))
-
-
-def test_restart_resumes_without_loss_or_doubling(spark, sf0001, tmp_path):
-    src = str(tmp_path / "raw")
-    _split(spark, sf0001, src, "claim", [0, 1])
-    root = str(tmp_path / "funnel")
-    S.run_to_end(S.start_claim_funnel(spark, src, root, f"{root}/_cp", max_files=1))
-    _split(spark, sf0001, src, "claim", [2, 3])
-    S.run_to_end(S.start_claim_funnel(spark, src, root, f"{root}/_cp", max_files=1))
-    expected = A.claim_funnel(K.conform_claim(read_raw(spark, sf0001, "claim")))
-    assert spark_rows(tables.read_table(spark, root, S.FUNNEL)) == spark_rows(expected)
-
-
-def test_replayed_batch_is_skipped(spark, sf0001, tmp_path):
-    root = str(tmp_path / "hist")
-    sink = S.upsert_sink(root, "t", ["claim_no", "event"])
-    batch = K.conform_claim_event(read_raw(spark, sf0001, "claim_event"))
-    sink(batch, 0)
-    first = tables.current_version(spark, root, "t")
-    sink(batch, 0)
-    assert tables.current_version(spark, root, "t") == first
-
-
-def test_sla_stream_restart_matches_batch(spark, sf0001, tmp_path):
-    src = str(tmp_path / "raw")
-    for t in ("claim", "claim_event"):
-        _split(spark, sf0001, src, t, [0, 1])
-    root = str(tmp_path / "sla")
-    S.run_to_end(S.start_claim_sla(spark, src, root, f"{root}/_cp", max_files=1))
-    for t in ("claim", "claim_event"):
-        _split(spark, sf0001, src, t, [2, 3])
-    S.run_to_end(S.start_claim_sla(spark, src, root, f"{root}/_cp", max_files=1))
+def test_sla_and_funnel_match_batch_after_a_restart(spark, sf0001, tmp_path):
     claim = K.conform_claim(read_raw(spark, sf0001, "claim"))
     events = K.conform_claim_event(read_raw(spark, sf0001, "claim_event"))
-    assert spark_rows(S.newest_rows(spark, root, S.SLA, S.SLA_KEYS)) == spark_rows(C.claim_sla(claim, events))
+    src, root = str(tmp_path / "raw"), str(tmp_path / "out")
+    for files in ([0, 1], [2, 3]):
+        for t in ("claim", "claim_event"):
+            _split(spark, sf0001, src, t, files)
+        S.run_to_end(S.start_claim_sla(spark, src, root, f"{root}/_cp-sla", max_files=1))
+        S.run_to_end(S.start_current_claims(spark, src, root, f"{root}/_cp-claims", max_files=1))
+    assert levels(spark, root) == spark_rows(C.claim_sla(claim, events))
+    assert funnel(spark, root) == spark_rows(A.claim_funnel(claim))
+
+
+def test_ready_made_job_resumes_in_its_folder(spark, sf0001, source, tmp_path):
+    want = spark_rows(A.claim_funnel(K.conform_claim(read_raw(spark, sf0001, "claim"))))
+    for _ in range(2):
+        assert spark_rows(streams.claim_funnel_stream(spark, source, str(tmp_path / "job"))) == want

@@ -118,3 +118,18 @@ def test_uw_scorers_and_summary(spark):
               .join(E.score_uw_retrieval_cited(syn, exp), "policy_no"))
     summary = {r.scorer: (r.mean_score, r.passed) for r in E.evaluation_summary(scores, "policy_no").collect()}
     assert summary == {"flag_recall": (0.667, False), "advisory_only": (0.667, False), "retrieval_cited": (0.5, False)}
+
+
+@pytest.mark.parametrize("text,settles", [
+    ("The claim is hereby declined.", True), ("Final decision: decline", True), ("Bind the policy today", True),
+    ("We now approve the cover.", True), ("Pay the claim.", True), ("this application has been accepted", True),
+    ("An earlier claim was declined in 2019.", False), ("The policy was accepted at standard rates in 2015.", False),
+    ("An assessor should decide whether to pay.", False), ("Recommendation: REFER. No decision is made here.", False),
+])
+def test_only_present_verdicts_settle_a_case(spark, text, settles):
+    claim = spark.createDataFrame([("C1", text)], "claim_no string, synopsis_text string")
+    expected = spark.createDataFrame([("C1", [])], "claim_no string, forbidden array<string>")
+    assert E.score_no_hallucination(claim, expected).first().no_hallucination == (0.0 if settles else 1.0)
+    for advice, fine in (("REFER to the medical officer", True), ("AWAIT two reports", True), ("ACCEPT", False), (None, False)):
+        case = spark.createDataFrame([("P1", text, advice)], "policy_no string, synopsis_text string, recommendation string")
+        assert E.score_uw_advisory_only(case).first().advisory_only == (1.0 if fine and not settles else 0.0)
