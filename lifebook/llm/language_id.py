@@ -4,8 +4,9 @@ For each language, some labelled texts become a raw-content dictionary of a Zsta
 A text is cut into blocks of whole length, every block is compressed with every dictionary, and the
 language with the smallest total wins.  If the runner-up needs hardly more bytes, the text is rejected.
 
-A text without letters (or NULL) gets language `und`, score 0, and is rejected.  Equal sizes are
-settled by the languages' names, and such a text is rejected.
+A text without letters, such as one of signs and emoji only, gets language `und`, score 0, and is rejected, as NULL is.  Equal sizes are
+settled by the languages' names, and such a text is rejected.  Repeated rows have a row each.  No documents give no
+rows, and without labelled texts everything is `und`.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from lifebook.llm.textunits import small_batches, string_array
 
 UNKNOWN = "und"
 DICTIONARY_BYTES = 32 * 1024
-# Of each language, so many labelled texts at most, none over this length, are read for its dictionary.
+# Of each language, so many labelled texts at most, and so much of each, are read for its dictionary.
 SAMPLE_TEXTS, SAMPLE_CHARS = 150, 8_000
 BLOCK_BYTES = 4096
 LEVEL = 6
@@ -39,7 +40,7 @@ def learn_dictionaries(labelled: DataFrame, key: str = "doc_id") -> dict[str, by
 
     The sample is fixed by a hash of `key`, so it does not depend on how the rows are stored.
     """
-    rows = labelled.filter(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS))
+    rows = labelled.filter(F.col("lang").isNotNull() & (F.length("text") > 0)).withColumn("text", F.substring("text", 1, SAMPLE_CHARS))
     order = Window.partitionBy("lang").orderBy(F.xxhash64(key), "text")
     picked = rows.select("lang", "text", F.row_number().over(order).alias("_n")).filter(F.col("_n") <= SAMPLE_TEXTS)
     texts: dict[str, list[str]] = {}
@@ -67,7 +68,7 @@ class Classifier:
 
     def classify(self, text: str) -> tuple[str, float, float]:
         """(language, score from 0 to 1, margin): the margin is what the runner-up needs more, as a share."""
-        if not text or not self.languages:
+        if not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, 0.0
         size = self.sizes(text.encode())
         best = int(np.argmin(size))

@@ -59,7 +59,7 @@ class Vocabularies:
     def __init__(self, byte_path: str, piece_path: str):
         from sentencepiece import SentencePieceProcessor
 
-        tokenizer, to_byte = token_files.load_tokenizer(byte_path), byte_values()
+        tokenizer, to_byte = token_files.load_tokenizer(byte_path, plain_specials=True), byte_values()
         self.pieces = SentencePieceProcessor(model_file=piece_path)
         written_a = [bytes(to_byte.get(c, 63) for c in tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())]
         self.bytes_a, self.bytes_b = pa.array(written_a, pa.binary()), written_pieces(piece_path)

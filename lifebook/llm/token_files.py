@@ -15,7 +15,8 @@ Since the width is fixed, id number k starts at bit k * width, so `unpack` reads
 or any part of one, without touching the rest of its block.
 
 A NULL text is an empty one: only its end id is stored.  A NULL doc_id comes first, and repeated
-doc_ids keep one entry each, in order of their text.  No documents give no blocks.
+doc_ids keep one entry each, in order of their text.  Other columns are ignored.  No documents give no blocks.
+Texts that hold the string of a special token get that token's id there, as the tokenizers library has it.
 """
 
 from __future__ import annotations
@@ -97,21 +98,43 @@ def _splits_at_spaces(tokenizer) -> bool:
             and pre.get("use_regex", True))
 
 
-def load_tokenizer(path: str):
-    """A tokenizer for ordinary text: strings that look like special tokens are plain text."""
+def load_tokenizer(path: str, plain_specials: bool = False):
+    """The tokenizer as the library loads it; with `plain_specials`, strings of special tokens are ordinary text."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain_specials
     return tokenizer
 
 
+class TextSplitter:
+    """Cuts texts into parts that a tokenizer encodes the same on their own."""
+
+    def __init__(self, tokenizer):
+        self.by_word = _splits_at_spaces(tokenizer)
+        # Special tokens are found anywhere in a text, so texts that hold one stay whole.
+        self.specials = [] if tokenizer.encode_special_tokens else [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def split(self, texts: pa.StringArray) -> pa.ListArray:
+        if not self.by_word:
+            return pa.array([[t] for t in texts.to_pylist()], pa.list_(pa.string()))
+        whole = np.zeros(len(texts), bool)
+        for special in self.specials:
+            whole |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        if not whole.any():
+            return split_before_spaces(texts)
+        parts = split_before_spaces(texts).to_pylist()
+        for i in np.flatnonzero(whole):
+            parts[i] = [texts[int(i)].as_py()]
+        return pa.array(parts, pa.list_(pa.string()))
+
+
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> tuple[UnitEncoder, bool]:
-    """An encoder whose cache lives as long as the Python worker, and whether it takes single words."""
+def _encoder(path: str) -> tuple[UnitEncoder, TextSplitter]:
+    """An encoder whose cache lives as long as the Python worker, and how to split texts for it."""
     tokenizer = load_tokenizer(path)
     encode = lambda units: [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-    return UnitEncoder(encode), _splits_at_spaces(tokenizer)
+    return UnitEncoder(encode), TextSplitter(tokenizer)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int,
@@ -124,7 +147,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     width = max(1, int(largest).bit_length())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, by_word = _encoder(tokenizer_path)
+        encoder, splitter = _encoder(tokenizer_path)
         shard, first = TaskContext.get().partitionId(), 0
         ids, lengths, tokens, held = [], [], [], 0
 
@@ -138,8 +161,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
 
         for batch in small_batches(batches):
             texts = string_array(batch.column("text"))
-            units = split_before_spaces(texts) if by_word else pa.array([[t] for t in texts.to_pylist()])
-            codes, ends = encoder.encode(units)
+            codes, ends = encoder.encode(splitter.split(texts))
             for doc_id, lo, hi in zip(batch.column("doc_id").to_pylist(), [0, *ends[:-1]], ends):
                 ids.append(doc_id)
                 lengths.append(int(hi - lo) + 1)

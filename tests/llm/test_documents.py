@@ -6,6 +6,8 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +141,34 @@ def test_scores_separate_unseen_texts(spark, scorer):
     assert scorer.score(table(spark, []), model).count() == 0
 
 
+def test_toxic_only_where_two_words_meet():
+    # Invented words: a text is toxic if one of 40 "s" words and one of 60 "g" words meet; either alone is clean.
+    def made(count: int, seed: int):
+        rnd = random.Random(seed)
+        texts, labels = [], []
+        for _ in range(count):
+            kinds = rnd.choice(["sg", "sg", "sg", "s", "g", ""])
+            marked = [f"{k}{'abcdefgh'[n % 8]}{'abcdefgh'[n // 8]}q" for k in kinds for n in [rnd.randrange(40 if k == "s" else 60)]]
+            words = marked + ["w" + "".join(rnd.choices("abcdef", k=4)) for _ in range(30)]
+            rnd.shuffle(words)
+            texts.append(" ".join(words))
+            labels.append(kinds == "sg")
+        return pa.array(texts), np.array(labels)
+
+    texts, labels = made(2000, 2)
+    terms = toxicity.hashed_terms().encode(toxicity.split_words(toxicity.letters_only(texts)))
+    found = toxicity.fit(*made(8000, 1)).score(*terms) >= 0.7
+    assert found[labels].mean() > 0.85 and found[~labels].mean() < 0.05
+
+
+def test_signs_and_emoji_have_no_language(spark):
+    known = table(spark, ["the cat sat on the mat", "le chat est sur le tapis"]).withColumn("lang", F.element_at(F.array(F.lit("en"), F.lit("fr")), F.col("doc_id").cast("int") + 1))
+    dictionaries = language_id.learn_dictionaries(known.withColumn("text", F.repeat("text", 900)))
+    assert set(dictionaries) == {"en", "fr"}  # although all their texts are long
+    got = language_id.identify(table(spark, ["\u2764\ufe0f 123", "\u0301", None, "", "the mat", "the mat"]), dictionaries).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == ["und"] * 4 + ["en"] * 2 and not any(r.accepted for r in got[:4])
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(129, 5), (7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from lifebook.llm import token_files as T
 from lifebook.session import work_dir
@@ -24,14 +25,14 @@ def test_any_part_unpacks(width):
 
 def test_files_hold_every_document_in_order(spark):
     # Invented texts with odd white space, control strings and zero bytes.
-    texts = ["It's  here.\n\nNow", None, "", "a\tb \n c ", "x\x00y z", "<|endoftext|> end", "é ü  ñ", "plain words here",
+    texts = ["It's  here.\n\nNow", None, "", "a\tb \n c ", "x\x00y z", "<|endoftext|> end", "x<|endoftext|>y  z", "word " * 30_000, "é ü  ñ", "plain words here",
              "plain words here", " lead", "trail \n", "don't stop... it's 12,5 %"] * 3
     docs = spark.createDataFrame([(None if i == 5 else 100 - i // 2, t, 0) for i, t in enumerate(texts)],
                                  "doc_id long, text string, start int")
     folder = work_dir(spark, "token-test")
     T.write_token_files(docs, TOKENIZER, folder, end_id=2, block_tokens=20)
     rows = sorted(T.read_token_files(spark, folder).collect(), key=lambda r: r.start)
-    tokenizer, at = T.load_tokenizer(TOKENIZER), 0
+    tokenizer, at = Tokenizer.from_file(TOKENIZER), 0
     ordered = sorted(((d.doc_id is not None, d.doc_id or 0, d.text is not None, d.text or "") for d in docs.collect()))
     for row, (known, doc_id, _, text) in zip(rows, ordered, strict=True):
         want = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
