@@ -163,7 +163,10 @@ def _links(entries: DataFrame, count: int, min_cosine: float) -> DataFrame:
         encode, f"entry long, copies long, label {label}, _vector array<double>, codes array<int>").checkpoint()
     buckets = coded.select("entry", "label", F.posexplode("codes").alias("table", "part"))
     large = buckets.groupBy("label", "table", "part").count().filter(F.col("count") > BLOCK)
-    large = large.withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int")).drop("count")
+    large = large.withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int")).checkpoint()
+    # Vectors of a divided bucket are dealt once for each of its blocks.
+    repeated = large.agg(F.sum(F.col("count") * (F.col("blocks") - 1))).first()[0] or 0
+    large = large.drop("count")
     dealt = coded.select("*", F.posexplode("codes").alias("table", "part")).join(large, ["label", "table", "part"], "left")
     blocks = F.coalesce("blocks", F.lit(1))
     # Every two blocks of a bucket meet in one place, and each block meets itself.
@@ -171,7 +174,7 @@ def _links(entries: DataFrame, count: int, min_cosine: float) -> DataFrame:
         "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     low, high = F.least("own", "other"), F.greatest("own", "other")
     dealt = dealt.withColumn("place", F.xxhash64("label", "table", "part", low, high)).withColumn("single", low == high)
-    shards = max(1, count * tables // TASK_ROWS)
+    shards = max(1, (count * tables + repeated) // TASK_ROWS)
 
     def compare(f: pd.DataFrame) -> pd.DataFrame:
         out = []

@@ -62,11 +62,11 @@ def shared_lines(docs: DataFrame, min_docs: int) -> DataFrame:
 def drop_shared_lines(docs: DataFrame, min_docs: int = 10, broadcast_lines: int = BROADCAST_LINES) -> DataFrame:
     """`docs` without the lines shared by `min_docs` documents, plus `n_lines` and `n_dropped`.
 
-    Columns of these names that `docs` already has are replaced.
+    Columns of these names that `docs` already has are replaced; `_row` and `_shared` are used inside and dropped.
     """
     spark = docs.sparkSession
     checkpoint_base(spark)
-    docs = docs.drop("n_lines", "n_dropped")
+    docs = docs.drop("n_lines", "n_dropped", "_row", "_shared")
     columns = docs.columns
     shared = shared_lines(docs, min_docs).select("line").checkpoint()
     few = shared.limit(broadcast_lines + 1).count() <= broadcast_lines
@@ -93,20 +93,19 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, broadcast_lines: int
                 [*columns, "n_lines", "n_dropped"])
 
     if not few:
-        docs = _with_shared(docs, shared)
+        # Rows are numbered, so that many rows of one doc_id (or of none) don't come together.
+        docs = _with_shared(docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint(), shared)
     fields = [f for f in docs.schema.fields if f.name in columns]
     return docs.mapInArrow(drop, StructType([*fields, StructField("n_lines", LongType()), StructField("n_dropped", LongType())]))
 
 
 def _with_shared(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """Add to each document the shared lines found under its doc_id, as hashes in `_shared`."""
+    """Add to each document, numbered by `_row`, its own shared lines as hashes in `_shared`."""
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows, hashes = _distinct_per_text(*line_hashes(string_array(batch.column("text"))))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows)), pa.array(hashes)], ["_doc", "line"])
+            yield pa.RecordBatch.from_arrays([batch.column("_row").take(pa.array(rows)), pa.array(hashes)], ["_row", "line"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", "text").mapInArrow(explode, f"_doc {kind}, line long").join(shared, "line")
-    per_doc = found.groupBy("_doc").agg(F.collect_set("line").alias("_shared"))
-    joined = docs.join(per_doc, docs["doc_id"].eqNullSafe(per_doc["_doc"]), "left")
-    return joined.withColumn("_shared", F.coalesce("_shared", F.array().cast("array<long>"))).drop("_doc")
+    found = docs.select("_row", "text").mapInArrow(explode, "_row long, line long").join(shared, "line")
+    joined = docs.join(found.groupBy("_row").agg(F.collect_set("line").alias("_shared")), "_row", "left")
+    return joined.withColumn("_shared", F.coalesce("_shared", F.array().cast("array<long>")))

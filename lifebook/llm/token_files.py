@@ -173,7 +173,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         if ids:
             yield row()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", F.substring("text", 1, 100)).sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(encode, BLOCK_SCHEMA).write.mode("errorifexists").parquet(folder)
 
 
