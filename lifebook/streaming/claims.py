@@ -83,21 +83,25 @@ def changes_sink(folder: str, shape: Callable[[DataFrame], DataFrame]) -> Callab
     return sink
 
 
-def _start(df: DataFrame, sink, checkpoint: str, name: str) -> StreamingQuery:
-    """Start a query whose state is in RocksDB, off the Java heap; the session keeps its own setting."""
-    conf = df.sparkSession.conf
-    before = conf.get(_STATE_PROVIDER, None)
-    conf.set(_STATE_PROVIDER, _ROCKSDB)
+def start_keyed(df: DataFrame, sink, checkpoint: str, name: str, every: str | None = None) -> StreamingQuery:
+    """Start a query whose state is in RocksDB, off the Java heap; the session keeps its own settings.
+
+    It ends once everything present is processed, or goes on and looks for more `every` so often.  Only then are
+    batches without new rows run, which timers may need.
+    """
+    conf, own = df.sparkSession.conf, {_STATE_PROVIDER: _ROCKSDB, "spark.sql.streaming.noDataMicroBatches.enabled": str(every is not None).lower()}
+    before = {k: conf.get(k, None) for k in own}
+    for k, v in own.items():
+        conf.set(k, v)
     try:
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).queryName(name)
-            .foreachBatch(sink).trigger(availableNow=True).start()
+            .foreachBatch(sink).trigger(**trigger).start()
         )
     finally:
-        if before is None:
-            conf.unset(_STATE_PROVIDER)
-        else:
-            conf.set(_STATE_PROVIDER, before)
+        for k, v in before.items():
+            conf.unset(k) if v is None else conf.set(k, v)
 
 
 # ------------------------------------------------------------ event history
@@ -125,7 +129,7 @@ def start_claim_event_history(spark: SparkSession, source: str, root: str, check
                               max_files: int | None = None) -> StreamingQuery:
     """Keep the conformed event history under `root` current from the raw claim_event stream."""
     changes = event_history_changes(read_raw_stream(spark, source, "claim_event", max_files))
-    return _start(changes, changes_sink(f"{root}/{HISTORY}", _history_rows), checkpoint, HISTORY)
+    return start_keyed(changes, changes_sink(f"{root}/{HISTORY}", _history_rows), checkpoint, HISTORY)
 
 
 # ------------------------------------------------------------ service level
@@ -176,7 +180,7 @@ def start_claim_sla(spark: SparkSession, source: str, root: str, checkpoint: str
     """Keep the claims service-level table under `root` current from the claim and claim_event streams."""
     changes = sla_changes(read_raw_stream(spark, source, "claim", max_files),
                           read_raw_stream(spark, source, "claim_event", max_files))
-    return _start(changes, changes_sink(f"{root}/{SLA}", _sla_rows), checkpoint, SLA)
+    return start_keyed(changes, changes_sink(f"{root}/{SLA}", _sla_rows), checkpoint, SLA)
 
 
 # ------------------------------------------------------------ funnel
@@ -204,7 +208,7 @@ def start_current_claims(spark: SparkSession, source: str, root: str, checkpoint
     A claim that moves on is one new row; the funnel is counted from the narrow rows when it is read.
     """
     changes = current_claim_changes(read_raw_stream(spark, source, "claim", max_files))
-    return _start(changes, changes_sink(f"{root}/{CURRENT}", _current_rows), checkpoint, CURRENT)
+    return start_keyed(changes, changes_sink(f"{root}/{CURRENT}", _current_rows), checkpoint, CURRENT)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from lifebook.operators import reports as A
 from lifebook.plans import streams
 from lifebook.sources.raw import read_raw
 from lifebook.streaming import claims as S
+from lifebook.streaming import overdue
 from tests.frames import spark_rows
 
 N_FILES = 4
@@ -80,3 +84,39 @@ def test_ready_made_job_resumes_in_its_folder(spark, sf0001, source, tmp_path):
     want = spark_rows(A.claim_funnel(K.conform_claim(read_raw(spark, sf0001, "claim"))))
     for _ in range(2):
         assert spark_rows(streams.claim_funnel_stream(spark, source, str(tmp_path / "job"))) == want
+
+
+def overdue_by_hand(events, as_of: dt.date) -> list[tuple]:
+    times = {(r.claim_no, r.event): r.event_ts for r in events.collect()}
+    out = []
+    for (claim, event), lodged in times.items():
+        if event == "lodged" and lodged is not None:
+            due, decided = lodged.date() + dt.timedelta(days=20), times.get((claim, "decided"))
+            if due < as_of and (decided is None or decided.date() > due):
+                out.append((claim, due, decided))
+    return sorted(out, key=lambda r: r[0])
+
+
+def test_overdue_alerts_match_batch_after_a_restart(spark, sf0001, tmp_path):
+    src, root, today = str(tmp_path / "raw"), str(tmp_path / "alerts"), dt.datetime(2026, 7, 20)
+    for files in ([0, 1], [2, 3]):
+        _split(spark, sf0001, src, "claim_event", files)
+        S.run_to_end(overdue.start_overdue_alerts(spark, src, root, f"{root}/_cp", today, max_files=1))
+    want = overdue_by_hand(K.conform_claim_event(read_raw(spark, sf0001, "claim_event")), today.date())
+    assert sorted(map(tuple, overdue.open_alerts(spark, root).collect())) == want and want
+
+
+def test_an_alert_is_raised_by_the_clock(spark, tmp_path):
+    # A made-up claim whose last day ends a few seconds after the job starts; no other event comes.
+    src, root, now = str(tmp_path / "raw"), str(tmp_path / "alerts"), dt.datetime(2026, 7, 21, 23, 59, 48)
+    rows = [("C1", "lodged", dt.datetime(2026, 7, 1, 9))]
+    spark.createDataFrame(rows, "claim_no string, event string, event_ts timestamp").write.parquet(f"{src}/claim_event.parquet")
+    query = overdue.start_overdue_alerts(spark, src, root, f"{root}/_cp", now, every="1 second")
+    try:
+        for _ in range(60):
+            time.sleep(1)
+            if alerts := overdue.open_alerts(spark, root).collect():
+                break
+    finally:
+        query.stop()
+    assert [tuple(r) for r in alerts] == [("C1", dt.date(2026, 7, 21), None)]
