@@ -222,6 +222,9 @@ def _row_links(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, Dat
 
     bands = entries.select("entry", F.explode("_bands").alias("band"))
     near = bands.repartition("band").sortWithinPartitions("band", "entry").mapInPandas(_first_of_runs, "a long, b long")
+    # An entry is linked to the lowest of its bands' first ones only, and those to each other, which joins the same.
+    lowest = near.groupBy("b").agg(F.min("a").alias("low"), F.collect_set("a").alias("firsts")).checkpoint()
+    near = lowest.select(F.col("low").alias("a"), "b").union(lowest.select(F.col("low").alias("a"), F.explode("firsts").alias("b")).distinct())
     hoods = connected_components(near).withColumnRenamed("node", "entry").withColumnRenamed("component", "hood")
     texts = docs.join(hoods, docs["_row"] == hoods["entry"]).select("entry", "hood", "text").checkpoint()
 
