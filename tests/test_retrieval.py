@@ -136,3 +136,19 @@ def test_results_do_not_depend_on_the_block_grid(spark, index):
     b = {(r.query_id, r.rank, r.doc_id) for r in V.top_k_similar(queries, embedded, 4, tasks=37,
                                                                    index_block_rows=100).collect()}
     assert a == b and len(a) == 1200
+
+
+def test_vectors_travel_compressed_and_whole(spark, index):
+    embedded = spark.createDataFrame(index).select("doc_id", "embedding")
+    packs = V.pack_vectors(embedded, 100).toPandas()
+    assert sum(packs["_n"]) == len(index) and max(packs["_n"]) == 100
+    unpacked = dict(zip(np.concatenate(list(packs["doc_id"])), V._unpack(packs)))
+    assert all(np.array_equal(unpacked[r.doc_id], np.array(r.embedding, dtype=np.float32)) for r in index)
+    assert sum(map(len, packs["_vectors"])) < 0.4 * sum(v.nbytes for v in unpacked.values())
+
+
+def test_short_vectors_never_score_too_low(index):
+    vectors = np.array([r.embedding for r in index], dtype=np.float32)
+    bound = V._Bound(vectors[:200]).of(vectors)
+    assert bound.shape[1] < vectors.shape[1] / 2
+    assert (bound[:300] @ bound.T >= vectors[:300] @ vectors.T - 1e-5).all()
