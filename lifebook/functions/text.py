@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 DIM = 256
 # Documents vectorised together; bounds the token lists held at once for long texts.
 CHUNK_DOCS = 500
-# Token buckets remembered per task; the cache is cleared beyond this many tokens.
-MEMO_LIMIT = 1_000_000
+# Token buckets remembered per task; the cache is cleared beyond this many tokens.  Texts are full of numbers seen once.
+MEMO_LIMIT = 50_000
 # Runs of Unicode letters and digits (a word character that is not an underscore).
 _TOKEN = re.compile(r"[^\W_]+")
 

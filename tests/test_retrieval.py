@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lifebook.functions.text import HashedTF
 from lifebook.operators import retrieval as V
 from lifebook.plans.books import ClaimsBook
 
@@ -152,3 +153,10 @@ def test_short_vectors_never_score_too_low(index):
     bound = V._Bound(vectors[:200]).of(vectors)
     assert bound.shape[1] < vectors.shape[1] / 2
     assert (bound[:300] @ bound.T >= vectors[:300] @ vectors.T - 1e-5).all()
+
+
+def test_remembered_tokens_are_bounded():
+    hashed = HashedTF()
+    for start in range(0, 300_000, 1_000):
+        hashed.vectors([" ".join(map(str, range(start, start + 1_000)))])
+    assert len(hashed._memo) < 100_000
