@@ -21,8 +21,10 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from lifebook.functions.columns import row_number_within
@@ -478,6 +480,14 @@ def search_documents_filtered(queries: DataFrame, embedded: DataFrame, k: int =
 
 # Words are kept in so many folders of the word index; a search opens only those of its own words.
 WORD_SHARDS = 64
+# The folder of the rows that describe chunks.
+CHUNKS = -1
+# Most chunks, and about the most places of words, that are listed together.
+SEGMENT_CHUNKS, SEGMENT_WORDS = 4_000, 1_000_000
+# Queries that meet a block of segments together, and the words of those that are scored at once.
+QUERIES_AT_ONCE, WORDS_AT_ONCE = 20_000, 1_000
+# Most different words of all queries that are sent to every task.
+WORDS_SENT = 200_000
 
 
 def word_counts(texts: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
@@ -497,20 +507,61 @@ def word_counts(texts: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
 
 
 def word_index(chunks: DataFrame) -> DataFrame:
-    """The words of every chunk with what a search needs to weigh them, to be stored partitioned by `shard`.
+    """Which chunks each word is in and how often, to be stored partitioned by `shard`.
 
-    weight is the part of a chunk's score (BM25, k1 = 1.2 and b = 0.75) that the word adds if asked for.
+    Chunks are listed in segments, so that a row holds a word's places in thousands of chunks and nothing is shuffled.
+    One row of each segment, in shard CHUNKS and for the word '', describes its chunks in the order of their places.
     """
-    checkpoint_base(chunks.sparkSession)
-    found = word_counts(chunks, "chunk_text", ["doc_id", "claim_no", "doc_type"]).checkpoint()
-    # One row, joined as such: number of chunks and their mean length.
-    every = found.groupBy("doc_id").agg(F.first("length").alias("length")).agg(F.count(F.lit(1)).alias("N"), F.avg("length").alias("a")).first()
-    total, mean = every["N"], every["a"] or 1.0
-    rare = found.groupBy(F.col("word").alias("_word")).agg(F.count(F.lit(1)).alias("chunks"))
-    known = found.join(rare, found["word"] == rare["_word"])
-    idf = F.log(1 + (total - F.col("chunks") + 0.5) / (F.col("chunks") + 0.5))
-    weight = idf * 2.2 * F.col("n") / (F.col("n") + 1.2 * (0.25 + 0.75 * F.col("length") / F.lit(float(mean))))
-    return known.select("word", "doc_id", "claim_no", "doc_type", weight.alias("weight"), _shard("word"))
+    kept = ["doc_id", "claim_no", "doc_type"]
+
+    def run(batches):
+        first = TaskContext.get().partitionId() << 33
+        segment, n = _Segment(), 0
+        for batch in batches:
+            for *own, text in zip(*(batch[c].to_pylist() for c in [*kept, "chunk_text"])):
+                segment.add(own, Counter(tokens(text)))
+                if len(segment.chunks) == SEGMENT_CHUNKS or len(segment.words) > SEGMENT_WORDS:
+                    yield segment.rows(first + n, kinds)
+                    segment, n = _Segment(), n + 1
+        if segment.chunks:
+            yield segment.rows(first + n, kinds)
+
+    kinds = to_arrow_schema(chunks.select(*kept).schema).types
+    described = "".join(f"{c} array<{chunks.schema[c].dataType.simpleString()}>, " for c in kept)
+    listed = chunks.select(*kept, "chunk_text").mapInArrow(
+        run, f"segment long, word string, at array<short>, n array<int>, {described}length array<int>")
+    return listed.withColumn("shard", F.when(F.col("word") == "", CHUNKS).otherwise(_shard("word")))
+
+
+class _Segment:
+    """Chunks with words and the words' places in them."""
+
+    def __init__(self):
+        self.chunks, self.lengths, self.sizes = [], [], []
+        self.codes: dict[str, int] = {}
+        self.words, self.counts = [], []
+
+    def add(self, chunk: list, counted: Counter) -> None:
+        if counted:
+            self.chunks.append(chunk)
+            self.lengths.append(counted.total())
+            self.sizes.append(len(counted))
+            self.words.extend([self.codes.setdefault(w, len(self.codes)) for w in counted])
+            self.counts.extend(counted.values())
+
+    def rows(self, number: int, kinds: list[pa.DataType]) -> pa.RecordBatch:
+        order = np.argsort(self.words, kind="stable")
+        at = np.repeat(np.arange(len(self.sizes), dtype=np.int16), self.sizes)[order]
+        ends = np.cumsum(np.bincount(self.words))
+        # The last row describes the chunks; its lists of places are empty, and so are the other rows' lists of chunks.
+        words = np.array([0, *ends, ends[-1]], np.int32)
+        last = np.array([0] * (len(ends) + 1) + [len(self.chunks)], np.int32)
+        described = [pa.array(column, kind) for column, kind in zip(zip(*self.chunks), kinds)]
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.full(len(ends) + 1, number)), pa.array([*self.codes, ""], pa.string()),
+            pa.ListArray.from_arrays(words, pa.array(at)), pa.ListArray.from_arrays(words, pa.array(np.array(self.counts, np.int32)[order])),
+            *[pa.ListArray.from_arrays(last, column) for column in [*described, pa.array(self.lengths, pa.int32())]],
+        ], names=["segment", "word", "at", "n", "doc_id", "claim_no", "doc_type", "length"])
 
 
 def _shard(word: str) -> Column:
@@ -518,20 +569,91 @@ def _shard(word: str) -> Column:
 
 
 def lexical_search(queries: DataFrame, index: DataFrame, k: int = 5) -> DataFrame:
-    """Best k chunks for each query by the words they share, rare words counting more.
+    """Best k chunks for each query by the words they share, rare words counting more (BM25, k1 = 1.2 and b = 0.75).
 
     `queries` has query_id, query_text, claim_no and doc_type; the last two restrict it unless NULL.  `index` is a
-    stored `word_index`.
+    stored `word_index`.  Blocks of queries meet blocks of segments, and k rows per query leave each block.
     """
-    checkpoint_base(queries.sparkSession)
+    spark = queries.sparkSession
+    checkpoint_base(spark)
     asked = word_counts(queries.select("query_id", "query_text", F.col("claim_no").alias("_claim"), F.col("doc_type").alias("_type")),
                         "query_text", ["query_id", "_claim", "_type"]).select("query_id", "_claim", "_type", "word", _shard("word"))
-    # At most WORD_SHARDS numbers: the folders to open.
     asked = asked.checkpoint()
+    # At most WORD_SHARDS numbers: the folders to open.
     opened = [r.shard for r in asked.select("shard").distinct().collect()]
-    met = index.filter(F.col("shard").isin(opened)).join(asked, ["shard", "word"]).filter(
-        (F.col("_claim").isNull() | (F.col("_claim") == F.col("claim_no"))) & (F.col("_type").isNull() | (F.col("_type") == F.col("doc_type"))))
-    scored = met.groupBy("query_id", "doc_id").agg(F.first("claim_no").alias("claim_no"), F.first("doc_type").alias("doc_type"), F.sum("weight").alias("score"))
+    listed = index.filter(F.col("shard").isNotNull() & F.col("shard").isin([CHUNKS, *opened]))
+    words = asked.select("shard", "word").distinct()
+    if words.count() <= WORDS_SENT:
+        words = words.union(spark.range(1).select(F.lit(CHUNKS), F.lit("")))
+        listed = listed.join(F.broadcast(words), ["shard", "word"])
+    step = F.col("segment").bitwiseAND((1 << 33) - 1)
+    # One row: number of segments and chunks, the chunks' words, and the most segments of one task.
+    every = index.filter(F.col("shard") == CHUNKS).agg(
+        F.count(F.lit(1)).alias("segments"), F.coalesce(F.sum(F.size("length")), F.lit(0)).alias("N"),
+        F.sum(F.aggregate("length", F.lit(0).cast("long"), lambda total, n: total + n)).alias("words"),
+        F.coalesce(F.max(step) + 1, F.lit(1)).alias("each")).first()
+    held = listed.groupBy("shard", "word").agg(F.sum(F.size("at")).alias("held"))
+    idf = F.log(1 + (every["N"] - F.col("held") + 0.5) / (F.col("held") + 0.5))
+    asks = asked.join(held, ["shard", "word"]).withColumn("_idf", idf).groupBy("query_id", "_claim", "_type").agg(
+        F.collect_list(F.struct("word", "_idf")).alias("_asked")).select(
+        "query_id", "_claim", "_type", F.col("_asked.word").alias("_words"), F.col("_asked._idf").alias("_idfs")).checkpoint()
+    nd = max(1, min(every["segments"], int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    nq = max(1, math.ceil(asks.count() / QUERIES_AT_ONCE))
+    q = asks.withColumn("_q_qb", F.pmod(F.xxhash64("query_id"), F.lit(nq)).cast("int")).withColumn(
+        "_q_db", F.explode(F.sequence(F.lit(0), F.lit(nd - 1))))
+    block = F.pmod(F.shiftright("segment", 33) * every["each"] + step, F.lit(nd)).cast("int")
+    columns = ["segment", "word", "at", "n", "doc_id", "claim_no", "doc_type", "length"]
+    d = listed.select(*columns).withColumn("_d_db", block).withColumn(
+        "_d_qb", F.explode(F.sequence(F.lit(0), F.lit(nq - 1))))
+    kinds = "".join(f"{c} {index.schema[c].dataType.elementType.simpleString()}, " for c in ["doc_id", "claim_no", "doc_type"])
+    scored = q.groupBy("_q_db", "_q_qb").cogroup(d.groupBy("_d_db", "_d_qb")).applyInPandas(
+        _word_scores(k, (every["words"] or 0) / max(1, every["N"])), f"query_id {asks.schema['query_id'].dataType.simpleString()}, {kinds}score double")
     best = Window.partitionBy("query_id").orderBy(*rank_order())
     ranked = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "doc_id", "claim_no", "doc_type", "score")
+
+
+def _word_scores(k: int, mean: float):
+    """Function of a block of queries and a block of segments that gives each query's best k chunks there."""
+    names = ["doc_id", "claim_no", "doc_type"]
+
+    def run(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or d.empty:
+            return _frame({c: [] for c in ["query_id", *names]}, [])
+        chunks = d[d["word"] == ""]
+        held = {c: np.concatenate([np.asarray(v, dtype=object) for v in chunks[c]]) for c in names}
+        tie = np.unique(held["doc_id"].astype(str), return_inverse=True)[1]
+        places = {segment: dict(zip(rows["word"], zip(rows["at"], rows["n"]))) for segment, rows in d[d["word"] != ""].groupby("segment")}
+        found = []
+        for _, part in q.groupby(np.cumsum(q["_words"].str.len()) // WORDS_AT_ONCE):
+            codes, words = pd.factorize(np.concatenate(list(part["_words"])))
+            idf = np.zeros((len(part), len(words)))
+            np.add.at(idf, (np.repeat(np.arange(len(part)), part["_words"].str.len()), codes), np.concatenate(list(part["_idfs"])))
+            wishes = []
+            for wish, c in (("_claim", "claim_no"), ("_type", "doc_type")):
+                both = pd.factorize(np.concatenate([part[wish].to_numpy(dtype=object), held[c]]))[0]
+                wishes.append((both[:len(part), None], both[len(part):]))
+            best, start = _Best(k, len(part), tie), 0
+            for segment, length in zip(chunks["segment"], chunks["length"]):
+                own, damp = places.get(segment, {}), 1.2 * (0.25 + 0.75 * length / mean)
+                weights = np.zeros((len(words), len(length)))
+                for i, w in enumerate(words):
+                    if w in own:
+                        at, n = own[w]
+                        weights[i, at] = 2.2 * n / (n + damp[at])
+                scores = idf @ weights
+                hits = scores > np.maximum(best.least - 2e-6, 0)[:, None]
+                for wish, value in wishes:
+                    hits &= (wish < 0) | (wish == value[start:start + len(length)])
+                # Of many hits only the best k in this segment count, ties kept.
+                many = np.flatnonzero(hits.sum(axis=1) > k)
+                rounded = np.where(hits[many], np.round(scores[many], 6), 0)
+                hits[many] &= rounded >= np.partition(rounded, -min(k, len(length)), axis=1)[:, -min(k, len(length)), None]
+                rows, cols = np.nonzero(hits)
+                best.add(rows, start + cols, scores[rows, cols])
+                start += len(length)
+            found.append((part["query_id"].to_numpy(dtype=object)[best.rows], best.at, best.scores))
+        keys, at, scores = (np.concatenate(x) for x in zip(*found))
+        return _frame({"query_id": keys, **{c: held[c][at] for c in names}}, scores)
+
+    return run

@@ -85,6 +85,15 @@ def test_word_search_opens_only_its_words(spark, sf0001, tmp_path):
     assert "PartitionFilters: [isnotnull(shard" in plan and "shard" in plan.split("PartitionFilters:")[1][:200]
 
 
+def test_word_index_lists_a_word_once_for_many_chunks(spark):
+    chunks = spark.createDataFrame([(f"d{i}", "c", "t", f"report number {i}") for i in range(500)],
+                                   "doc_id string, claim_no string, doc_type string, chunk_text string").coalesce(1)
+    index = V.word_index(chunks)
+    assert index.filter("word = 'report'").count() == 1
+    # 502 words, and the row that describes the chunks.
+    assert index.count() == 503
+
+
 def test_nightly_refresh_ends_the_same_when_run_again(spark, sf0001, tmp_path):
     runs = [{r.object_name: (r.layer, r.n_rows, r.healthy) for r in pipelines.nightly_refresh(spark, sf0001, str(tmp_path / "night")).collect()}
             for _ in range(2)]
