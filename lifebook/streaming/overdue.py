@@ -12,8 +12,7 @@ import datetime as dt
 import time
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -23,6 +22,7 @@ from lifebook.streaming.claims import changes_sink, newest_rows, read_raw_stream
 ALERTS = "overdue_alert"
 ALERT_SCHEMA = "claim_no string, due_date date, decided_ts timestamp, raised boolean"
 DAY_MS = 86_400_000
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 # Stands for a time that isn't known yet; an event without a time makes it unknown for good.
 NOT_YET, UNKNOWN = 2 ** 62, -(2 ** 62)
 
@@ -42,18 +42,20 @@ class OverdueClaims(StatefulProcessor):
     def close(self) -> None:
         pass
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        lodged, decided, raised, told = self.known.get() if self.known.exists() else (NOT_YET, NOT_YET, False, NOT_YET)
-        for f in rows:
-            lodged = min([lodged, *f.loc[f["event"] == "lodged", "at"]])
-            decided = min([decided, *f.loc[f["event"] == "decided", "at"]])
-        yield from self._settle(key, int(lodged), int(decided), raised, told, timerValues.getCurrentProcessingTimeInMs())
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        lodged, decided, raised, told = self.known.get() or (NOT_YET, NOT_YET, False, NOT_YET)
+        for r in rows:
+            if r.event == "lodged":
+                lodged = min(lodged, r.at)
+            else:
+                decided = min(decided, r.at)
+        yield from self._settle(key, lodged, decided, raised, told, timerValues.getCurrentProcessingTimeInMs())
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.known.exists():
-            yield from self._settle(key, *self.known.get(), expiredTimerInfo.getExpiryTimeInMs())
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        if known := self.known.get():
+            yield from self._settle(key, *known, expiredTimerInfo.getExpiryTimeInMs())
 
-    def _settle(self, key, lodged: int, decided: int, raised: bool, told: int, now_ms: int) -> Iterator[pd.DataFrame]:
+    def _settle(self, key, lodged: int, decided: int, raised: bool, told: int, now_ms: int) -> Iterator[Row]:
         day = lambda micros: micros // (1000 * DAY_MS)
         timed = UNKNOWN < lodged < NOT_YET
         due = day(lodged) + self.days if timed else 0
@@ -65,9 +67,8 @@ class OverdueClaims(StatefulProcessor):
         # What an alert says changes with its claim's times.
         says = hash((due, decided)) if overdue else NOT_YET
         if overdue != raised or says != told:
-            when = pd.Timestamp(decided, unit="us") if UNKNOWN < decided < NOT_YET else pd.NaT
-            yield pd.DataFrame({"claim_no": [key[0]], "due_date": [dt.date(1970, 1, 1) + dt.timedelta(days=due)],
-                                "decided_ts": pd.Series([when], dtype="datetime64[us]"), "raised": [overdue]})
+            when = EPOCH + dt.timedelta(microseconds=decided) if UNKNOWN < decided < NOT_YET else None
+            yield Row(claim_no=key[0], due_date=EPOCH.date() + dt.timedelta(days=due), decided_ts=when, raised=overdue)
         self.known.update((lodged, decided, overdue, says))
 
 
@@ -80,7 +81,7 @@ def start_overdue_alerts(spark: SparkSession, source: str, root: str, checkpoint
     at = F.coalesce(F.unix_micros("event_ts"), F.lit(UNKNOWN))
     events = read_raw_stream(spark, source, "claim_event", max_files).filter(
         F.col("claim_no").isNotNull() & F.col("event").isin("lodged", "decided")).select("claim_no", "event", at.alias("at"))
-    changes = events.groupBy("claim_no").transformWithStateInPandas(
+    changes = events.groupBy("claim_no").transformWithState(
         statefulProcessor=OverdueClaims(now, days), outputStructType=ALERT_SCHEMA, outputMode="Update", timeMode="ProcessingTime")
     return start_keyed(changes, changes_sink(f"{root}/{ALERTS}", lambda rows: rows), checkpoint, ALERTS, every)
 

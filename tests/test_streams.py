@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from lifebook.operators import cases as C
@@ -120,3 +122,25 @@ def test_an_alert_is_raised_by_the_clock(spark, tmp_path):
     finally:
         query.stop()
     assert [tuple(r) for r in alerts] == [("C1", dt.date(2026, 7, 21), None)]
+
+
+def test_a_claim_is_read_and_written_once_a_batch():
+    """Each look at the stored state is a call to another process, which costs more than the claim's own work."""
+    calls = []
+
+    class Known:
+        def get(self):
+            calls.append("get")
+
+        def update(self, values):
+            calls.append("update")
+
+    now = dt.datetime(2026, 7, 20)
+    claims = overdue.OverdueClaims(now, days=20)
+    claims.known = Known()
+    at = int(dt.datetime(2026, 5, 1, 9, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    clock = SimpleNamespace(getCurrentProcessingTimeInMs=lambda: int(time.time() * 1000))
+    # Made-up events of one claim that was never decided.
+    alerts = list(claims.handleInputRows(("C1",), iter([Row(claim_no="C1", event="lodged", at=at)] * 3), clock))
+    assert alerts == [Row(claim_no="C1", due_date=dt.date(2026, 5, 21), decided_ts=None, raised=True)]
+    assert calls == ["get", "update"]
