@@ -2,8 +2,8 @@
 
 The vectorizer is hashed term frequency (Weinberger et al., 2009): each token falls in
 one of `dim` buckets by the MD5 digest of its UTF-8 bytes, counts are L2-normalised.  It
-is lexical, not semantic, and needs no model.  It runs per row inside `mapInPandas`, with
-a per-batch memo of token buckets since vocabularies repeat heavily.
+is lexical, not semantic, and needs no model.  It runs on a few hundred texts at once inside
+`mapInArrow`, with a memo of token buckets since vocabularies repeat heavily.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,9 +34,27 @@ def tokens(text: str | None) -> list[str]:
     return _TOKEN.findall(text.lower())
 
 
-def bucket(token: str, dim: int = DIM) -> int:
-    """Integer value of the first 8 hex digits of the token's MD5, modulo `dim`."""
-    return int.from_bytes(hashlib.md5(token.encode("utf-8")).digest()[:4], "big") % dim
+# For ASCII texts: upper case to lower case, and all but letters and digits to spaces.
+_PLAIN = bytes(ord(chr(i).lower()) if i < 128 and chr(i).isalnum() else 32 for i in range(256))
+
+
+def _encoded_tokens(text: str | None) -> list[bytes]:
+    """The `tokens` of a text in UTF-8; ASCII texts take a shorter way to the same."""
+    if text and text.isascii():
+        return text.encode().translate(_PLAIN).split()
+    return [w.encode("utf-8") for w in tokens(text)]
+
+
+class _Buckets(dict):
+    """Buckets by token: the first 8 hex digits of the MD5 of its UTF-8 bytes, as an integer, modulo `dim`."""
+
+    def __init__(self, dim: int):
+        super().__init__()
+        self.dim = dim
+
+    def __missing__(self, token: bytes) -> int:
+        found = self[token] = int.from_bytes(hashlib.md5(token).digest()[:4], "big") % self.dim
+        return found
 
 
 class HashedTF:
@@ -43,93 +62,71 @@ class HashedTF:
 
     def __init__(self, dim: int = DIM):
         self.dim = dim
-        self._memo: dict[str, int] = {}
+        self._memo = _Buckets(dim)
 
-    def vectors(self, texts) -> list[np.ndarray | None]:
-        """Vectors of a batch of texts: tokens are factorised once, MD5 runs only for unseen ones."""
-        toks = [tokens(t) for t in texts]
-        lens = np.fromiter((len(t) for t in toks), dtype=np.int64, count=len(toks))
-        flat = [w for t in toks for w in t]
-        if not flat:
-            return [None] * len(toks)
-        codes, uniques = pd.factorize(pd.Series(flat, dtype=object), sort=False)
+    def matrix(self, texts) -> tuple[np.ndarray, np.ndarray]:
+        """Which texts have tokens, and the vectors of those, one a row."""
         if len(self._memo) > MEMO_LIMIT:
             self._memo.clear()
-        memo = self._memo
-        ubuckets = np.empty(len(uniques), dtype=np.int64)
-        for i, w in enumerate(uniques):
-            b = memo.get(w)
-            if b is None:
-                b = memo[w] = bucket(w, self.dim)
-            ubuckets[i] = b
-        rows = np.repeat(np.arange(len(toks)), lens)
-        counts = np.bincount(rows * self.dim + ubuckets[codes], minlength=len(toks) * self.dim)
-        counts = counts.reshape(len(toks), self.dim).astype(np.float64)
-        norms = np.sqrt((counts * counts).sum(axis=1))
-        out: list[np.ndarray | None] = []
-        for i in range(len(toks)):
-            out.append(None if lens[i] == 0 else (counts[i] / norms[i]).astype(np.float32))
-        return out
+        held = [_encoded_tokens(t) for t in texts]
+        sizes = np.fromiter(map(len, held), np.int64, len(held))
+        buckets = np.fromiter(map(self._memo.__getitem__, chain.from_iterable(held)), np.int64, sizes.sum())
+        known = sizes > 0
+        sizes = sizes[known]
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        counts = np.bincount(rows * self.dim + buckets, minlength=len(sizes) * self.dim).reshape(-1, self.dim).astype(np.float64)
+        return known, (counts / np.sqrt((counts * counts).sum(axis=1))[:, None]).astype(np.float32)
+
+    def vectors(self, texts) -> list[np.ndarray | None]:
+        """A vector for each text, None for one without tokens."""
+        known, found = self.matrix(texts)
+        each = iter(found)
+        return [next(each) if k else None for k in known]
 
     def vector(self, text: str | None) -> np.ndarray | None:
-        toks = tokens(text)
-        if not toks:
-            return None
-        memo = self._memo
-        idx = np.empty(len(toks), dtype=np.int64)
-        for i, t in enumerate(toks):
-            b = memo.get(t)
-            if b is None:
-                b = memo[t] = bucket(t, self.dim)
-            idx[i] = b
-        counts = np.bincount(idx, minlength=self.dim).astype(np.float64)
-        return (counts / np.sqrt(np.dot(counts, counts))).astype(np.float32)
+        return self.vectors([text])[0]
 
 
 def embed_partitions(text_col: str, out_col: str = "embedding", dim: int = DIM):
-    """mapInPandas function adding a unit vector column; rows with no token are dropped."""
+    """mapInArrow function adding a unit vector column; rows with no token are dropped."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tf = HashedTF(dim)
-        for pdf in batches:
-            for lo in range(0, len(pdf), CHUNK_DOCS):
-                part = pdf.iloc[lo:lo + CHUNK_DOCS]
-                yield _with_vectors(part, tf.vectors(part[text_col]), out_col)
+        for batch in batches:
+            for lo in range(0, len(batch), CHUNK_DOCS):
+                part = batch.slice(lo, CHUNK_DOCS)
+                known, found = tf.matrix(part[text_col].to_pylist())
+                yield _with_vectors(part, known, np.full(len(found), dim), found.ravel(), out_col)
 
     return run
 
 
-def _with_vectors(pdf: pd.DataFrame, vecs: list, out_col: str) -> pd.DataFrame:
-    """Rows that got a vector, with the vectors as a column of plain lists."""
-    keep = np.array([v is not None for v in vecs], dtype=bool)
-    out = pdf[keep].copy()
-    col = pd.Series([None] * len(out), index=out.index, dtype=object)
-    for i, v in enumerate(v for v in vecs if v is not None):
-        col.iat[i] = v.tolist()
-    out[out_col] = col
-    return out
+def _with_vectors(batch: pa.RecordBatch, keep: np.ndarray, sizes: np.ndarray, flat: np.ndarray, out_col: str) -> pa.RecordBatch:
+    """The rows to keep, with their vectors, which lie one after another in `flat`, as a column of lists."""
+    rows = batch.filter(pa.array(keep))
+    lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(flat, pa.float32()))
+    return pa.RecordBatch.from_arrays([*rows.columns, lists], names=[*rows.schema.names, out_col])
 
 
 def model_partitions(text_col: str, encoder_factory, out_col: str = "embedding"):
-    """mapInPandas function applying a caller's encoder; one encoder is built per partition.
+    """mapInArrow function applying a caller's encoder; one encoder is built per partition.
 
     `encoder_factory()` returns a function from a list of texts to a list of vectors (or
     None for a text it cannot encode).  Vectors are L2-normalised.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder_factory()
-        for pdf in batches:
-            vecs = encode(list(pdf[text_col]))
-            norm = []
-            for v in vecs:
-                if v is None:
-                    norm.append(None)
-                    continue
-                a = np.asarray(v, dtype=np.float64)
-                n = np.sqrt(np.dot(a, a))
-                norm.append((a / n).astype(np.float32) if n > 0 else None)
-            yield _with_vectors(pdf, norm, out_col)
+        for batch in batches:
+            for lo in range(0, len(batch), CHUNK_DOCS):
+                part = batch.slice(lo, CHUNK_DOCS)
+                found = [np.asarray([] if v is None else v, dtype=np.float64) for v in encode(part[text_col].to_pylist())]
+                sizes = np.array([len(v) for v in found], np.int64)
+                flat, rows = np.concatenate([np.empty(0), *found]), np.repeat(np.arange(len(found)), sizes)
+                norms = np.sqrt(np.bincount(rows, flat * flat, len(found)))
+                keep = norms > 0
+                kept = keep[rows]
+                yield _with_vectors(part, keep, sizes[keep], (flat[kept] / norms[rows[kept]]).astype(np.float32), out_col)
 
     return run
 

@@ -74,7 +74,7 @@ def embed_chunks(chunks: DataFrame, text_col: str = "chunk_text", dim: int = DIM
     """
     schema = StructType(chunks.schema.fields + [StructField("embedding", ArrayType(FloatType()), True)])
     fn = embed_partitions(text_col, dim=dim) if encoder_factory is None else model_partitions(text_col, encoder_factory)
-    return chunks.mapInPandas(fn, schema)
+    return chunks.mapInArrow(fn, schema)
 
 
 def embed_texts(texts: DataFrame, key: str, text_col: str, dim: int = DIM) -> DataFrame:
