@@ -6,9 +6,11 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lifebook.functions import text
 from lifebook.functions.text import HashedTF
 from lifebook.operators import retrieval as V
 from lifebook.plans.books import ClaimsBook
@@ -160,3 +162,27 @@ def test_remembered_tokens_are_bounded():
     for start in range(0, 300_000, 1_000):
         hashed.vectors([" ".join(map(str, range(start, start + 1_000)))])
     assert len(hashed._memo) < 100_000
+
+
+def test_texts_are_vectorised_a_few_hundred_at_once():
+    texts = pa.record_batch({"t": ["Word 1, word", "...", None, "Straße K"] * 1_000})
+    made = list(text.embed_partitions("t")(iter([texts])))
+    assert sum(map(len, made)) == 2_000 and max(map(len, made)) <= text.CHUNK_DOCS
+    assert made[0].schema.field("embedding").type == pa.list_(pa.float32())
+    for t, vector in zip(*(made[0][c].to_pylist()[:2] for c in ("t", "embedding"))):
+        assert np.allclose(vector, reference_vector(t), atol=1e-6)
+
+
+def test_a_model_gets_a_few_hundred_texts_at_once():
+    asked = []
+
+    def encoder():
+        def encode(texts):
+            asked.append(len(texts))
+            return [None if t is None else [3.0, 4.0] if t else [0.0, 0.0] for t in texts]
+        return encode
+
+    made = list(text.model_partitions("t", encoder)(iter([pa.record_batch({"t": ["a", None, ""] * 1_000})])))
+    assert sum(asked) == 3_000 and max(asked) <= text.CHUNK_DOCS
+    vectors = np.array([v for part in made for v in part["embedding"].to_pylist()])
+    assert vectors.shape == (1_000, 2) and np.allclose(vectors, [0.6, 0.8])
