@@ -157,6 +157,21 @@ def test_short_vectors_never_score_too_low(index):
     assert (bound[:300] @ bound.T >= vectors[:300] @ vectors.T - 1e-5).all()
 
 
+def test_short_queries_rank_few_chunks_in_full(spark, index, monkeypatch):
+    chunks = spark.createDataFrame(index).select("doc_id", "embedding")
+    texts = spark.createDataFrame([(i, f"{word} claim") for i, word in enumerate(("death", "disability", "medical report", "income"))],
+                                  "query_id long, query_text string")
+    queries = V.embed_texts(texts, "query_id", "query_text")
+    ranked, dense = [], V._dense
+    monkeypatch.setattr(V, "_dense", lambda qm, dm, *rest: ranked.append(dm.shape) or dense(qm, dm, *rest))
+    found = V._blocked_topk_fn(5, "query_id", "doc_id", [], None, [])(V.pack_vectors(queries).toPandas(), V.pack_vectors(chunks).toPandas())
+    assert len(index) > V.FIRST_ROWS >= sum(rows for rows, _ in ranked) and all(places < 20 for _, places in ranked)
+    for q in queries.collect():
+        own = found[found["query_id"] == q.query_id].assign(rounded=lambda f: f["score"].round(6)).sort_values(
+            ["rounded", "doc_id"], ascending=[False, True])
+        assert own["doc_id"].tolist() == _brute_top(np.array(q.embedding, float), index, 5)
+
+
 def test_remembered_tokens_are_bounded():
     hashed = HashedTF()
     for start in range(0, 300_000, 1_000):
