claim_bundle: move each document text once

Symptom: Building the bundles shuffled 4.2 times the size of the input tables, two thirds of it document texts.
Evidence: Texts were dealt out by document to drop repeats (145 MB on 0.10 GB of input) and then again by claim to be gathered (137 MB).
Fix: A narrow list of (document, claim) says which claim owns a document. The texts are dealt out by claim at once, and repeats are dropped there.
Effect: at 1 GB of input CPU 1320 -> 1082 s, shuffle 4.34 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 580 -> 581 MB; at 6 GB of input CPU 3060 -> 2350 s, shuffle 26.05 -> 17.86 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 6.24 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 579 -> 581 MB; with hot keys, at 1 GB of input CPU 1112 -> 876 s, shuffle 4.28 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 580 -> 616 MB.

@@ -7,7 +7,7 @@ results do not depend on input order and conforming a conformed table changes no
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifebook.functions.columns import as_date, days_between, keep_one
@@ -101,10 +101,22 @@ def conform_requirement(raw: DataFrame) -> DataFrame:
     )
 
 
-def conform_document(raw: DataFrame) -> DataFrame:
-    """One row per document: lowest claim number first, NULL ranking first."""
+def conform_document(raw: DataFrame, by_claim: bool = False) -> DataFrame:
+    """One row per document: lowest claim number first, NULL ranking first.
+
+    With `by_claim`, documents without a claim are left out and the others are dealt out by claim.  A job that
+    gathers documents per claim then moves each text once; otherwise it moves by document and again by claim.
+    """
     df = _typed(raw, "document").filter(F.col("doc_id").isNotNull())
-    return keep_one(df, ["doc_id"], [F.col("claim_no").asc_nulls_first()])
+    if not by_claim:
+        return keep_one(df, ["doc_id"], [F.col("claim_no").asc_nulls_first()])
+    owners = document_owners(raw).withColumn("_owner", F.lit(True))
+    rows = df.withColumn("_owner", F.lit(False)).unionByName(owners, allowMissingColumns=True).filter(
+        F.col("claim_no").isNotNull()).repartition("claim_no")
+    # The row to keep comes right after the one that says the document belongs to this claim.
+    others = [F.col(c).asc_nulls_first() for c in df.columns if c not in ("claim_no", "doc_id")]
+    w = Window.partitionBy("claim_no", "doc_id").orderBy(F.col("_owner").desc(), *others)
+    return rows.withColumn("_kept", F.lag("_owner").over(w)).filter("_kept").select(*df.columns)
 
 
 def document_owners(raw: DataFrame) -> DataFrame:

@@ -78,6 +78,11 @@ class ClaimsBook(_Book):
     def document(self) -> DataFrame:
         return self._conformed("document", K.conform_document)
 
+    @cached_property
+    def claim_documents(self) -> DataFrame:
+        """The documents of `document`, for jobs that gather them per claim; those without a claim may be missing."""
+        return self._conformed("document", lambda d: K.conform_document(d, by_claim=True))
+
     @cached_property
     def cases(self) -> DataFrame:
         return C.claim_cases(self.claim, self.policy, self.life, self.benefit, self.requirement,

@@ -257,7 +257,7 @@ def claim_bundle_for(spark: SparkSession, path: str, keys: DataFrame) -> DataFra
     b = _book(spark, path)
     return T.claim_bundle(
         keys, b.cases, T.policy_benefits(b.policy, b.benefit), T.requirement_checklist(b.claim, b.requirement),
-        b.claimability, T.search_claim_documents(b.claim, b.document, ""),
+        b.claimability, T.search_claim_documents(b.claim, b.claim_documents, ""),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,18 @@ def test_case_view_reads_no_document_text(spark, sf0001):
     assert "parsed_text" not in text
 
 
+def test_bundles_move_document_texts_once(spark, sf0001, capsys):
+    keys = PC.conform_claim(spark, sf0001).select("claim_no")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        PC.claim_bundle_for(spark, sf0001, keys).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[.*parsed_text.*", capsys.readouterr().out)
+    assert len(moved) == 1
+
+
 def test_a_policy_with_many_claims_is_split(spark):
     few = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
            "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
