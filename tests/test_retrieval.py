@@ -114,6 +114,30 @@ def test_refresh_equals_full_rebuild(spark, sf001):
     assert all(np.allclose(full[d], mine[d], atol=1e-6) for d in full)
 
 
+def test_refresh_embeds_only_new_texts(spark):
+    # Made-up chunks; the stored vectors are no real ones, so that a kept one can be told from a new one.
+    kind = "doc_id string, claim_no string, doc_type string, chunk_text string"
+    chunks = spark.createDataFrame([("same", "C1", "letter", "as before"), ("moved", "C9", None, "as before"), ("other", None, "letter", "now new"),
+                                    ("new", "C2", "letter", "first text"), ("blank", "C2", "letter", "..."), ("bare", "C3", "letter", "no vector")], kind)
+    index = spark.createDataFrame([("same", "C1", "letter", "as before", [7.0]), ("moved", "C1", "letter", "as before", [8.0]),
+                                   ("other", None, "letter", "was old", [9.0]), ("blank", "C2", "letter", "had words", [9.0]),
+                                   ("bare", "C3", "letter", "no vector", None), ("gone", "C4", "letter", "was here", [9.0])],
+                                  f"{kind}, embedding array<float>")
+    rows = {r.doc_id: r for r in V.refresh_embeddings(index, chunks).collect()}
+    assert {k: r.action for k, r in rows.items()} == {"same": "kept", "moved": "kept", "bare": "kept", "other": "changed", "new": "added"}
+    assert (rows["same"].embedding, rows["moved"].embedding, rows["bare"].embedding) == ([7.0], [8.0], None)
+    assert (rows["moved"].claim_no, rows["moved"].doc_type) == ("C9", None)
+    assert all(np.allclose(rows[k].embedding, reference_vector(rows[k].chunk_text), atol=1e-6) for k in ("other", "new"))
+
+
+def test_refresh_shuffles_chunks_once(spark, sf0001):
+    chunks = V.document_chunks(ClaimsBook(spark, sf0001).document)
+    index = spark.createDataFrame([("DOC", "was here", [1.0])], "doc_id string, chunk_text string, embedding array<float>")
+    refreshed = V.refresh_embeddings(index, chunks)
+    assert len(refreshed.collect()) > 0
+    assert "ReusedExchange [doc_id" in refreshed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_similar_claims_match_brute_force(spark, sf001, index):
     b = ClaimsBook(spark, sf001)
     embedded = spark.createDataFrame(index)
