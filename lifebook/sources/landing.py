@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lifebook.schemas import APP_EVENTS
@@ -31,6 +31,13 @@ def _counts(parts: Sequence[tuple[str, str | None, DataFrame]]) -> DataFrame:
     return out
 
 
+def _publish_counted(df: DataFrame, root: str, name: str, run_id: str) -> int:
+    """Commit `df` as table `name` and return its number of rows, counted while they are written."""
+    written = Observation()
+    tables.publish(df.observe(written, F.count(F.lit(1)).alias("n_rows")), root, name, run_id=run_id)
+    return written.get["n_rows"]
+
+
 def land_tables(spark: SparkSession, source: str, target: str, names: Sequence[str]) -> DataFrame:
     """Copy raw tables, read with their declared schemas, unchanged into bronze tables under `target`.
 
@@ -54,8 +61,8 @@ def publish_layers(spark: SparkSession, bronze: str, target: str,
     (object_name, layer, n_rows) as of the end of the run.
     """
     run_id = tables.new_run_id()
-    for name, (raw_name, conform) in silver.items():
-        tables.publish(conform(tables.read_table(spark, bronze, raw_name)), target, name, run_id=run_id)
+    rows = [(name, "silver", _publish_counted(conform(tables.read_table(spark, bronze, raw_name)), target, name, run_id))
+            for name, (raw_name, conform) in silver.items()]
     stored = {name: tables.read_table(spark, target, name) for name in silver}
     for name, df in stored.items():
         df.createOrReplaceTempView(name)
@@ -64,7 +71,8 @@ def publish_layers(spark: SparkSession, bronze: str, target: str,
         view = build(stored)
         view.createOrReplaceTempView(name)
         views[name] = spark.table(name)
-    return _counts([(n, "silver", df) for n, df in stored.items()] + [(n, "gold", df) for n, df in views.items()])
+    counted = spark.createDataFrame(rows, "object_name string, layer string, n_rows long")
+    return counted.unionByName(_counts([(n, "gold", df) for n, df in views.items()]))
 
 
 # Actions an assessor may record against a claim.

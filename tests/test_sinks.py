@@ -40,6 +40,19 @@ def test_publish_layers_registers_views(spark, sf0001, tmp_path):
         "claim_cases", "claim_sla", "decision_split", "claims_at_risk", "claim_funnel", "requirement_analytics"}
 
 
+def test_stored_tables_are_counted_while_written(spark, sf0001, tmp_path):
+    # Made-up claims: one comes twice, one has no number.
+    claims = read_raw(spark, sf0001, "claim").limit(3)
+    tables.publish(claims.union(claims).union(claims.limit(1).withColumn("claim_no", F.lit(None).cast("string"))), str(tmp_path), "claim")
+    tables.publish(read_raw(spark, sf0001, "policy").filter("false"), str(tmp_path), "policy")
+    silver = {"claim": ("claim", K.conform_claim), "policy": ("policy", K.conform_policy)}
+    counts = landing.publish_layers(spark, str(tmp_path), str(tmp_path / "silver"), silver, {"kinds": lambda s: s["claim"].select("claim_type")})
+    n = claims.select("claim_no").distinct().count()
+    assert [tuple(r) for r in counts.collect()] == [("claim", "silver", n), ("policy", "silver", 0), ("kinds", "gold", n)]
+    read = [f for f in counts.inputFiles() if "/silver/" in f]
+    assert read and all("/claim/" in f for f in read)
+
+
 def test_append_actions_rejects_unknown_kinds(spark, tmp_path):
     # Made-up assessor actions for the test.
     actions = spark.createDataFrame(
